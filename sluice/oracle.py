@@ -1,0 +1,16 @@
+"""Reference SQL shipped with the library, and a helper to load it.
+
+Some queries have a plain-SQL statement of what they return, written for
+DuckDB over the landed tables registered as views under their own names.
+The statements live as ``.sql`` files beside the query code; tests run them
+next to the Spark job and compare the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(package: str, name: str) -> str:
+    """Text of ``<name>.sql`` inside ``package`` (for example ``sluice.plans``)."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
