@@ -21,7 +21,7 @@ so a pickup zone holding a tenth of all lines costs no more than any other.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ from sluice.sinks.warehouse import (
     truncate_and_load,
     write_if_absent,
 )
+from sluice.sinks.balanced import file_row_counts, write_balanced
 from sluice.sources.csv import read_csv_drift
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
@@ -848,3 +849,47 @@ def quality_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return rejected.select("source_file", "line_no", "failed_fields")
 
+
+
+def round_robin_export(lines: DataFrame, path: str, n: int = 16) -> None:
+    """Export every raw line once, unchanged, as ``n`` evenly sized Parquet files."""
+    write_balanced(lines, path, n)
+
+
+def round_robin_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, "trip_round_robin_export")
+    path = run.path("lake", "export", "trips")
+    round_robin_export(read_input(spark, tables_dir, "trip_records"), path, 16)
+    return file_row_counts(spark, path).select("file_rows")
+
+
+def merge_summary_dates(
+    spark: SparkSession,
+    table: str,
+    all_lines: DataFrame,
+    new_lines: DataFrame,
+    zones: DataFrame,
+    base_location: str,
+) -> str:
+    """Upsert the daily summary for the pickup dates the new lines touch.
+
+    Every row of a touched date (the NULL date included) is replaced by that
+    date's rows computed from all lines; other dates keep their rows.  The
+    merged table is written as a new version and the catalog entry switched
+    to it in one step, so a failure leaves the old rows.  Rerunning with the
+    same files changes nothing.
+    """
+    touched = new_lines.select(parse_date_prefix("tpep_pickup_datetime").alias("PickUpDate")).distinct()
+    touched = bounded_broadcast(touched)
+    affected_lines = all_lines.join(
+        touched, parse_date_prefix(all_lines["tpep_pickup_datetime"]).eqNullSafe(touched["PickUpDate"]), "left_semi"
+    )
+    fresh = daily_summary(affected_lines, zones)
+    current = spark.table(table)
+    kept = current.join(touched, current["PickUpDate"].eqNullSafe(touched["PickUpDate"]), "left_anti")
+    merged = kept.unionByName(fresh)
+    location = f"{base_location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return location
