@@ -14,3 +14,13 @@ from importlib import resources
 def reference_sql(package: str, name: str) -> str:
     """Text of ``<name>.sql`` inside ``package`` (for example ``sluice.plans``)."""
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def composed_sql(package: str, name: str, views: dict[str, str]) -> str:
+    """``<name>.sql`` with each named relation defined by another file as a CTE.
+
+    ``views`` maps a relation the statement reads (``curated``) to the file
+    that computes it (``curated_trips``).
+    """
+    ctes = ",\n".join(f"{view} AS (\n{reference_sql(package, source)}\n)" for view, source in views.items())
+    return f"WITH {ctes}\n{reference_sql(package, name)}"

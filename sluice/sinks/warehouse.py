@@ -162,6 +162,7 @@ def write_if_absent(
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return True
 
 
