@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -192,3 +192,96 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
         return (r["WindowDateTime"], r["TotalTradedAmount"], r["TotalTradeCount"])
 
     assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
+
+
+def test_archive_round_trip_and_range_scan(spark, tables):
+    run = Run(spark, "archive-test")
+    for _ in range(2):
+        src = streams.read_message_stream(spark, tables, "trade_messages.parquet")
+        q = streams.start_archive(src, run.path("archive"), run.path("cp"), available_now=True)
+        q.awaitTermination()
+    archived = streams.read_archive(spark, run.path("archive"))
+    messages = read_input(spark, tables, "trade_messages").dropDuplicates(["message_id"])
+    assert archived.count() == messages.count() == archived.select("message_id").distinct().count()
+    assert Counter(map(tuple, archived.drop("capture_minute").collect())) == Counter(map(tuple, messages.collect()))
+    wrong_minute = archived.where(F.col("capture_minute") != F.date_trunc("minute", "enqueued_time"))
+    assert wrong_minute.count() == 0
+    lo = archived.agg(F.min("capture_minute")).first()[0]
+    hi = lo + dt.timedelta(minutes=10)
+    scanned = streams.archive_scan(spark, run.path("archive"), lo, hi)
+    expected = trades.parse_trades(messages).where(
+        (F.date_trunc("minute", "enqueued_time") >= F.lit(lo)) & (F.date_trunc("minute", "enqueued_time") < F.lit(hi))
+    )
+    assert Counter(map(tuple, scanned.collect())) == Counter(map(tuple, expected.collect()))
+    plan = streams.read_archive(spark, run.path("archive"), lo, hi)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "capture_minute" in plan
+
+
+def test_bad_messages_stream_matches_batch(spark, tables):
+    got = streams.bad_messages_query(spark, tables)
+    expected = trades.bad_messages(trades.unique_messages(read_input(spark, tables, "trade_messages")))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_reports_match_python(spark, tables):
+    parsed = trades.read_trades(spark, tables)
+    rows = parsed.collect()
+    companies = read_input(spark, tables, "companies").collect()
+    listed = {c["StockTicker"] for c in companies}
+    # Lateness per trade minute.
+    lateness = defaultdict(list)
+    for r in rows:
+        delay = (_us(r["enqueued_time"]) - _us(r["trade_ts"])) // 1000
+        lateness[_us(r["trade_ts"]) // 60_000_000 * 60_000_000].append(delay)
+    got = {_us(r[0]): (r[1], r[2], r[3]) for r in trades.lateness_profile(parsed).collect()}
+    assert got == {m: (len(d), sum(1 for x in d if x > 5000), max(d)) for m, d in lateness.items()}
+    # Unknown tickers.
+    unknown = defaultdict(list)
+    for r in rows:
+        if r["ticker"] not in listed:
+            unknown[r["ticker"]].append(r)
+    got_u = {r["ticker"]: (r["trades"], r["traded_amount"]) for r in trades.unknown_tickers(parsed, read_input(spark, tables, "companies")).collect()}
+    assert got_u == {t: (len(rs), _sum(r["amount"] for r in rs)) for t, rs in unknown.items()}
+    # Hourly per company.
+    hourly = defaultdict(list)
+    for r in rows:
+        for c in companies:
+            if c["StockTicker"] == r["ticker"]:
+                hourly[(c["CompanyName"], _us(r["trade_ts"]) // 3_600_000_000)].append(r)
+    got_h = {
+        (r["CompanyName"], _us(r["hour"]) // 3_600_000_000): (r["trades"], r["traded_amount"], r["volume"])
+        for r in trades.company_hourly(parsed, read_input(spark, tables, "companies")).collect()
+    }
+    expected_h = {}
+    for k, rs in hourly.items():
+        vol = [r["quantity"] for r in rs if r["amount"] is not None]
+        expected_h[k] = (len(rs), _sum(r["amount"] for r in rs), sum(vol) if vol else None)
+    assert got_h == expected_h
+
+
+def test_price_quantiles_within_rank_tolerance(spark, tables):
+    parsed = trades.read_trades(spark, tables)
+    prices = defaultdict(list)
+    for r in parsed.collect():
+        if r["price"] is not None:
+            prices[r["ticker"]].append(r["price"])
+    got = {r["ticker"]: r for r in trades.price_quantiles(parsed).collect()}
+    for ticker, values in prices.items():
+        values.sort()
+        n = len(values)
+        assert got[ticker]["priced_trades"] == n
+        for q, col in ((0.5, "p50_price"), (0.95, "p95_price")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[ticker][col]]
+            assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_latest_and_trailing_reports(spark, sf001):
+    totals = trades.total_windows(trades.read_trades(spark, sf001))
+    rows = totals.collect()
+    latest = max(rows, key=lambda r: r["WindowDateTime"])
+    card = trades.latest_totals(totals).collect()
+    assert len(card) == 1 and card[0]["TotalTradeCount"] == latest["TotalTradeCount"]
+    assert card[0]["TotalTradedAmount"] == latest["TotalTradedAmount"].quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    history = trades.trailing_history(totals).collect()
+    lo = latest["WindowDateTime"] - dt.timedelta(seconds=300)
+    assert sorted(r[0] for r in history) == sorted(r["WindowDateTime"] for r in rows if lo < r["WindowDateTime"] <= latest["WindowDateTime"])
