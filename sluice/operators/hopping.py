@@ -27,9 +27,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.lookup import bounded_broadcast
 
 MICROS = 1_000_000
+# Window-end tables up to this many rows (about 8 bytes each) are broadcast:
+# five million ends cover almost a year of 5-second windows.
+MAX_BROADCAST_ENDS = 5_000_000
 
 
 def floor_multiple(x: Column, step: int) -> Column:
@@ -70,14 +72,16 @@ def counted_windows(
     delay_s: int,
     closed: str = "right",
     prior_max_us: int | None = None,
+    span_us: int | None = None,
 ) -> DataFrame:
     """(event, window) pairs that count under the arrival-order watermark.
 
     Adds ``_t_us`` (event time), ``_a_us`` (arrival time) and ``_end_us``
     (window end, microseconds) to ``events``.  ``prior_max_us`` is the
     greatest event time of events that arrived before these (earlier
-    micro-batches); ``None`` when there are none.  Events with a NULL event
-    time hold no window.
+    micro-batches); ``None`` when there are none.  ``span_us`` is the
+    event-time span of ``events`` when the caller already knows it.  Events
+    with a NULL event time hold no window.
     """
     size_us, hop_us, delay_us = size_s * MICROS, hop_s * MICROS, delay_s * MICROS
     timed = events.where(F.col(event_time).isNotNull()).select(
@@ -100,7 +104,15 @@ def counted_windows(
         ends.join(slots, "_end_us", "left")
         .select("_end_us", F.min("_slot_a").over(suffix).alias("_closed_at_us"))
     )
-    joined = pairs.join(bounded_broadcast(closing, 5_000_000), "_end_us", "left")
+    if span_us is None:
+        lo, hi = timed.agg(F.min("_t_us"), F.max("_t_us")).first()
+        span_us = 0 if lo is None else hi - lo
+    # Window ends and slots lie within the event-time span widened by the
+    # window, the delay and one hop, so this bounds the table's rows.
+    max_rows = (span_us + size_us + delay_us + 2 * hop_us) // hop_us + 1
+    if max_rows <= MAX_BROADCAST_ENDS:
+        closing = F.broadcast(closing)
+    joined = pairs.join(closing, "_end_us", "left")
     return joined.where(
         F.col("_closed_at_us").isNull() | (F.col("_a_us") <= F.col("_closed_at_us"))
     ).drop("_closed_at_us")

@@ -108,8 +108,9 @@ def landing_inventory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def _is_object(v: Column, body: str = "body") -> Column:
+    """A body that parses and starts with '{' is a JSON object."""
+    return v.isNotNull() & F.col(body).rlike(r"^\s*\{")
 
 
 def _is_string(v: Column, field: str) -> Column:

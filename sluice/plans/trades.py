@@ -62,7 +62,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Messages with 'no_amount' are still trades, with a NULL amount.
     """
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # A body that parses and starts with '{' is a JSON object.
+    is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
     ts_text = F.when(_json_type(v, "TradeTimestamp") == "STRING", F.try_variant_get(v, "$.TradeTimestamp", "string"))
     ticker = F.when(_json_type(v, "StockTicker") == "STRING", F.try_variant_get(v, "$.StockTicker", "string"))
     quantity = F.when(

@@ -3,6 +3,13 @@
 Every raw input arrives as a Parquet table inside one folder, named after the
 input (``trip_records``, ``taxi_zones``, ``collisions`` ...).  Readers only
 name columns; Catalyst prunes the scan to them and pushes filters down.
+
+A landed table may be one large file with a single row group, which Spark
+cannot split: every later step would then run in one task.  ``read_input``
+spreads such an input over the cluster's cores by hashing its key columns
+(deterministic, so a retried task sees the same rows).  On a large input,
+whose scan already has more partitions than there are cores, it adds
+nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +18,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.workspace import table_path
 
+# Columns identifying a row of each landed table, used to spread its rows.
+ROW_KEYS = {
+    "trip_records": ["source_file", "line_no"],
+    "trade_messages": ["message_id"],
+    "collisions": ["UniqueKey"],
+    "image_documents": ["path"],
+}
+# Below this many bytes per core a table is read as it is.
+MIN_BYTES_PER_CORE = 128 * 1024
+
+
+def _file_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return int(hpath.getFileSystem(conf).getContentSummary(hpath).getLength())
+
+
+def spread(df: DataFrame, keys: list[str], size_bytes: int) -> DataFrame:
+    """Hash-repartition ``df`` on ``keys`` when its scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, max(1, size_bytes // MIN_BYTES_PER_CORE))
+    if wanted <= 1 or df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)
+
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The landed input table ``name`` of ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    keys = ROW_KEYS.get(name)
+    if keys:
+        df = spread(df, keys, _file_bytes(spark, path))
+    return df

@@ -249,7 +249,9 @@ def minute_bars_spec(delay_s: int = 60) -> WindowSpec:
     )
 
 
-def aggregate_windows(trades: DataFrame, spec: WindowSpec, prior_max_us: int | None = None) -> DataFrame:
+def aggregate_windows(
+    trades: DataFrame, spec: WindowSpec, prior_max_us: int | None = None, span_us: int | None = None
+) -> DataFrame:
     """Partial window aggregates of ``trades`` under the arrival-order watermark."""
     pairs = counted_windows(
         trades,
@@ -260,6 +262,7 @@ def aggregate_windows(trades: DataFrame, spec: WindowSpec, prior_max_us: int | N
         spec.delay_s,
         spec.closed,
         prior_max_us,
+        span_us,
     )
     if spec.prepare is not None:
         pairs = spec.prepare(pairs)
@@ -302,8 +305,11 @@ class WindowedSink:
         prior_max, prior_threshold, prior_windows = self._previous(spark, batch_id)
         trades = batch.where(F.col(spec.event_time).isNotNull()).persist()
         try:
-            batch_max = trades.agg(F.max(F.unix_micros(spec.event_time))).first()[0]
-            partial = aggregate_windows(trades, spec, prior_max)
+            batch_min, batch_max = trades.agg(
+                F.min(F.unix_micros(spec.event_time)), F.max(F.unix_micros(spec.event_time))
+            ).first()
+            span = 0 if batch_min is None else batch_max - batch_min
+            partial = aggregate_windows(trades, spec, prior_max, span)
             if prior_windows is not None:
                 open_rows = prior_windows.where(F.col("_end_us") > F.lit(prior_threshold))
                 merged = open_rows.unionByName(partial).groupBy("_end_us", *spec.keys).agg(*spec.merge)
