@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.sinks.documents import load_unique, read_store, write_documents
+from sluice.sinks.documents import load_unique, read_documents, read_store, write_documents
 from sluice.sinks.files import copy_files
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
@@ -209,9 +209,7 @@ def metadata_load_job(
     image_urls(files, base).write.parquet(run.path("lake", "images-listing"))
     documents_path = run.path("lake", "metadata")
     write_documents(documents, documents_path)
-    parsed = parse_documents(spark.read.option("wholetext", True).text(documents_path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
-    ))
+    parsed = parse_documents(read_documents(spark, documents_path))
     parsed.where(F.col("reason").isNotNull()).select("path", "body", "reason").write.parquet(
         run.path("lake", "metadata-quarantine")
     )

@@ -16,7 +16,10 @@ def build_session(
     app_name: str = "sluice",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
+    """Build (or reuse) a session; ``driver_memory`` matters in local mode,
+    where the driver JVM also runs every task."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +31,7 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -68,6 +68,32 @@ def read_message_stream(
     return reader.parquet(folder)
 
 
+def read_kafka_stream(
+    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", options: dict | None = None
+) -> DataFrame:
+    """Messages of a Kafka topic in the landed-message shape.
+
+    ``starting_offsets='latest'`` starts from now.  The message identity is
+    built from the topic partition and offset, which redeliveries keep.
+    Needs Spark's Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
+        F.col("partition").alias("partition_id"),
+        F.col("timestamp").alias("enqueued_time"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
 def unique_messages(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Drop redelivered copies (identical rows, same message_id and arrival)."""
     return stream.withWatermark("enqueued_time", horizon).dropDuplicates(
