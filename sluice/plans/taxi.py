@@ -893,3 +893,30 @@ def merge_summary_dates(
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return location
+
+
+def unmatched_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """Lines per pickup or drop-off zone id that matches no zone row.
+
+    These are the lines the zone joins drop: ids outside the lookup, and
+    text that is not an integer (id NULL).  Both roles are read in one pass
+    and the lookup side is a broadcast semi-join check.
+    """
+    ids = lines.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("pickup").alias("role"), parse_int("PULocationID").alias("LocationID")),
+                F.struct(F.lit("dropoff").alias("role"), parse_int("DOLocationID").alias("LocationID")),
+            )
+        ).alias("z")
+    ).select("z.role", "z.LocationID")
+    known = bounded_broadcast(zones.select("LocationID").distinct())
+    return (
+        ids.join(known, "LocationID", "left_anti")
+        .groupBy("role", "LocationID")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def unmatched_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unmatched_zones(read_input(spark, tables_dir, "trip_records"), read_input(spark, tables_dir, "taxi_zones"))

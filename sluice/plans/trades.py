@@ -276,3 +276,29 @@ def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     reference_snapshot(read_input(spark, tables_dir, "companies"), snapshot)
     windows = batch_windows(read_trades(spark, tables_dir), company_windows_spec(snapshot))
     return latest_by_key(windows, ["CompanyName"], "TradedAmount")
+
+
+def resent_trades(messages: DataFrame) -> DataFrame:
+    """Trades the producer sent more than once: one body under several message ids.
+
+    Redelivered copies (same message id) count once.  Per body: the number
+    of distinct message ids, the first and last of them by arrival, and the
+    arrival gap.  All aggregates combine map-side.
+    """
+    unique = unique_messages(messages)
+    first = F.min(F.struct("enqueued_time", "message_id"))
+    last = F.max(F.struct("enqueued_time", "message_id"))
+    grouped = unique.groupBy("body").agg(
+        F.count(F.lit(1)).alias("messages"), first.alias("_first"), last.alias("_last")
+    )
+    return grouped.where(F.col("messages") > 1).select(
+        "body",
+        "messages",
+        F.col("_first.message_id").alias("first_message_id"),
+        F.col("_last.message_id").alias("last_message_id"),
+        (F.unix_micros("_last.enqueued_time") - F.unix_micros("_first.enqueued_time")).alias("resend_gap_us"),
+    )
+
+
+def resent_trades_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resent_trades(read_input(spark, tables_dir, "trade_messages"))

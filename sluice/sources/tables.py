@@ -40,7 +40,14 @@ def spread(df: DataFrame, keys: list[str], size_bytes: int) -> DataFrame:
     """Hash-repartition ``df`` on ``keys`` when its scan has fewer partitions than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, max(1, size_bytes // MIN_BYTES_PER_CORE))
-    if wanted <= 1 or df.rdd.getNumPartitions() >= wanted:
+    if wanted <= 1:
+        return df
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is.
+        return df
+    if current >= wanted:
         return df
     return df.repartition(wanted, *keys)
 
