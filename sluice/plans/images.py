@@ -400,9 +400,10 @@ def enrich(
     """
     import json
 
-    from sluice.workspace import ship_package
+    from sluice.workspace import limit_arrow_batch_bytes, ship_package
 
     ship_package(files.sparkSession)
+    limit_arrow_batch_bytes(files.sparkSession)
     rows = files.select("path", F.concat(F.lit(base), F.col("path")).alias("imageUrl"), "content")
     if partitions:
         rows = rows.repartition(partitions)

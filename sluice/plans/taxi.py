@@ -920,3 +920,80 @@ def unmatched_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
 
 def unmatched_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_zones(read_input(spark, tables_dir, "trip_records"), read_input(spark, tables_dir, "taxi_zones"))
+
+
+# Folder inside each summary version listing the source files it covers.
+# The leading underscore keeps it out of table scans.
+SOURCES_FOLDER = "_sources"
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
+def _merge_summaries(parts: DataFrame) -> DataFrame:
+    """Combine summary rows of the same key: counts and sums add up."""
+    return parts.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("TotalTripCount").cast("int").alias("TotalTripCount"),
+        F.sum("TotalPassengerCount").cast("int").alias("TotalPassengerCount"),
+        *[
+            F.sum(c).cast("decimal(38,2)").alias(c)
+            for c in ("TotalDistanceTravelled", "TotalTipAmount", "TotalFareAmount", "TotalTripAmount")
+        ],
+    ).select(*[c.name for c in DAILY_SUMMARY])
+
+
+def _commit_summary_version(
+    spark: SparkSession, table: str, rows: DataFrame, sources: DataFrame, base_location: str
+) -> str:
+    location = f"{base_location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(location)
+    sources.write.mode("errorifexists").parquet(f"{location}/{SOURCES_FOLDER}")
+    if not spark.catalog.tableExists(table):
+        if "." in table:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    else:
+        # Rows and source list switch together with the table's location.
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    return location
+
+
+def load_summary_with_sources(
+    spark: SparkSession, table: str, lines: DataFrame, zones: DataFrame, base_location: str
+) -> str:
+    """First load of an incrementally maintained daily summary.
+
+    Writes the summary of ``lines`` together with the list of source files
+    it covers, as one table version.
+    """
+    sources = lines.select("source_file").distinct()
+    return _commit_summary_version(spark, table, daily_summary(lines, zones), sources, base_location)
+
+
+def merge_new_files(
+    spark: SparkSession, table: str, lines: DataFrame, zones: DataFrame, base_location: str
+) -> bool:
+    """Add the lines of files the summary does not cover yet.
+
+    Only the new files are read and summarised; their rows are added to the
+    stored rows of the same key (counts and sums are additive), which gives
+    every touched pickup date -- the NULL date and late lines of earlier
+    months included -- exactly the rows a summary of all files would have,
+    and leaves other dates unchanged.  The covered-file list is part of each
+    table version, so a rerun with the same files finds nothing new and a
+    failure before the switch leaves the old version in place.  Returns
+    whether anything was merged.
+    """
+    location = table_location(spark, table)
+    covered = spark.read.parquet(f"{location}/{SOURCES_FOLDER}")
+    new_lines = lines.join(bounded_broadcast(covered), "source_file", "left_anti")
+    new_files = new_lines.select("source_file").distinct()
+    if new_files.limit(1).count() == 0:
+        return False
+    merged = _merge_summaries(spark.table(table).unionByName(daily_summary(new_lines, zones)))
+    _commit_summary_version(spark, table, merged, covered.unionByName(new_files), base_location)
+    return True

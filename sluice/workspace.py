@@ -107,3 +107,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+# Arrow batches to Python workers are capped at this many bytes when the
+# session sets no smaller cap: rows carrying whole files must not be batched
+# ten thousand at a time.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def limit_arrow_batch_bytes(spark: SparkSession) -> None:
+    """Bound Arrow batches by size for steps whose rows carry file contents."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or int(str(current).rstrip("b")) > ARROW_BATCH_BYTES:
+        spark.conf.set(key, str(ARROW_BATCH_BYTES))

@@ -118,6 +118,19 @@ def test_summary_merge_equals_full_summary(spark, sf001):
         assert_same_rows(spark_rows(spark.table(table)), spark_rows(taxi.daily_summary(lines, zones)))
 
 
+def test_incremental_merge_reads_only_new_files(spark, sf001):
+    run = Run(spark, "incremental-test")
+    lines = read_input(spark, sf001, "trip_records")
+    zones = read_input(spark, sf001, "taxi_zones")
+    month = F.regexp_extract("source_file", r"trips/2019/([0-9]{2})/", 1)
+    table = run.table("Summary")
+    taxi.load_summary_with_sources(spark, table, lines.where(month <= "04"), zones, run.path("wh"))
+    assert taxi.merge_new_files(spark, table, lines.where(month <= "05"), zones, run.path("wh"))
+    assert taxi.merge_new_files(spark, table, lines, zones, run.path("wh"))
+    assert not taxi.merge_new_files(spark, table, lines, zones, run.path("wh"))
+    assert_same_rows(spark_rows(spark.table(table)), spark_rows(taxi.daily_summary(lines, zones)))
+
+
 def test_partition_refresh_touches_only_new_months(spark, sf001):
     run = Run(spark, "refresh-test")
     lines = read_input(spark, sf001, "trip_records")
