@@ -59,9 +59,9 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_result: list[tuple], oracle: list[tuple]) -> None:
+def assert_same_rows(spark_result: list[tuple], expected: list[tuple]) -> None:
     a = Counter(tuple(_norm(x) for x in r) for r in spark_result)
-    b = Counter(tuple(_norm(x) for x in r) for r in oracle)
+    b = Counter(tuple(_norm(x) for x in r) for r in expected)
     only_spark = list((a - b).items())[:5]
-    only_oracle = list((b - a).items())[:5]
-    assert a == b, f"only in spark: {only_spark}\nonly in oracle: {only_oracle}"
+    only_expected = list((b - a).items())[:5]
+    assert a == b, f"only in spark: {only_spark}\nonly in SQL: {only_expected}"

@@ -1,4 +1,4 @@
-"""Taxi jobs against their reference SQL, on sf0.01 and on the odd tables."""
+"""Taxi jobs against their SQL statements, on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.oracle import composed_sql, reference_sql
+from sluice.sql_files import compose_sql, read_sql
 from sluice.plans import taxi
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
@@ -16,32 +16,32 @@ from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 CURATED = {"curated": "curated_trips"}
 
 SQL_CASES = {
-    "daily_summary": (taxi.daily_summary_query, lambda: reference_sql("sluice.plans", "daily_summary_by_label")),
-    "staged_summary": (taxi.staged_summary_query, lambda: reference_sql("sluice.plans", "staged_summary_by_code")),
-    "payment_code_counts": (taxi.payment_code_counts_query, lambda: reference_sql("sluice.plans", "payment_code_counts")),
-    "row_count": (taxi.row_count_query, lambda: reference_sql("sluice.plans", "trip_row_count")),
-    "late_arrivals": (taxi.late_arrivals_query, lambda: reference_sql("sluice.plans", "late_arrivals")),
-    "curated": (taxi.curated_for_year, lambda: reference_sql("sluice.plans", "curated_trips")),
-    "vendor_daily_stats": (taxi.vendor_daily_stats_query, lambda: composed_sql("sluice.plans", "vendor_daily_stats", CURATED)),
-    "top_zones_monthly": (taxi.top_zones_monthly_query, lambda: composed_sql("sluice.plans", "top_zones_monthly", CURATED)),
-    "tip_rate_by_borough": (taxi.tip_rate_by_borough_query, lambda: composed_sql("sluice.plans", "tip_rate_by_borough", CURATED)),
+    "daily_summary": (taxi.daily_summary_query, lambda: read_sql("sluice.plans", "daily_summary_by_label")),
+    "staged_summary": (taxi.staged_summary_query, lambda: read_sql("sluice.plans", "staged_summary_by_code")),
+    "payment_code_counts": (taxi.payment_code_counts_query, lambda: read_sql("sluice.plans", "payment_code_counts")),
+    "row_count": (taxi.row_count_query, lambda: read_sql("sluice.plans", "trip_row_count")),
+    "late_arrivals": (taxi.late_arrivals_query, lambda: read_sql("sluice.plans", "late_arrivals")),
+    "curated": (taxi.curated_for_year, lambda: read_sql("sluice.plans", "curated_trips")),
+    "vendor_daily_stats": (taxi.vendor_daily_stats_query, lambda: compose_sql("sluice.plans", "vendor_daily_stats", CURATED)),
+    "top_zones_monthly": (taxi.top_zones_monthly_query, lambda: compose_sql("sluice.plans", "top_zones_monthly", CURATED)),
+    "tip_rate_by_borough": (taxi.tip_rate_by_borough_query, lambda: compose_sql("sluice.plans", "tip_rate_by_borough", CURATED)),
     "borough_rolling_revenue": (
         taxi.borough_rolling_revenue_query,
-        lambda: composed_sql("sluice.plans", "borough_rolling_revenue", CURATED),
+        lambda: compose_sql("sluice.plans", "borough_rolling_revenue", CURATED),
     ),
-    "payment_mix_monthly": (taxi.payment_mix_monthly_query, lambda: composed_sql("sluice.plans", "payment_mix_monthly", CURATED)),
-    "hourly_zone_demand": (taxi.hourly_zone_demand_query, lambda: composed_sql("sluice.plans", "hourly_zone_demand", CURATED)),
-    "zone_pair_flows": (taxi.zone_pair_flows_query, lambda: composed_sql("sluice.plans", "zone_pair_flows", CURATED)),
+    "payment_mix_monthly": (taxi.payment_mix_monthly_query, lambda: compose_sql("sluice.plans", "payment_mix_monthly", CURATED)),
+    "hourly_zone_demand": (taxi.hourly_zone_demand_query, lambda: compose_sql("sluice.plans", "hourly_zone_demand", CURATED)),
+    "zone_pair_flows": (taxi.zone_pair_flows_query, lambda: compose_sql("sluice.plans", "zone_pair_flows", CURATED)),
     "summary_report_slice": (
         taxi.summary_report_slice_query,
-        lambda: composed_sql("sluice.plans", "summary_report_slice", {"summary": "daily_summary_by_label"}),
+        lambda: compose_sql("sluice.plans", "summary_report_slice", {"summary": "daily_summary_by_label"}),
     ),
 }
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("case", sorted(SQL_CASES))
-def test_matches_reference_sql(spark, data_root, case, scale):
+def test_matches_read_sql(spark, data_root, case, scale):
     tables = os.path.join(data_root, scale)
     query, sql = SQL_CASES[case]
     assert_same_rows(spark_rows(query(spark, tables)), duckdb_rows(sql(), tables))
