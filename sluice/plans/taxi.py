@@ -262,6 +262,16 @@ def typed_trips(lines: DataFrame) -> DataFrame:
     return lines.select(*out)
 
 
+def read_trip_files_typed(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of raw trip CSV files read with the declared 17-field schema.
+
+    Each file's values are bound by its own header (columns may be missing,
+    extra or reordered), then typed with the same rules as ``typed_trips``;
+    no line is dropped.
+    """
+    return typed_trips(read_csv_drift(spark, path, RAW_TRIP_COLUMNS))
+
+
 def typed_read_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_trips(read_input(spark, tables_dir, "trip_records"))
 

@@ -260,3 +260,22 @@ def test_csv_drift_binds_by_header(spark, scratch):
     assert rows == [("1", "3.5", None, None), ("2", "1,5", "N", "x")]
     with pytest.raises(ValueError):
         taxi.read_csv_drift(spark, scratch, ["VendorID", "fare_amount", "store_and_fwd_flag"], validate=True)
+
+
+def test_typed_read_of_csv_files(spark, scratch):
+    # Made-up trip files: one with a junk date and padded integers, one with reordered columns.
+    with open(os.path.join(scratch, "jan.csv"), "w") as f:
+        f.write("VendorID,tpep_pickup_datetime,passenger_count,total_amount\n 2,2019-01-05 10:11:12,1,12.50\n1,junk,x,1e2\n")
+    with open(os.path.join(scratch, "feb.csv"), "w") as f:
+        f.write("total_amount,VendorID,tpep_pickup_datetime\n7.25,2,2019-02-01T08:00:00\n")
+    rows = sorted(
+        (r["VendorID"], r["tpep_pickup_datetime"], r["passenger_count"], r["total_amount"])
+        for r in taxi.read_trip_files_typed(spark, scratch).collect()
+    )
+    import datetime as dt
+
+    assert rows == [
+        (1, None, None, None),
+        (2, dt.datetime(2019, 1, 5, 10, 11, 12), 1, 12.5),
+        (2, dt.datetime(2019, 2, 1, 8, 0), None, 7.25),
+    ]
