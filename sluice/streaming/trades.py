@@ -307,6 +307,24 @@ class WindowedSink:
         self.spec = spec
         self.output = output.rstrip("/")
         self.state = state.rstrip("/")
+        # State versions this sink wrote in this process, oldest first.
+        self._written: list[int] = []
+
+    def _prune(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete state versions this sink wrote itself that no replay can need.
+
+        A replay of batch N reads the version of batch N-1, so versions older
+        than that are dropped.  Versions left by earlier runs are not touched.
+        """
+        keep = [v for v in self._written if v >= batch_id - 1]
+        drop = [v for v in self._written if v < batch_id - 1]
+        if drop:
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            for v in drop:
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.state}/v={v}")
+                path.getFileSystem(conf).delete(path, True)
+        self._written = keep
 
     def _previous(self, spark: SparkSession, batch_id: int):
         versions = []
@@ -352,6 +370,9 @@ class WindowedSink:
             windows = spark.read.parquet(f"{version}/windows")
             final = windows.where(F.col("_end_us") <= F.lit(threshold)) if threshold is not None else windows.limit(0)
             final.select(*spec.present).write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}")
+            if batch_id not in self._written:
+                self._written.append(batch_id)
+            self._prune(spark, batch_id)
         finally:
             trades.unpersist()
 
