@@ -98,7 +98,7 @@ MONEY_COLUMNS = [
     "total_amount",
 ]
 
-# The exploration notebook's 17-field typed schema of a trip file.
+# The 17-field typed schema used to explore a trip file (no congestion surcharge).
 TYPED_TRIPS = [
     Column("VendorID", "int"),
     Column("tpep_pickup_datetime", "timestamp_ntz"),
