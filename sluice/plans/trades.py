@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.hopping import counted_windows, end_timestamp
 from sluice.operators.lookup import bounded_broadcast
+from sluice.sinks.warehouse import stage
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
@@ -113,8 +114,13 @@ def read_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_trades(unique_messages(read_input(spark, tables_dir, "trade_messages")))
 
 
-def stream_parse_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_trades(spark, tables_dir)
+def staged_trades(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
+    """Parsed trades written once to the run's lake folder and read back.
+
+    Window computations read their input several times (slots, pairs, the
+    span); staging keeps the JSON parsing to one pass and cuts the lineage.
+    """
+    return stage(read_trades(spark, tables_dir), run.staging("trades"))
 
 
 # --------------------------------------------------------------------------
@@ -255,16 +261,16 @@ def reference_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reference_snapshot(read_input(spark, tables_dir, "companies"), run.path("snapshots", "companies"))
 
 
-def _batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return total_windows(read_trades(spark, tables_dir))
+def _batch_totals(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    return total_windows(staged_trades(spark, tables_dir, Run(spark, job)))
 
 
 def latest_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_totals(_batch_totals(spark, tables_dir))
+    return latest_totals(_batch_totals(spark, tables_dir, "trade_latest_totals"))
 
 
 def trailing_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_history(_batch_totals(spark, tables_dir))
+    return trailing_history(_batch_totals(spark, tables_dir, "trade_trailing_history"))
 
 
 def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +280,7 @@ def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_latest_by_company")
     snapshot = run.path("snapshot", "companies")
     reference_snapshot(read_input(spark, tables_dir, "companies"), snapshot)
-    windows = batch_windows(read_trades(spark, tables_dir), company_windows_spec(snapshot))
+    windows = batch_windows(staged_trades(spark, tables_dir, run), company_windows_spec(snapshot))
     return latest_by_key(windows, ["CompanyName"], "TradedAmount")
 
 

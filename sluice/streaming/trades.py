@@ -352,7 +352,11 @@ class WindowedSink:
             batch_min, batch_max = trades.agg(
                 F.min(F.unix_micros(spec.event_time)), F.max(F.unix_micros(spec.event_time))
             ).first()
-            span = 0 if batch_min is None else batch_max - batch_min
+            if batch_min is None:
+                # No trades (a batch run only to advance the dedup watermark):
+                # nothing closes, and the previous state version stays current.
+                return
+            span = batch_max - batch_min
             partial = aggregate_windows(trades, spec, prior_max, span)
             if prior_windows is not None:
                 open_rows = prior_windows.where(F.col("_end_us") > F.lit(prior_threshold))
