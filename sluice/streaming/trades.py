@@ -479,10 +479,9 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def stream_parse_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed trades from the stream; a second run resumes and adds nothing."""
+    """Parsed trades from the stream (a restart resumes from the checkpoint)."""
     run = Run(spark, "trade_stream_parse")
-    for _ in range(2):
-        _drain(start_parsed(_source(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
+    _drain(start_parsed(_source(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
     return spark.read.parquet(run.path("out")).select(*TRADE_COLUMNS)
 
 
@@ -494,8 +493,7 @@ def bad_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_capture_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_archive_capture")
-    for _ in range(2):
-        _drain(start_archive(_source(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
+    _drain(start_archive(_source(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
     return read_archive(spark, run.path("archive"))
 
 

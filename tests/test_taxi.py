@@ -148,6 +148,14 @@ def test_partition_refresh_touches_only_new_months(spark, sf001):
         if part.split("=")[1] not in months:
             assert after[part] == files
     assert "2019-06" in months
+    # Untouched months keep the rows of the starting files; touched months hold the rows of
+    # all lines; a rerun with the same files leaves the same rows.
+    untouched = taxi.curate_trips(start, zones).where(~F.col("PickUpYearMonth").isin(months))
+    touched = taxi.curate_trips(lines, zones).where(F.col("PickUpYearMonth").isin(months))
+    expected = spark_rows(untouched.unionByName(touched).select(*taxi.CURATED_COLUMN_NAMES))
+    assert_same_rows(spark_rows(taxi.read_curated(spark, location)), expected)
+    taxi.refresh_curated_partitions(spark, lines, new, zones, location)
+    assert_same_rows(spark_rows(taxi.read_curated(spark, location)), expected)
 
 
 def test_round_robin_export_sizes_and_round_trip(spark, odd):
