@@ -58,7 +58,7 @@ from sluice.sinks.warehouse import (
 )
 from sluice.sinks.balanced import file_row_counts, write_balanced
 from sluice.sources.csv import read_csv_drift
-from sluice.sources.tables import read_input
+from sluice.sources.tables import ROW_KEYS, read_input, read_landed
 from sluice.workspace import Run
 
 SUMMARY_KEYS = ["PickUpDate", "PickUpBorough", "PickUpZone", "PaymentType"]
@@ -114,7 +114,7 @@ def read_trip_source(spark: SparkSession, location: str, fmt: str = "parquet") -
     """Raw trip lines from a landed table (``parquet``) or a CSV folder (``csv``)."""
     if fmt == "csv":
         return read_csv_drift(spark, location, RAW_TRIP_COLUMNS)
-    return spark.read.parquet(location)
+    return read_landed(spark, location, ROW_KEYS["trip_records"])
 
 
 def refresh_zone_lookup(spark: SparkSession, zones: DataFrame, run: Run) -> str:
@@ -224,7 +224,7 @@ def staged_summary(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def staged_summary_job(spark: SparkSession, source: str, lookup_source: str, run: Run) -> str:
     """Load lines into typed staging, then drop and recreate the summary table."""
-    staging = stage(staging_trips(spark.read.parquet(source)), run.staging("nyc_taxi_data"))
+    staging = stage(staging_trips(read_trip_source(spark, source)), run.staging("nyc_taxi_data"))
     summary = staged_summary(staging, spark.read.parquet(lookup_source))
     target = run.table("TaxiDailySummaryByCode")
     rebuild_table(spark, summary, target, run.path("warehouse", "taxi_daily_summary_by_code"))
@@ -419,7 +419,7 @@ def curate_job(
     table name and its location.
     """
     zones = spark.sql(f"SELECT LocationID, Zone, Borough FROM {lookup_table}")
-    curated = curate_trips(spark.read.parquet(source), zones, year)
+    curated = curate_trips(read_trip_source(spark, source), zones, year)
     name = table_name or run.table("NYCTaxiCurated")
     location = run.path("lake", "curated", "nyc_taxi")
     write_if_absent(spark, curated, name, location, ["PickUpYearMonth"])

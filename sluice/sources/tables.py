@@ -52,11 +52,14 @@ def spread(df: DataFrame, keys: list[str], size_bytes: int) -> DataFrame:
     return df.repartition(wanted, *keys)
 
 
-def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The landed input table ``name`` of ``tables_dir``."""
-    path = table_path(tables_dir, name)
+def read_landed(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame:
+    """A landed Parquet table at ``path``, spread by ``keys`` when it is one large file."""
     df = spark.read.parquet(path)
-    keys = ROW_KEYS.get(name)
     if keys:
         df = spread(df, keys, _file_bytes(spark, path))
     return df
+
+
+def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The landed input table ``name`` of ``tables_dir``."""
+    return read_landed(spark, table_path(tables_dir, name), ROW_KEYS.get(name))
