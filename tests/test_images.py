@@ -128,6 +128,16 @@ def test_listing_and_inventory_match_python(spark, tables):
     assert got == inventory
 
 
+def test_landing_inventory_matches_sql(spark, tables):
+    from sluice.sql_files import read_sql
+    from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+    assert_same_rows(
+        spark_rows(images.landing_inventory_query(spark, tables)),
+        duckdb_rows(read_sql("sluice.plans", "landing_inventory"), tables),
+    )
+
+
 def test_reconcile_matches_python(spark, tables):
     base = images.DEFAULT_BASE_URL
     files = read_input(spark, tables, "image_files").select("path", "name", "length").collect()

@@ -32,6 +32,14 @@ SQL_CASES = {
     "payment_mix_monthly": (taxi.payment_mix_monthly_query, lambda: compose_sql("sluice.plans", "payment_mix_monthly", CURATED)),
     "hourly_zone_demand": (taxi.hourly_zone_demand_query, lambda: compose_sql("sluice.plans", "hourly_zone_demand", CURATED)),
     "zone_pair_flows": (taxi.zone_pair_flows_query, lambda: compose_sql("sluice.plans", "zone_pair_flows", CURATED)),
+    "typed_read": (taxi.typed_read_query, lambda: read_sql("sluice.plans", "typed_trips")),
+    "large_parties": (taxi.large_parties_query, lambda: compose_sql("sluice.plans", "large_parties", {"typed": "typed_trips"})),
+    "day_large_parties": (
+        taxi.day_large_parties_query,
+        lambda: compose_sql("sluice.plans", "day_large_parties", {"typed": "typed_trips"}),
+    ),
+    "duplicate_lines": (lambda spark, d: taxi.duplicate_lines(read_input(spark, d, "trip_records")), lambda: read_sql("sluice.plans", "duplicate_lines")),
+    "file_schema_report": (taxi.file_schema_report_query, lambda: read_sql("sluice.plans", "file_schema_report")),
     "summary_report_slice": (
         taxi.summary_report_slice_query,
         lambda: compose_sql("sluice.plans", "summary_report_slice", {"summary": "daily_summary_by_label"}),
