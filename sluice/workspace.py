@@ -73,6 +73,10 @@ class Run:
         return self.path("staging", f"{name}-{uuid.uuid4().hex[:8]}")
 
     def table(self, name: str) -> str:
+        """Qualified name of table ``name`` in this run's namespace (created on first use)."""
+        if not getattr(self, "_db_ready", False):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{self.path('catalog')}'")
+            self._db_ready = True
         return f"{self.db}.{name}"
 
 
