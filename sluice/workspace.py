@@ -88,27 +88,32 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python steps on the executors (file copies, enrichment) need the
     package there.  Clusters usually install it; otherwise this zips the
-    package into the shared folder once per session and adds it with
-    ``addPyFile``, the same as ``spark-submit --py-files``.
+    package (in memory) into the shared folder once per session and adds it
+    with ``addPyFile``, the same as ``spark-submit --py-files``.
     """
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(tempfile.gettempdir(), f"sluice-pyfiles-{uuid.uuid4().hex[:8]}")
-    root = checkpoint_root(spark)
-    if "://" not in root or root.startswith("file:"):
-        target_dir = os.path.join(root.replace("file:", ""), "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, f"sluice-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{checkpoint_root(spark)}/pyfiles/sluice-{uuid.uuid4().hex[:8]}.zip"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(archive)
+    stream = hpath.getFileSystem(conf).create(hpath, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
 
