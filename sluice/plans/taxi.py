@@ -53,6 +53,7 @@ from sluice.sinks.warehouse import (
     rebuild_table,
     replace_partitions,
     stage,
+    table_location,
     truncate_and_load,
     write_if_absent,
 )
@@ -937,12 +938,6 @@ def unmatched_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 SOURCES_FOLDER = "_sources"
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
-
-
 def _merge_summaries(parts: DataFrame) -> DataFrame:
     """Combine summary rows of the same key: counts and sums add up."""
     return parts.groupBy(*SUMMARY_KEYS).agg(

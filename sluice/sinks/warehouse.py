@@ -105,6 +105,12 @@ def append_staged(
     staged.select(*[c.name for c in columns]).write.insertInto(table, overwrite=False)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def truncate_and_load(
     spark: SparkSession,
     df: DataFrame,
@@ -112,15 +118,23 @@ def truncate_and_load(
     columns: list[Column],
     staging_path: str,
     mapping: dict[str, str] | None = None,
-) -> None:
+) -> str:
     """Replace every row of ``table`` with ``df``, keeping its definition.
 
-    The rows are staged and checked first; a failing check leaves the table
-    as it was.
+    The rows are staged and checked, written to a new version folder beside
+    the table's current one, and the table is then pointed at it.  A failing
+    check or write leaves the table and its rows as they were (an in-place
+    overwrite would delete the old files before writing the new ones).
+    Returns the new location.
     """
     staged = stage(conform(df, columns, mapping), staging_path)
     check_constraints(staged, columns)
-    staged.select(*[c.name for c in columns]).write.insertInto(table, overwrite=True)
+    current = table_location(spark, table)
+    location = f"{current.split('.v-')[0]}.v-{uuid.uuid4().hex[:12]}"
+    staged.select(*[c.name for c in columns]).write.mode("errorifexists").parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return location
 
 
 def rebuild_table(spark: SparkSession, df: DataFrame, name: str, base_location: str) -> str:
