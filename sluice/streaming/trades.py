@@ -49,6 +49,8 @@ from sluice.workspace import Run
 # Avro file format of Spark's bundled Avro data source.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 ARCHIVE_SCHEMA = MESSAGE_SCHEMA + ", capture_minute timestamp"
+# Files the archive writes per arrival minute and micro-batch, at most.
+ARCHIVE_FILES_PER_MINUTE = 4
 # Redelivered copies arrive within this long of the original.
 DEDUP_HORIZON = "10 minutes"
 
@@ -114,12 +116,23 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, available_now: b
     return writer.start()
 
 
-def start_archive(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_archive(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    files_per_minute: int = ARCHIVE_FILES_PER_MINUTE,
+) -> StreamingQuery:
     """Cold path: every message once, unparsed, Avro partitioned by arrival minute.
 
-    Minutes without messages write nothing.
+    Rows are grouped by minute (salted by message id into at most
+    ``files_per_minute`` tasks) before writing, so a micro-batch writes a few
+    files per minute instead of one per task and minute, and a busy minute
+    is still split.  Minutes without messages write nothing.
     """
     rows = unique_messages(stream).withColumn("capture_minute", F.date_trunc("minute", "enqueued_time"))
+    salt = F.pmod(F.xxhash64("message_id"), F.lit(files_per_minute))
+    rows = rows.repartition("capture_minute", salt)
     return _start(rows, AVRO_FORMAT, path, checkpoint, available_now, ["capture_minute"])
 
 
