@@ -285,3 +285,21 @@ def test_latest_and_trailing_reports(spark, sf001):
     history = trades.trailing_history(totals).collect()
     lo = latest["WindowDateTime"] - dt.timedelta(seconds=300)
     assert sorted(r[0] for r in history) == sorted(r["WindowDateTime"] for r in rows if lo < r["WindowDateTime"] <= latest["WindowDateTime"])
+
+
+def test_monitor_outputs_equal_batch(spark, sf001):
+    run = Run(spark, "monitor-test")
+    source = streams.read_message_stream(spark, sf001, "trade_messages.parquet")
+    companies = read_input(spark, sf001, "companies")
+    for q in streams.trade_monitor(spark, source, companies, run.root, available_now=True).values():
+        q.awaitTermination()
+    parsed = trades.read_trades(spark, sf001)
+    by_company = streams.read_windows(
+        spark, streams.company_windows_spec(run.path("snapshot", "companies")), run.path("out", "by_company"), run.path("state", "by_company")
+    )
+    expected = streams.batch_windows(parsed, streams.company_windows_spec(run.path("snapshot", "companies")))
+    assert Counter(map(tuple, by_company.collect())) == Counter(map(tuple, expected.collect()))
+    totals = streams.read_windows(spark, streams.total_windows_spec(), run.path("out", "totals"), run.path("state", "totals"))
+    assert Counter(map(tuple, totals.collect())) == Counter(map(tuple, trades.total_windows(parsed).collect()))
+    archived = streams.read_archive(spark, run.path("archive"))
+    assert archived.count() == read_input(spark, sf001, "trade_messages").select("message_id").distinct().count()
