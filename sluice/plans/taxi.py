@@ -662,43 +662,55 @@ def summary_report_slice_query(spark: SparkSession, tables_dir: str) -> DataFram
     return summary_report_slice(summary)
 
 
-def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Trips found on more than one line, with the first line (file, then line) kept.
+def trip_groups(lines: DataFrame) -> DataFrame:
+    """One row per distinct trip: its line count and its first line, whole.
 
     Grouping by the 17 trip fields compares NULL equal to NULL.  Both
     aggregates combine map-side, so a trip repeated on a third of all lines
     is still reduced before the shuffle.
     """
-    return (
-        lines.groupBy(*TRIP_FIELDS)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct("source_file", "line_no")).alias("kept"),
-        )
-        .where(F.col("copies") > 1)
-        .select(
-            F.col("kept.source_file").alias("kept_file"),
-            F.col("kept.line_no").alias("kept_line"),
-            "copies",
-        )
+    others = [c for c in lines.columns if c not in TRIP_FIELDS and c not in ("source_file", "line_no")]
+    return lines.groupBy(*TRIP_FIELDS).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("source_file", "line_no", *others)).alias("first"),
+    )
+
+
+def duplicate_report(groups: DataFrame) -> DataFrame:
+    """Trips found on more than one line, with the first line (file, then line) kept."""
+    return groups.where(F.col("copies") > 1).select(
+        F.col("first.source_file").alias("kept_file"),
+        F.col("first.line_no").alias("kept_line"),
+        "copies",
     )
 
 
+def first_lines(groups: DataFrame, columns: list[str]) -> DataFrame:
+    """One line per trip, the first of its lines, with the columns of the raw lines."""
+    return groups.select(*[F.col(c) if c in TRIP_FIELDS else F.col(f"first.{c}").alias(c) for c in columns])
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Trips found on more than one line, with the first line (file, then line) kept."""
+    return duplicate_report(trip_groups(lines))
+
+
 def deduplicated_lines(lines: DataFrame) -> DataFrame:
     """One line per trip: the first of its lines by file then line number."""
-    others = [c for c in lines.columns if c not in TRIP_FIELDS]
-    first = lines.groupBy(*TRIP_FIELDS).agg(
-        F.min(F.struct("source_file", "line_no", *[c for c in others if c not in ("source_file", "line_no")])).alias("k")
-    )
-    return first.select(*[F.col(f"k.{c}").alias(c) if c in others else F.col(c) for c in lines.columns])
+    return first_lines(trip_groups(lines), lines.columns)
 
 
 def duplicate_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report repeated trips and write the deduplicated lines for loading."""
+    """Report repeated trips and write the deduplicated lines for loading.
+
+    The grouping runs once: it is staged, and both the deduplicated lines and
+    the report are read from the stage.
+    """
     run = Run(spark, "trip_duplicate_lines")
     lines = read_input(spark, tables_dir, "trip_records")
-    deduplicated_lines(lines).write.mode("errorifexists").parquet(run.path("lake", "deduplicated_trips"))
-    return duplicate_lines(lines)
+    groups = stage(trip_groups(lines), run.staging("trip_groups"))
+    first_lines(groups, lines.columns).write.mode("errorifexists").parquet(run.path("lake", "deduplicated_trips"))
+    return duplicate_report(groups)
 
 
 def late_arrivals(lines: DataFrame) -> DataFrame:
