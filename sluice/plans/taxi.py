@@ -450,7 +450,10 @@ def refresh_curated_partitions(
     months = [r[0] for r in touched.collect()]
     if not months:
         return []
-    rows = curate_trips(all_lines, zones, year).where(F.col("PickUpYearMonth").isin(months))
+    # A curated row's year-month is the first seven characters of its pickup
+    # text, so lines of other months are dropped before the full parse.
+    candidates = all_lines.where(F.substring("tpep_pickup_datetime", 1, 7).isin(months))
+    rows = curate_trips(candidates, zones, year).where(F.col("PickUpYearMonth").isin(months))
     replace_partitions(rows, location, ["PickUpYearMonth"])
     return months
 
