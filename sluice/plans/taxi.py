@@ -143,18 +143,20 @@ def daily_summary_job(
     lookup_source: str,
     run: Run,
     source_format: str = "parquet",
+    target: str | None = None,
 ) -> str:
     """Land, refresh the lookup, summarise and reload; returns the target table.
 
     ``source`` holds the raw trip lines (a landed table, or a folder of CSV
-    files read by header), ``lookup_source`` the operational zone table, and
+    files read by header), ``lookup_source`` the operational zone table,
+    ``target`` the summary table (default: one in the run's namespace), and
     ``run`` owns the lake folders and the warehouse namespace.
     """
     landed_path = run.path("lake", "raw", "trips")
     landed = stage(read_trip_source(spark, source, source_format), landed_path)
     lookup_table = refresh_zone_lookup(spark, spark.read.parquet(lookup_source), run)
     summary = daily_summary(landed, spark.table(lookup_table))
-    target = run.table("TaxiDailySummary")
+    target = target or run.table("TaxiDailySummary")
     create_table(spark, target, DAILY_SUMMARY, run.path("warehouse", "taxi_daily_summary"))
     truncate_and_load(spark, summary, target, DAILY_SUMMARY, run.staging("taxi_daily_summary"))
     return target
@@ -224,9 +226,11 @@ def staged_summary(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def staged_summary_job(spark: SparkSession, source: str, lookup_source: str, run: Run) -> str:
-    """Load lines into typed staging, then drop and recreate the summary table."""
-    staging = stage(staging_trips(read_trip_source(spark, source)), run.staging("nyc_taxi_data"))
-    summary = staged_summary(staging, spark.read.parquet(lookup_source))
+    """Load lines into a typed staging table, then drop and recreate the summary table."""
+    staging_table = run.table("StagingNYCTaxiData")
+    typed = staging_trips(read_trip_source(spark, source))
+    rebuild_table(spark, typed, staging_table, run.path("staging", "nyc_taxi_data"))
+    summary = staged_summary(spark.table(staging_table), spark.read.parquet(lookup_source))
     target = run.table("TaxiDailySummaryByCode")
     rebuild_table(spark, summary, target, run.path("warehouse", "taxi_daily_summary_by_code"))
     return target
