@@ -138,6 +138,17 @@ def test_landing_inventory_matches_sql(spark, tables):
     )
 
 
+@pytest.mark.parametrize(
+    "query,sql",
+    [(images.document_rejects_query, "document_rejects"), (images.request_conflicts_query, "request_conflicts")],
+)
+def test_document_checks_match_sql(spark, tables, query, sql):
+    from sluice.sql_files import read_sql
+    from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+    assert_same_rows(spark_rows(query(spark, tables)), duckdb_rows(read_sql("sluice.plans", sql), tables))
+
+
 def test_reconcile_matches_python(spark, tables):
     base = images.DEFAULT_BASE_URL
     files = read_input(spark, tables, "image_files").select("path", "name", "length").collect()
