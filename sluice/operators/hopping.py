@@ -121,3 +121,12 @@ def counted_windows(
 def end_timestamp(end_us: Column) -> Column:
     """Window end as a ``timestamp``."""
     return F.timestamp_micros(end_us)
+
+
+def truncate_utc(ts: Column, seconds: int) -> Column:
+    """Instant truncated to a whole multiple of ``seconds`` since the epoch (UTC).
+
+    Unlike ``date_trunc`` on a ``timestamp``, the result does not depend on
+    the session time zone (an hour is a UTC hour even in a +05:30 session).
+    """
+    return F.timestamp_micros(floor_multiple(F.unix_micros(ts), seconds * MICROS))

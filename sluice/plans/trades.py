@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.hopping import counted_windows, end_timestamp
+from sluice.operators.hopping import counted_windows, end_timestamp, truncate_utc
 from sluice.operators.lookup import bounded_broadcast
 from sluice.sinks.warehouse import stage
 from sluice.sources.tables import read_input
@@ -177,7 +177,7 @@ def lateness_profile(trades: DataFrame, tolerance_ms: int = 5000) -> DataFrame:
     """Per trade minute: trades, those later than the tolerance, and the worst delay."""
     delay_ms = F.floor((F.unix_micros("enqueued_time") - F.unix_micros("trade_ts")) / 1000).cast("bigint")
     return (
-        trades.select(F.date_trunc("minute", "trade_ts").alias("trade_minute"), delay_ms.alias("d"))
+        trades.select(truncate_utc(F.col("trade_ts"), 60).alias("trade_minute"), delay_ms.alias("d"))
         .groupBy("trade_minute")
         .agg(
             F.count(F.lit(1)).alias("trades"),
@@ -215,7 +215,7 @@ def company_hourly(trades: DataFrame, companies: DataFrame) -> DataFrame:
     joined = trades.join(
         bounded_broadcast(companies.select(F.col("StockTicker").alias("ticker"), "CompanyName")), "ticker"
     )
-    agg = joined.groupBy("CompanyName", F.date_trunc("hour", "trade_ts").alias("hour")).agg(
+    agg = joined.groupBy("CompanyName", truncate_utc(F.col("trade_ts"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("amount").cast("decimal(38,6)").alias("traded_amount"),
         F.sum(F.when(F.col("amount").isNotNull(), F.col("quantity"))).cast("bigint").alias("volume"),

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.hopping import MICROS, counted_windows, end_timestamp
+from sluice.operators.hopping import MICROS, counted_windows, end_timestamp, truncate_utc
 from sluice.operators.lookup import bounded_broadcast
 from sluice.plans.trades import (
     DEFAULT_DELAY_S,
@@ -130,7 +130,7 @@ def start_archive(
     files per minute instead of one per task and minute, and a busy minute
     is still split.  Minutes without messages write nothing.
     """
-    rows = unique_messages(stream).withColumn("capture_minute", F.date_trunc("minute", "enqueued_time"))
+    rows = unique_messages(stream).withColumn("capture_minute", truncate_utc(F.col("enqueued_time"), 60))
     salt = F.pmod(F.xxhash64("message_id"), F.lit(files_per_minute))
     rows = rows.repartition("capture_minute", salt)
     return _start(rows, AVRO_FORMAT, path, checkpoint, available_now, ["capture_minute"])
