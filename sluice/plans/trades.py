@@ -150,14 +150,20 @@ def latest_totals(totals: DataFrame) -> DataFrame:
 
 
 def trailing_history(totals: DataFrame, as_of: dt.datetime | None = None, span_s: int = 300) -> DataFrame:
-    """Trade count per window over the ``span_s`` seconds up to ``as_of`` (default latest)."""
+    """Trade count per window over the ``span_s`` seconds up to ``as_of`` (default latest).
+
+    Times are compared as epoch microseconds, so no time zone conversion is
+    involved; a naive ``as_of`` is taken as UTC.
+    """
     if as_of is None:
-        as_of = totals.agg(F.max("WindowDateTime")).first()[0]
-        if as_of is None:
+        upper = totals.agg(F.max(F.unix_micros("WindowDateTime"))).first()[0]
+        if upper is None:
             return totals.select("WindowDateTime", "TotalTradeCount").limit(0)
-    upper = F.lit(as_of).cast("timestamp")
-    lower = upper - F.expr(f"INTERVAL {span_s} SECONDS")
-    return totals.where((F.col("WindowDateTime") > lower) & (F.col("WindowDateTime") <= upper)).select(
+    else:
+        aware = as_of if as_of.tzinfo is not None else as_of.replace(tzinfo=dt.timezone.utc)
+        upper = round(aware.timestamp() * 1_000_000)
+    end_us = F.unix_micros("WindowDateTime")
+    return totals.where((end_us > F.lit(upper - span_s * 1_000_000)) & (end_us <= F.lit(upper))).select(
         "WindowDateTime", "TotalTradeCount"
     )
 
