@@ -17,7 +17,8 @@ per-event rule.  It is computed here without ordering all events:
 ``A`` is a suffix minimum over window ends.  Events are reduced to the
 earliest arrival per "slot" (the last window end each event closes) with a
 combinable aggregate; the suffix minimum then runs over distinct window ends
-only, and is joined back to the (event, window) pairs on ``T``.  The result
+only, block by block, and is joined back to the (event, window) pairs on
+``T``.  The result
 does not depend on how the events are split into micro-batches: a batch
 only needs the greatest event time seen before it (``prior_max_us``).
 """
@@ -32,6 +33,8 @@ MICROS = 1_000_000
 # Window-end tables up to this many rows (about 8 bytes each) are broadcast:
 # five million ends cover almost a year of 5-second windows.
 MAX_BROADCAST_ENDS = 5_000_000
+# Window ends per block of the suffix minimum (about 3.8 days of 5 s windows).
+ENDS_PER_BLOCK = 65_536
 
 
 def floor_multiple(x: Column, step: int) -> Column:
@@ -98,11 +101,25 @@ def counted_windows(
         # Windows already closed by earlier batches take no more events.
         pairs = pairs.where(F.col("_end_us") > F.lit(prior_max_us - delay_us))
     ends = pairs.select("_end_us").distinct().unionByName(slots.select("_end_us")).distinct()
-    # Suffix minimum over the distinct window ends (one row per end).
-    suffix = Window.orderBy(F.col("_end_us").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Suffix minimum over the distinct window ends, in blocks of consecutive
+    # ends: a window inside each block, plus the minimum over later blocks
+    # (a table of one row per block), so no task holds all window ends.
+    ends = ends.join(slots, "_end_us", "left").withColumn(
+        "_block", F.floor(F.col("_end_us") / F.lit(hop_us * ENDS_PER_BLOCK))
+    )
+    within = Window.partitionBy("_block").orderBy(F.col("_end_us").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    later_blocks = Window.orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        ends.groupBy("_block")
+        .agg(F.min("_slot_a").alias("_block_min"))
+        .select("_block", F.min("_block_min").over(later_blocks).alias("_later"))
+    )
     closing = (
-        ends.join(slots, "_end_us", "left")
-        .select("_end_us", F.min("_slot_a").over(suffix).alias("_closed_at_us"))
+        ends.withColumn("_within", F.min("_slot_a").over(within))
+        .join(F.broadcast(later), "_block")
+        .select("_end_us", F.least("_within", "_later").alias("_closed_at_us"))
     )
     if span_us is None:
         lo, hi = timed.agg(F.min("_t_us"), F.max("_t_us")).first()

@@ -303,3 +303,15 @@ def test_monitor_outputs_equal_batch(spark, sf001):
     assert Counter(map(tuple, totals.collect())) == Counter(map(tuple, trades.total_windows(parsed).collect()))
     archived = streams.read_archive(spark, run.path("archive"))
     assert archived.count() == read_input(spark, sf001, "trade_messages").select("message_id").distinct().count()
+
+
+def test_windows_exact_across_many_blocks(spark, odd, monkeypatch):
+    from sluice.operators import hopping
+
+    monkeypatch.setattr(hopping, "ENDS_PER_BLOCK", 3)
+    parsed = trades.read_trades(spark, odd)
+    rows = parsed.collect()
+    brute = _brute_windows(rows, 30_000_000, HOP, 5_000_000, "right")
+    expected = {end: (_sum(r["amount"] for r in rs), len(rs)) for (_, end), rs in brute.items()}
+    got = {_us(r["WindowDateTime"]): (r["TotalTradedAmount"], r["TotalTradeCount"]) for r in trades.total_windows(parsed).collect()}
+    assert got == expected
