@@ -22,7 +22,7 @@ from sluice.llm.common import IS_SPACE, LOWER, flat, map_batches, read_table, te
 
 SIZES = (3, 4, 5)
 TABLE_BITS = 20
-MAX_FEATURES = 20_000
+MAX_FEATURES = 5_000
 MAX_FIT_ROWS = 20_000
 THRESHOLD = 0.3
 # Lower case, and any white space as a blank: line breaks carry no meaning here.
@@ -107,7 +107,7 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return weights, intercept
 
 
-def logistic(row: np.ndarray, feature: np.ndarray, scale: np.ndarray, label: np.ndarray, steps: int = 150, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def logistic(row: np.ndarray, feature: np.ndarray, scale: np.ndarray, label: np.ndarray, steps: int = 150, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on the features ``scale`` of each row, by gradient steps with adapted rates."""
     weights, moment, square = (np.zeros(len(scale) + 1) for _ in range(3))
     weights[-1] = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5))
