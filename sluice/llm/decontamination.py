@@ -65,8 +65,11 @@ class Index:
     terms: np.ndarray
     postings: list[tuple[list[int], list[float], list[float]]]
     limits: np.ndarray
-    common: np.ndarray
     common_limit: float
+    # The rarer terms' postings end to end: where each term's begin, the items, their impacts.
+    rare_edges: np.ndarray
+    rare_items: np.ndarray
+    rare_impacts: np.ndarray
 
     @classmethod
     def build(cls, ids: list, items: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
@@ -81,12 +84,11 @@ class Index:
             for term, impact in impacts.items():
                 found[term].append((item, impact / sum(impacts.values())))
         postings = [([x for x, _ in rows], [x for _, x in rows], [max(x for _, x in rows[k : k + BLOCK]) for k in range(0, len(rows), BLOCK)]) for rows in found.values()]
-        common = np.array([len(rows) > COMMON * len(items) for rows in found.values()])
-        drawn = np.zeros(len(items))
-        for rows in (rows for rows, many in zip(found.values(), common) if many):
-            for item, impact in rows:
-                drawn[item] += impact
-        return cls(ids, words, np.array(list(found), dtype=np.uint64), postings, np.array([max(x[2]) for x in postings]), common, float(drawn.max()))
+        rare = [rows if len(rows) <= COMMON * len(items) else [] for rows in found.values()]
+        edges = np.cumsum([0, *map(len, rare)])
+        rare_items, rare_impacts = (np.array([row[k] for rows in rare for row in rows], dtype=kind) for k, kind in enumerate((np.int64, float)))
+        drawn = 1 - np.bincount(rare_items, weights=rare_impacts, minlength=len(items))
+        return cls(ids, words, np.array(list(found), dtype=np.uint64), postings, np.array([max(x[2]) for x in postings]), float(drawn.max()), edges, rare_items, rare_impacts)
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose score for the distinct ``terms`` reaches ``threshold``."""
@@ -144,19 +146,28 @@ def matches_in(column: pa.Array, index: Index, threshold: float = THRESHOLD) ->
     at, term = at[same], term[same]
     # Passages overlap by half, and half of one holds the longest item.
     step = max(len(own) for own in index.words)
-    text = np.searchsorted(edges, at, side="right") - 1
     first = np.concatenate([[0], np.cumsum(np.diff(edges) // step + 2)])
-    passage = first[text] + (at - edges[text]) // step + 1
-    keys = np.unique(np.concatenate([passage, passage - 1]) * len(index.terms) + np.concatenate([term, term]))
-    passage, term = keys // len(index.terms), keys % len(index.terms)
-    many = index.common[term]
-    bound = np.minimum(np.bincount(passage, weights=index.limits[term] * many), index.common_limit + 1e-9) + np.bincount(passage, weights=index.limits[term] * ~many)
+    count = np.diff(index.rare_edges)[term]
+    asked = np.flatnonzero(count) if index.common_limit < threshold else np.arange(len(at))
+    text = np.searchsorted(edges, at[asked], side="right") - 1
+    passage = first[text] + (at[asked] - edges[text]) // step + 1
+    if index.common_limit < threshold:
+        keys = np.sort(np.concatenate([passage, passage - 1]) * len(index.terms) + np.concatenate([term[asked], term[asked]]))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        passage, rare = keys // len(index.terms), keys % len(index.terms)
+        count = np.diff(index.rare_edges)[rare]
+        posting = np.arange(count.sum()) + np.repeat(index.rare_edges[rare] - np.cumsum(count) + count, count)
+        pairs, own = np.unique(np.repeat(passage, count) * len(index.ids) + index.rare_items[posting], return_inverse=True)
+        bound = np.bincount(own, weights=index.rare_impacts[posting], minlength=len(pairs)) + index.common_limit + 1e-9
+        passage = pairs[bound >= threshold] // len(index.ids)
+    else:
+        passage = np.concatenate([passage, passage - 1])
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for own in np.flatnonzero(bound >= threshold).tolist():
-        terms = term[np.searchsorted(passage, own) : np.searchsorted(passage, own, side="right")].tolist()
+    for own in np.unique(passage).tolist():
         text = int(np.searchsorted(first, own, side="right") - 1)
         start = edges[text] + (own - first[text] - 1) * step
-        held = words[max(start, edges[text]) : min(start + 2 * step, edges[text + 1])]
+        start, end = max(start, edges[text]), min(start + 2 * step, edges[text + 1])
+        held, terms = words[start:end], np.unique(term[slice(*np.searchsorted(at, (start, end)))]).tolist()
         for item, score in index.search(terms, threshold):
             answer = max(1, len(index.words[item]) // 4)
             shares = overlap(index.words[item][:-answer], held) if len(index.words[item]) > 1 else 1.0, overlap(index.words[item][-answer:], held)

@@ -26,6 +26,7 @@ from sluice.workspace import ship_package
 
 PRIMES = ((1 << 31) - 1, (1 << 31) - 19)
 BASES = (911_382_323, 972_663_749)
+INVERSES = tuple(pow(base, -1, prime) for base, prime in zip(BASES, PRIMES))
 MARKS = 32
 _powers = [np.ones(1, dtype=np.uint64) for _ in PRIMES]
 
@@ -55,7 +56,7 @@ class PrefixHashes:
         found = 0
         for which, prime in enumerate(PRIMES):
             change = int(self.sums[which][start + length]) - int(self.sums[which][start])
-            found = found << 31 | change * pow(BASES[which], -start, prime) % prime
+            found = found << 31 | change * (pow(INVERSES[which], start, prime) if start else 1) % prime
         return found
 
     def extension(self, start: int, other: PrefixHashes, place: int) -> int:
