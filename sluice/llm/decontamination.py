@@ -14,12 +14,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sluice.llm.common import LOWER, flat, groups_for, map_batches, read_table, span_hashes, text_bytes, texts, word_spans
 
@@ -176,33 +180,46 @@ def matches_in(column: pa.Array, index: Index, threshold: float = THRESHOLD) ->
     return [(*key, *value) for key, value in sorted(best.items())]
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, score, question_overlap, answer_overlap`` of every match.
+def indexes(benchmark: DataFrame) -> Iterator[Broadcast[Index]]:
+    """An index for each block of about ``INDEX_BYTES`` of items, so each stays small however many items there are.
 
-    Items without words match nothing.  The index is built for blocks of items
-    of about ``INDEX_BYTES``, each searched by all documents, so it stays small
-    however many items there are.
+    Items without words match nothing and are left out.
     """
-    doc_type, item_type = (frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id")))
-    schema = f"doc_id {doc_type}, item_id {item_type}, score double, question_overlap double, answer_overlap double"
     items = benchmark.where(F.coalesce("text", F.lit("")).rlike("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]")).select("item_id", "text").distinct()
-    blocks, found = groups_for(text_bytes(items), INDEX_BYTES), None
+    blocks = groups_for(text_bytes(items), INDEX_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        if not rows:
-            continue
-        index = docs.sparkSession.sparkContext.broadcast(Index.build([row["item_id"] for row in rows], [row["text"] for row in rows]))
+        if rows:
+            yield benchmark.sparkSession.sparkContext.broadcast(Index.build([row["item_id"] for row in rows], [row["text"] for row in rows]))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, score, question_overlap, answer_overlap`` of every match."""
+    names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("item_id", benchmark.schema["item_id"].dataType), *(StructField(name, DoubleType()) for name in names[2:])])
+    item_type = to_arrow_type(schema["item_id"].dataType)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for index in indexes(benchmark):
 
         def step(batch: pa.RecordBatch, index=index):
             rows = matches_in(batch.column("text"), index.value)
-            names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
             text, item, *rest = zip(*rows) if rows else ([],) * 5
-            ids = pa.array([index.value.ids[k] for k in item], pa.string() if item_type == "string" else pa.int64() if item_type == "bigint" else pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text, pa.int64())), ids, *(pa.array(x, pa.float64()) for x in rest)], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text, pa.int64())), pa.array([index.value.ids[k] for k in item], item_type), *(pa.array(x, pa.float64()) for x in rest)], names)
+
+        found = found.union(map_batches(texts(docs), step, schema))
+    return found
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, whole, that give no test item away."""
+    for index in indexes(benchmark):
+
+        def step(batch: pa.RecordBatch, index=index):
+            found = {row[0] for row in matches_in(batch.column("text"), index.value)}
+            yield batch.filter(pa.array([k not in found for k in range(batch.num_rows)]))
 
-        part = map_batches(texts(docs), step, schema)
-        found = part if found is None else found.union(part)
-    return docs.sparkSession.createDataFrame([], schema) if found is None else found
+        docs = map_batches(docs, step, docs.schema)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,11 +146,11 @@ def without_repeats(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     share an id, a line number that stays in one stays in all.  A document may
     end up empty.
     """
-    kept = kept_lines(docs, similarity).select(F.col("doc_id").alias("kept_id"), F.col("lines").alias("kept_lines"))
-    lines = F.split("text", "\n", -1)
-    stays = F.filter(lines, lambda line, k: F.coalesce(F.array_contains("kept_lines", k), F.lit(False)) | ~line.rlike("[^ \\t\\r\\x0B\\f]"))
-    joined = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left")
-    return joined.withColumn("text", F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))).select(*docs.columns)
+    kept = kept_lines(docs, similarity)
+    rows = docs.select("doc_id", F.col("text"), F.struct("*").alias("row")).join(kept, "doc_id", "left")
+    stays = F.filter(F.split("text", "\n", -1), lambda line, k: F.coalesce(F.array_contains("lines", k), F.lit(False)) | ~line.rlike("[^ \\t\\r\\x0B\\f]"))
+    text = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

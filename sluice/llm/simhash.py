@@ -135,6 +135,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANC
     return rows.join(groups, "bits", "left").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, words: int = WORDS, distance: int = DISTANCE) -> DataFrame:
+    """The rows of ``docs``, whole, that name their group, and those without an id."""
+    others = near_duplicates(docs, words, distance).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and near-duplicate group."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -137,6 +137,18 @@ def score(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
     return map_batches(texts(docs), rate, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def accepted(docs: DataFrame, weights: np.ndarray, intercept: float, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, whole, that score below ``threshold``."""
+    wanted = weights != 0
+
+    def keep(batch: pa.RecordBatch):
+        text, feature = features(batch.column("text"), wanted)
+        total = np.bincount(text, weights=weights[feature], minlength=batch.num_rows) + intercept
+        yield batch.filter(pa.array(sigmoid(total) < threshold))
+
+    return map_batches(docs, keep, docs.schema)
+
+
 def in_training(doc_id: Column) -> Column:
     """Three quarters of the ids, by checksum; the rest is held out to measure the classifier."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 != 2, F.lit(False))
