@@ -61,7 +61,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.Reco
     return df.mapInArrow(run, schema)
 
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

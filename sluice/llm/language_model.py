@@ -26,7 +26,7 @@ from sluice.llm.common import LOWER, flat, groups_for, read_table, saved, slices
 from sluice.llm.trie import ORDER, Trie, build, packed
 from sluice.workspace import checkpoint_root, ship_package
 
-CHUNK_BYTES = 8 * 1024 * 1024
+CHUNK_BYTES = 6 * 1024 * 1024
 BUCKET_BYTES = 64 * 1024 * 1024
 MAX_GRAMS = 1 << 23
 END_WORD = np.uint64(1)

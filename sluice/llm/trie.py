@@ -124,7 +124,11 @@ class Trie:
                 if depth == size - 1:
                     level = self.levels[depth]
                     context, back = alive, level["backoffs"][level["backoff"][node]]
-                node = self.child(depth, node, (grams[open_[alive]] >> np.uint64(8 * (size - 1 - depth))).astype(np.uint8))
+                # Sorted grams share their beginnings: each beginning is looked up once.
+                beginning = grams[open_[alive]] >> np.uint64(8 * (size - 1 - depth))
+                new = np.ones(len(beginning), dtype=bool)
+                new[1:] = beginning[1:] != beginning[:-1]
+                node = self.child(depth, node[new], beginning[new].astype(np.uint8))[np.cumsum(new) - 1]
                 alive, node = alive[node >= 0], node[node >= 0]
             missed = np.isin(context, alive, invert=True)
             total[open_[context[missed]]] += back[missed]
