@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ RUN = "bucket int, shared binary, sizes binary, rest binary, left_sizes binary,
 
 
 def runs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Sorted, front-coded runs of suffixes, and rows without a bucket for strings that repeat within a task's slice."""
+    """Sorted, front-coded runs of suffixes, and rows without ``shared`` for strings that repeat within a task's slice."""
     seen = docs.sparkSession.sparkContext.broadcast(screen(docs))
 
     def step(batch: pa.RecordBatch):
@@ -97,7 +99,8 @@ def runs(docs: DataFrame, buckets: int) -> DataFrame:
         edges = np.flatnonzero(np.diff([row[0] for row in kept], prepend=-1, append=buckets)) if kept else []
         out = [front_coded(kept[a:b]) for a, b in zip(edges, edges[1:])]
         if copies:
-            out.append((None, None, np.array([len(x[1]) + len(x[2]) for x in copies], dtype=np.uint8).tobytes(), None, None, None, [x[3] for x in copies], [x[4] for x in copies]))
+            # Nothing to merge here; any bucket can pass them on.
+            out.append((copies[0][0], None, np.array([len(x[1]) + len(x[2]) for x in copies], dtype=np.uint8).tobytes(), None, None, None, [x[3] for x in copies], [x[4] for x in copies]))
         kinds = [pa.int32(), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(list(zip(*out)) or [()] * 8, kinds)], [x.split()[0] for x in RUN.split(", ")])
 
@@ -115,7 +118,7 @@ def front_coded(rows: list[tuple]) -> tuple:
     suffixes = [row[1] for row in rows]
     shared = [0, *(common(a, b, 0) for a, b in zip(suffixes, suffixes[1:]))]
     sizes, left_sizes = (bytes(len(row[k]) for row in rows) for k in (1, 2))
-    return rows[0][0], bytes(shared), sizes, b"".join(x[n:] for x, n in zip(suffixes, shared)), left_sizes, b"".join(row[2] for row in rows), [row[3] for row in rows], [row[4] for row in rows]
+    return rows[0][0], bytes(shared), sizes, zstandard.compress(b"".join(x[n:] for x, n in zip(suffixes, shared))), left_sizes, zstandard.compress(b"".join(row[2] for row in rows)), [row[3] for row in rows], [row[4] for row in rows]
 
 
 def decoded(shared: bytes, sizes: bytes, rest: bytes):
@@ -171,8 +174,15 @@ def merged(sources: list) -> tuple[list[int], list[int]]:
 
 def repeated_strings(table: pa.Table) -> pa.Table:
     """From one bucket's runs, the covered stretches ``doc_id, start, end`` of strings that start earlier elsewhere."""
+    known = table.filter(pc.is_null(table["shared"]))
+    sizes = np.frombuffer(b"".join(known["sizes"].to_pylist()), dtype=np.uint8).astype(np.int64)
+    doc_id, start = (np.asarray(known[name].combine_chunks().flatten()) for name in ("doc_id", "start"))
+    copies = pa.table({"doc_id": doc_id, "start": start, "end": start + sizes})
+    table = table.filter(pc.is_valid(table["shared"]))
+    if not len(table):
+        return copies
     rows = table.select(["shared", "sizes", "rest", "left_sizes", "left"]).to_pylist()
-    order, shared = merged([decoded(row["shared"], row["sizes"], row["rest"]) for row in rows])
+    order, shared = merged([decoded(row["shared"], row["sizes"], zstandard.decompress(row["rest"])) for row in rows])
     run = np.array(order)
     # The k-th suffix taken from a run is its k-th row.
     row = np.empty(len(run), dtype=np.int64)
@@ -180,7 +190,7 @@ def repeated_strings(table: pa.Table) -> pa.Table:
     shared = np.array(shared)
     grouped = np.maximum(shared, np.append(shared[1:], 0)) >= GRAM
     size, left_size = (np.frombuffer(b"".join(x[name] for x in rows), dtype=np.uint8).astype(np.int64)[row] for name in ("sizes", "left_sizes"))
-    left = np.frombuffer(b"".join(x["left"] for x in rows), dtype=np.uint8)
+    left = np.frombuffer(b"".join(zstandard.decompress(x["left"]) for x in rows), dtype=np.uint8)
     left_end = np.cumsum(np.frombuffer(b"".join(x["left_sizes"] for x in rows), dtype=np.uint8), dtype=np.int64)[row]
     doc_id, start = (np.asarray(table[name].combine_chunks().flatten())[row] for name in ("doc_id", "start"))
     by_place = np.lexsort((start, doc_id))
@@ -199,17 +209,14 @@ def repeated_strings(table: pa.Table) -> pa.Table:
     # Neighbouring strings of one anchor that repeat make one stretch.
     change = np.diff(again, axis=1)
     (at, nearest), (_, farthest) = np.nonzero(change == 1), np.nonzero(change == -1)
-    return pa.table({"doc_id": doc_id[at], "start": start[at] + left_size[at] - farthest + 1, "end": start[at] + left_size[at] - nearest + LENGTH})
+    return pa.concat_tables([copies, pa.table({"doc_id": doc_id[at], "start": start[at] + left_size[at] - farthest + 1, "end": start[at] + left_size[at] - nearest + LENGTH})])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end in bytes, overlapping or not) of all text that starts earlier elsewhere."""
     ship_package(docs.sparkSession)
-    found = saved(runs(docs, groups_for(text_bytes(docs), GROUP_BYTES)), "suffix-runs")
-    across = found.where("bucket is not null").groupBy("bucket").applyInArrow(repeated_strings, "doc_id long, start long, end long")
-    size = F.expr("conv(hex(substring(sizes, k + 1, 1)), 16, 10)").cast("long")
-    copies = found.where("bucket is null").select("sizes", "doc_id", F.posexplode("start").alias("k", "start")).select(F.expr("doc_id[k]").alias("doc_id"), "start", (F.col("start") + size).alias("end"))
-    return across.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = runs(docs, groups_for(text_bytes(docs), GROUP_BYTES)).groupBy("bucket").applyInArrow(repeated_strings, "doc_id long, start long, end long")
+    return saved(found, "repeated-spans").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
