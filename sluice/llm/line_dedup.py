@@ -9,8 +9,8 @@ The join is exact.  Each set is ordered by the words' rarity over all lines;
 matching sets must share a word among their first few (the prefix), have
 similar sizes, and leave room behind the shared word for enough others.  Only
 pairs that pass all three are compared in full.  Equal sets are merged first.
-Where many lines share a prefix word, each is first compared with the earliest
-of them, and only lines that found no match there meet the rest.
+A line looks back only until one earlier line passes the filters; the few lines
+whose partner then turns out too different meet all others.
 """
 
 from __future__ import annotations
@@ -20,90 +20,119 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import LOWER, flat, map_batches, mix, read_table, saved, span_hashes, texts, word_spans
-from sluice.workspace import ship_package
+from sluice.llm.common import LOWER, flat, groups_for, map_batches, mix, read_table, saved, span_hashes, text_bytes, texts, word_spans
+from sluice.workspace import Run, ship_package
 
 SIMILARITY = 0.8
 RARITY_BITS = 18
-CROWD = 32
+GROUP_BYTES = 16 * 1024 * 1024
 
 
-def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (line, word hash) pairs, each line's text number and its number within the text."""
+def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash and where it begins, where each text begins, and all line breaks."""
     data, offsets = flat(column)
     data = LOWER[data]
     starts, ends, _ = word_spans(data, offsets)
-    breaks = np.flatnonzero(data == 10)
-    first = np.union1d(offsets[:-1], breaks + 1)
-    line = np.searchsorted(first, starts, side="right") - 1
-    words = span_hashes(data, starts, ends)
-    order = np.lexsort((words, line))
-    line, words = line[order], words[order]
-    new = np.ones(len(line), dtype=bool)
-    new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
-    text = np.searchsorted(offsets, first, side="right") - 1
-    number = np.searchsorted(breaks, first) - np.searchsorted(breaks, offsets[:-1])[np.minimum(text, len(column) - 1)]
-    return line[new], words[new], text, number
+    return span_hashes(data, starts, ends), starts, offsets, np.flatnonzero(data == 10)
+
+
+def slots(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """In how many lines the words of each hash slot occur: a table of fixed size."""
+    """The rank of each hash slot by how often its words occur in all documents: a table of fixed size."""
 
     def step(batch: pa.RecordBatch):
-        counts = np.bincount((line_words(batch.column("text"))[1] >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=1 << RARITY_BITS)
+        counts = np.bincount(slots(words_of(batch.column("text"))[0]), minlength=1 << RARITY_BITS)
         at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["slot", "lines"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["slot", "n"])
 
-    rows = map_batches(docs, step, "slot long, lines long").groupBy("slot").agg(F.sum("lines").alias("lines")).toArrow()
-    table = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-    table[np.asarray(rows["slot"])] = np.asarray(rows["lines"])
-    return table
+    rows = map_batches(docs, step, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts, ranks = np.zeros(1 << RARITY_BITS, dtype=np.int64), np.empty(1 << RARITY_BITS, dtype=np.uint64)
+    counts[np.asarray(rows["slot"])] = np.asarray(rows["n"])
+    ranks[np.argsort(counts, kind="stable")] = np.arange(1 << RARITY_BITS)
+    return ranks
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every distinct set of words with its first place: ``id, place, words`` (32-bit hashes, rarest first)."""
-    table = docs.sparkSession.sparkContext.broadcast(rarity(docs))
+    """Every distinct set of words with its first place: ``id, place, words, sketch``.
+
+    A word is 32 bits: its slot's rank and some of its hash, so words in order
+    are words by rarity.  The sketch flips one of 64 bits for each word: sets
+    differ in at least as many words as their sketches in bits.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(rarity(docs))
+    groups = groups_for(text_bytes(docs), GROUP_BYTES)
 
     def step(batch: pa.RecordBatch):
-        line, words, text, number = line_words(batch.column("text"))
-        order = np.lexsort((words, table.value[(words >> np.uint64(64 - RARITY_BITS)).astype(np.int64)], line))
-        line, words = line[order], words[order]
+        words, starts, offsets, breaks = words_of(batch.column("text"))
+        first = np.union1d(offsets[:-1], breaks + 1)
+        line = np.searchsorted(first, starts, side="right") - 1
+        keep = (1 << 32 - RARITY_BITS) - 1
+        keys = np.sort((line.astype(np.uint64) << np.uint64(32)) | (ranks.value[slots(words)] << np.uint64(32 - RARITY_BITS)) | (words & np.uint64(keep)))
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = keys[1:] != keys[:-1]
+        keys = keys[new]
+        line, words = (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
         edges = np.flatnonzero(np.diff(line, prepend=-1))
-        sizes = np.diff(np.append(edges, len(line)))
-        ids = mix(np.add.reduceat(mix(words), edges) + sizes.astype(np.uint64)) if len(edges) else np.empty(0, dtype=np.uint64)
-        own = line[edges]
-        lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array((words & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)))
-        place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(text[own])), pa.array(number[own], pa.int32())], ["doc_id", "line"])
-        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists], ["id", "place", "words"])
-
-    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<int>"
-    return map_batches(docs, step, schema).groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"))
-
-
-def candidates(index: DataFrame, similarity: float, first_only: bool) -> DataFrame:
-    """Pairs ``later, earlier`` that share a prefix word and pass the length and positional filters.
-
-    ``index`` has a row for each prefix word with its lines in order of place.
-    In crowds only lines marked ``open`` look for partners; with ``first_only``
-    each looks at the earliest alone.
+        mixed, own = mix(words + np.uint64(1)), line[edges]
+        ids, sketch = (np.add.reduceat(mixed, edges), np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), edges)) if len(edges) else (mixed, mixed)
+        text = np.searchsorted(offsets, first[own], side="right") - 1
+        number = np.searchsorted(breaks, first[own]) - np.searchsorted(breaks, offsets[text])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array(words.astype(np.uint32).view(np.int32)))
+        place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32())], ["doc_id", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.array(sketch.view(np.int64))], ["id", "place", "words", "sketch"])
+
+    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<int>, sketch long"
+    sets = map_batches(docs, step, schema).repartition(groups, "id").groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"), F.first("sketch").alias("sketch"))
+    # Bucketed by id: pairs are joined to their sets without moving the sets again.
+    name = Run(docs.sparkSession, "line-sets").table("line_sets")
+    sets.write.bucketBy(groups, "id").saveAsTable(name)
+    return docs.sparkSession.table(name)
+
+
+def candidates(index: DataFrame, similarity: float, near: bool) -> DataFrame:
+    """Pairs ``later, earlier`` that share a prefix word and pass the length, positional and sketch filters.
+
+    ``index`` has a row for each prefix word with its lines in order of place;
+    ``size`` holds a line's words and the prefix word's place among them.  With
+    ``near`` each line looks back until one line passes; else each line marked
+    ``open`` gets all that pass.
     """
 
     def step(batches):
         for batch in batches:
-            later, earlier = [], []
             lists = batch.column("lines")
-            fields = {name: np.asarray(lists.flatten().field(name)) for name in ("id", "size", "at", "open")}
-            edges = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
-            for start, end in zip(edges, edges[1:]):
-                ids, size, at, wanted = (fields[name][start:end] for name in ("id", "size", "at", "open"))
-                for k in np.flatnonzero(wanted[1:]) + 1:
-                    shared = np.ceil(similarity / (1 + similarity) * (size[:k] + size[k]) - 1e-9)
-                    passed = np.flatnonzero((np.minimum(size[:k], size[k]) >= similarity * np.maximum(size[:k], size[k]) - 1e-9) & (np.minimum(size[:k] - at[:k], size[k] - at[k]) + np.minimum(at[:k], at[k]) >= shared))
-                    if first_only and end - start > CROWD:
-                        passed = passed[:1]
-                    later.append(np.full(len(passed), ids[k]))
-                    earlier.append(ids[passed])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (later, earlier)], ["later", "earlier"])
+            ids, packed, sketch = (np.asarray(lists.flatten().field(name)) for name in ("id", "size", "sketch"))
+            size, at, sketch = packed >> 16, packed & 0xFFFF, sketch.view(np.uint64)
+            group = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+
+            def passed(one, other) -> np.ndarray:
+                both = size[one] + size[other]
+                shared = np.ceil(similarity / (1 + similarity) * both - 1e-9).astype(np.int64)
+                # Places are capped at 65,535; past that the positional filter lets everything through.
+                room = np.minimum(at[one], at[other]) + np.minimum(size[one] - at[one], size[other] - at[other])
+                room = np.where(np.maximum(at[one], at[other]) < 0xFFFF, room, shared)
+                return (np.minimum(size[one], size[other]) >= shared) & (room >= shared) & (np.bitwise_count(sketch[one] ^ sketch[other]) <= both - 2 * shared)
+
+            found, rows, back = [], np.arange(len(ids)), 0
+            if near:
+                while len(rows):
+                    back += 1
+                    rows = rows[rows >= back]
+                    rows = rows[group[rows] == group[rows - back]]
+                    ok = passed(rows, rows - back)
+                    found.append((rows[ok], rows[ok] - back))
+                    rows = rows[~ok]
+            else:
+                first = np.searchsorted(group, group)
+                for row in rows[np.asarray(lists.flatten().field("open"))]:
+                    others = np.arange(first[row], row)
+                    others = others[passed(np.full(len(others), row), others)]
+                    found.append((np.full(len(others), row), others))
+            later, earlier = (np.concatenate([pair[k] for pair in found]) if found else rows[:0] for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier])], ["later", "earlier"])
 
     return index.mapInArrow(step, "later long, earlier long").distinct()
 
@@ -114,27 +143,36 @@ def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # Below this size only equal sets can match.
     least = int(similarity / (1 - similarity) + 1e-9)
     size = F.size("words")
-    prefix = sets.where(size >= least).select("id", "place", size.alias("size"), F.posexplode(F.slice("words", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "word"))
+    prefix = sets.where(size >= least).select("place.*", "id", "sketch", size.alias("n"), F.posexplode(F.slice("words", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "word"))
+    prefix = prefix.select("word", "doc_id", "line", "id", (F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))).alias("size"), "sketch")
 
-    def index(rows: DataFrame) -> DataFrame:
-        lines = F.sort_array(F.collect_list(F.struct("place", "id", "size", "at", "open")))
-        return rows.groupBy("word").agg(lines.alias("lines")).where(F.size("lines") > 1).select(F.transform("lines", lambda x: x.dropFields("place")).alias("lines"))
+    def index(rows: DataFrame, *more: str) -> DataFrame:
+        # Dealt out first: collecting before the exchange would only make it larger.
+        lines = F.sort_array(F.collect_list(F.struct("doc_id", "line", "id", "size", "sketch", *more)))
+        return rows.repartition("word").groupBy("word").agg(lines.alias("lines")).where(F.size("lines") > 1).select(F.transform("lines", lambda x: x.dropFields("doc_id", "line")).alias("lines"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        one = sets.select(F.col("id").alias("later"), F.col("words").alias("a"))
-        other = sets.select(F.col("id").alias("earlier"), F.col("words").alias("b"))
-        both = pairs.join(one, "later").join(other, "earlier").withColumn("shared", F.size(F.array_intersect("a", "b")))
-        return both.where(F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9).select(F.col("later").alias("id")).distinct()
-
-    found = saved(verified(candidates(index(prefix.withColumn("open", F.lit(True))), similarity, True)), "line-matches")
-    crowds = prefix.groupBy("word").count().where(F.col("count") > CROWD).select("word")
-    rest = prefix.join(crowds, "word", "left_semi").join(found.withColumn("done", F.lit(True)), "id", "left").withColumn("open", F.col("done").isNull())
-    return found.union(verified(candidates(index(rest), similarity, False))).distinct()
+        """Every later line's ``id`` and whether one of its pairs is a match."""
+        a = sets.select(F.col("id").alias("later"), F.col("words").alias("a"))
+        b = sets.select(F.col("id").alias("earlier"), F.col("words").alias("b"))
+        both = pairs.join(a, "later").join(b, "earlier").withColumn("shared", F.size(F.array_intersect("a", "b")))
+        match = F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9
+        return both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found"))
+
+    met = saved(verified(candidates(index(prefix), similarity, True)), "line-matches")
+    done = met.where("found").select("id")
+    # The filters nearly always tell; a line they misled meets all others that pass them.
+    unsure = met.where("not found").select("id", F.lit(True).alias("open"))
+    if unsure.isEmpty():
+        return done
+    words = prefix.join(unsure, "id", "left_semi").select("word").distinct()
+    rest = prefix.join(words, "word", "left_semi").join(unsure, "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    return done.union(verified(candidates(index(rest, "open"), similarity, False)).where("found").select("id"))
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers (from 0) of each document's lines that stay, lines without words left out."""
-    sets = saved(line_sets(texts(docs).where("doc_id is not null")), "line-sets")
+    sets = line_sets(texts(docs).where("doc_id is not null"))
     kept = sets.join(matched(sets, similarity), "id", "left_anti")
     return kept.groupBy("place.doc_id").agg(F.sort_array(F.collect_list("place.line")).alias("lines"))
 
