@@ -25,10 +25,8 @@ from sluice.workspace import Run
 
 
 def _session(master: str | None) -> SparkSession:
-    if master:
-        return build_session(master)
-    active = SparkSession.getActiveSession()
-    return active or build_session()
+    """A session of its own for a named master; else the submitted one, with its settings as they are."""
+    return build_session(master) if master else SparkSession.builder.getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -73,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from sluice.streaming import trades as streams
 
-        source = streams.read_message_stream(spark, tables, "trade_messages.parquet")
+        source = streams.read_landed_messages(spark, tables)
         companies = read_input(spark, tables, "companies")
         queries = streams.trade_monitor(spark, source, companies, run.root, available_now=args.once)
         print(run.root)

@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by digits.
-SIGNED_INT_TEXT = r"^[+-]?[0-9]+$"
+SIGNED_INT_TEXT = r"^[+-]?[0-9]+\z"
 # Digits only.
-UNSIGNED_INT_TEXT = r"^[0-9]+$"
+UNSIGNED_INT_TEXT = r"^[0-9]+\z"
 # An optional sign, digits with at most one decimal point (".5" and "5." included).
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # 'yyyy-MM-dd HH:mm:ss', or with a 'T' between date and time.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATETIME_TEXT_SPACE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+DATETIME_TEXT_SPACE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -51,8 +51,6 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 ARCHIVE_SCHEMA = MESSAGE_SCHEMA + ", capture_minute timestamp"
 # Files the archive writes per arrival minute and micro-batch, at most.
 ARCHIVE_FILES_PER_MINUTE = 4
-# Redelivered copies arrive within this long of the original.
-DEDUP_HORIZON = "10 minutes"
 
 
 def read_message_stream(
@@ -96,11 +94,13 @@ def read_kafka_stream(
     )
 
 
-def unique_messages(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies (identical rows, same message_id and arrival)."""
-    return stream.withWatermark("enqueued_time", horizon).dropDuplicates(
-        ["message_id", "enqueued_time"]
-    )
+def unique_messages(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies (identical rows, same message_id).
+
+    There is no horizon: a message or copy may arrive however late, so the
+    stream's state keeps every message id.
+    """
+    return stream.dropDuplicates(["message_id"])
 
 
 def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, available_now: bool, partition_by=()):
@@ -326,11 +326,13 @@ class WindowedSink:
     def _prune(self, spark: SparkSession, batch_id: int) -> None:
         """Delete state versions this sink wrote itself that no replay can need.
 
-        A replay of batch N reads the version of batch N-1, so versions older
-        than that are dropped.  Versions left by earlier runs are not touched.
+        A replay of batch N starts from the newest version before N, which may
+        be several batches old if those between had no trades.  Only versions
+        older than that are dropped.  Versions left by earlier runs are not touched.
         """
-        keep = [v for v in self._written if v >= batch_id - 1]
-        drop = [v for v in self._written if v < batch_id - 1]
+        start = max((v for v in self._written if v < batch_id), default=batch_id)
+        keep = [v for v in self._written if v >= start]
+        drop = [v for v in self._written if v < start]
         if drop:
             jvm = spark.sparkContext._jvm
             conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -478,11 +480,12 @@ def trade_monitor(
 # Registered queries: the landed message table replayed as a stream
 # --------------------------------------------------------------------------
 
-MESSAGES_FILE = "trade_messages.parquet"
-
-
-def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, tables_dir, MESSAGES_FILE)
+def read_landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed message table as a stream, whether it is one file or a folder of part files."""
+    name = "trade_messages.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return read_message_stream(spark, f"{tables_dir}/{name}") if status.isDirectory() else read_message_stream(spark, tables_dir, name)
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -494,19 +497,19 @@ def _drain(query: StreamingQuery) -> None:
 def stream_parse_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed trades from the stream (a restart resumes from the checkpoint)."""
     run = Run(spark, "trade_stream_parse")
-    _drain(start_parsed(_source(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
+    _drain(start_parsed(read_landed_messages(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
     return spark.read.parquet(run.path("out")).select(*TRADE_COLUMNS)
 
 
 def bad_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_bad_messages")
-    _drain(start_rejects(_source(spark, tables_dir), run.path("rejects"), run.path("checkpoint"), True))
+    _drain(start_rejects(read_landed_messages(spark, tables_dir), run.path("rejects"), run.path("checkpoint"), True))
     return spark.read.parquet(run.path("rejects")).select("message_id", "enqueued_time", "body", "reason")
 
 
 def archive_capture_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_archive_capture")
-    _drain(start_archive(_source(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
+    _drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
     return read_archive(spark, run.path("archive"))
 
 
@@ -517,14 +520,14 @@ def archive_scan(spark: SparkSession, archive: str, start=None, end=None) -> Dat
 
 def archive_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_archive_scan")
-    _drain(start_archive(_source(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
+    _drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
     return archive_scan(spark, run.path("archive"))
 
 
 def _windowed_query(spark: SparkSession, tables_dir: str, job: str, spec_fn) -> DataFrame:
     run = Run(spark, job)
     spec = spec_fn(run)
-    trades = parse_trades(unique_messages(_source(spark, tables_dir)))
+    trades = parse_trades(unique_messages(read_landed_messages(spark, tables_dir)))
     _drain(start_windowed(trades, spec, run.path("out"), run.path("state"), run.path("checkpoint"), True))
     result = read_windows(spark, spec, run.path("out"), run.path("state"))
     if result is None:
@@ -550,7 +553,7 @@ def monitor_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = Run(spark, "trade_monitor")
     companies = read_input(spark, tables_dir, "companies")
-    queries = trade_monitor(spark, _source(spark, tables_dir), companies, run.root, available_now=True)
+    queries = trade_monitor(spark, read_landed_messages(spark, tables_dir), companies, run.root, available_now=True)
     for q in queries.values():
         _drain(q)
     spec = company_windows_spec(run.path("snapshot", "companies"))
