@@ -7,7 +7,7 @@ regression is fitted on the scaled features.  Presence, not frequency, counts:
 one insult weighs the same in a short and in a very long text.
 
 The ratios come from all labelled training documents.  The regression is
-fitted on at most ``MAX_FIT_ROWS`` of them, chosen by a hash of their ids, on
+fitted on about ``MAX_FIT_ROWS`` of them at most, chosen by a hash of their ids, on
 the ``MAX_FEATURES`` n-grams that separate the classes best.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import IS_SPACE, LOWER, flat, map_batches, read_table, texts
+from sluice.llm.common import IS_SPACE, LOWER, flat, map_batches, read_table, saved, texts
 
 SIZES = (3, 4, 5)
 TABLE_BITS = 20
@@ -48,7 +48,8 @@ def features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
         text = np.searchsorted(offsets, at, side="right") - 1
         whole = at + size <= offsets[text + 1]
         found.append((text[whole].astype(np.uint64) << np.uint64(TABLE_BITS)) | keys[at[whole]])
-    pairs = np.unique(np.concatenate(found))
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[np.diff(pairs, prepend=np.uint64(1 << 63)) != 0]
     return (pairs >> np.uint64(TABLE_BITS)).astype(np.int64), (pairs & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
 
 
@@ -95,8 +96,7 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
         ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32())), batch.column("toxic").cast(pa.int32())], ["features", "toxic"])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_ROWS)
-    rows = map_batches(sample, select, "features array<int>, toxic int").toArrow().combine_chunks()
+    rows = map_batches(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (MAX_FIT_ROWS << 20) // (n_toxic + n_clean)), select, "features array<int>, toxic int").toArrow().combine_chunks()
     lists = rows["features"].combine_chunks() if rows["features"].num_chunks != 1 else rows["features"].chunk(0)
     slot = np.zeros(1 << TABLE_BITS, dtype=np.int64)
     slot[chosen] = np.arange(len(chosen))
@@ -157,7 +157,7 @@ def in_training(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fit on the labelled documents of the training part; null labels teach nothing."""
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit(texts(docs).where(in_training(F.col("doc_id"))).join(marks, "doc_id"))
+    return fit(saved(texts(docs).where(in_training(F.col("doc_id"))).join(marks, "doc_id"), "labelled"))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
