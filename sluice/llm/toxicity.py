@@ -157,7 +157,7 @@ def in_training(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fit on the labelled documents of the training part; null labels teach nothing."""
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit(saved(texts(docs).where(in_training(F.col("doc_id"))).join(marks, "doc_id"), "labelled"))
+    return fit(saved(texts(docs).where(in_training(F.col("doc_id"))).join(marks.hint("merge"), "doc_id"), "labelled"))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
