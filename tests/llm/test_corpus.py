@@ -103,3 +103,13 @@ def test_empty_table(docs):
     none = docs.where("false")
     for found in (repeats.without_repeats(none), line_dedup.without_repeats(none), simhash.near_duplicates(none), fingerprints.compared(none.select("doc_id", "text")), personal_data.personal_data(none)):
         assert found.count() == 0
+
+
+def test_cached_words_encode_as_the_whole_text_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    coder, _ = packing.tokenizer(definition)
+    odd = ["<|endoftext|> Hi ALL. it's", "<|ENDOFTEXT|>", "don't CAN'T 'south 'S", "a.\u0301b c'\u0301s", "A\u030a \u212a \u0130x", "x...y \u2014. e\u0301. a1b2 x\u00b2", "one\u00a0two\u2028three."]
+    for text in [*odd, *(text or "" for text in TEXTS)]:
+        expected = coder.encode(text, add_special_tokens=False).ids
+        assert packing.encoded(text, definition) == b"".join(x.to_bytes(4, "little") for x in expected), text
