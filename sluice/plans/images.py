@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import json_value
 from sluice.sinks.documents import load_unique, read_documents, read_store, write_documents
 from sluice.sinks.files import copy_files
 from sluice.sources.tables import read_input
@@ -126,7 +127,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     off bodies included), 'no_request_id' when it lacks a string
     ``requestId``, else NULL.
     """
-    v = F.try_parse_json("body")
+    v = json_value("body")
     parsed = docs.withColumn("_v", v)
     vv = F.col("_v")
     reason = (
@@ -219,8 +220,6 @@ def metadata_load_job(
     store = run.path("store", "image_metadata")
     conflicts = load_unique(spark, valid, store, "requestId", on_conflict="ignore", prefer="sourcePath")
     conflicts.select("requestId", "id", "sourcePath").write.parquet(run.path("reports", "conflicts"))
-    # A rerun of the load finds every key stored and adds nothing.
-    load_unique(spark, valid, store, "requestId", on_conflict="ignore", prefer="sourcePath")
     return store
 
 
@@ -298,6 +297,40 @@ def tag_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_counts(stored_documents(spark, tables_dir))
 
 
+def tag_confidence_bands(store: DataFrame) -> DataFrame:
+    """Images per tag name and band of the name's highest confidence on each image.
+
+    A band holds its lower bound and not its upper one, but the last holds
+    1.0; without a confidence from 0 to 1 the band is NULL.
+    """
+    named = F.filter("tags", lambda t: t["name"].isNotNull())
+    highest = F.transform(
+        F.array_distinct(F.transform(named, lambda t: t["name"])),
+        lambda n: F.struct(
+            n.alias("name"),
+            F.array_max(F.transform(F.filter(named, lambda t: t["name"] == n), lambda t: t["confidence"])).alias("top"),
+        ),
+    )
+    top = F.col("e.top")
+    band = (
+        F.when((top < 0) | (top > 1), None)
+        .when(top >= 0.8, "0.8-1.0")
+        .when(top >= 0.6, "0.6-0.8")
+        .when(top >= 0.4, "0.4-0.6")
+        .when(top >= 0.2, "0.2-0.4")
+        .when(top >= 0, "0.0-0.2")
+    )
+    return (
+        store.select(F.explode(highest).alias("e"))
+        .groupBy(F.col("e.name").alias("name"), band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("images"))
+    )
+
+
+def tag_confidence_bands_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_confidence_bands(stored_documents(spark, tables_dir))
+
+
 def tag_pairs(store: DataFrame) -> DataFrame:
     """Documents per unordered pair of distinct tag names (tag_a < tag_b).
 
@@ -351,7 +384,7 @@ def document_reconcile(files: DataFrame, docs: DataFrame, base: str = DEFAULT_BA
     images = image_urls(
         files.where((F.col("length") > 0) & (name.endswith(".jpg") | name.endswith(".png"))), base
     )
-    parsed = docs.withColumn("_v", F.try_parse_json("body"))
+    parsed = docs.withColumn("_v", json_value("body"))
     vv = F.col("_v")
     urls = (
         parsed.where(_is_object(vv) & _is_string(vv, "imageUrl"))

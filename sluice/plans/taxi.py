@@ -53,13 +53,12 @@ from sluice.sinks.warehouse import (
     rebuild_table,
     replace_partitions,
     stage,
-    table_location,
     truncate_and_load,
     write_if_absent,
 )
 from sluice.sinks.balanced import file_row_counts, write_balanced
 from sluice.sources.csv import read_csv_drift
-from sluice.sources.tables import ROW_KEYS, read_input, read_landed
+from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
 SUMMARY_KEYS = ["PickUpDate", "PickUpBorough", "PickUpZone", "PaymentType"]
@@ -115,7 +114,7 @@ def read_trip_source(spark: SparkSession, location: str, fmt: str = "parquet") -
     """Raw trip lines from a landed table (``parquet``) or a CSV folder (``csv``)."""
     if fmt == "csv":
         return read_csv_drift(spark, location, RAW_TRIP_COLUMNS)
-    return read_landed(spark, location, ROW_KEYS["trip_records"])
+    return spark.read.parquet(location)
 
 
 def refresh_zone_lookup(spark: SparkSession, zones: DataFrame, run: Run) -> str:
@@ -227,7 +226,7 @@ def staged_summary(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def staged_summary_job(spark: SparkSession, source: str, lookup_source: str, run: Run) -> str:
     """Load lines into a typed staging table, then drop and recreate the summary table."""
-    staging_table = run.table("StagingNYCTaxiData")
+    staging_table = run.table("typed_trip_staging")
     typed = staging_trips(read_trip_source(spark, source))
     rebuild_table(spark, typed, staging_table, run.path("staging", "nyc_taxi_data"))
     summary = staged_summary(spark.table(staging_table), spark.read.parquet(lookup_source))
@@ -425,30 +424,29 @@ def curate_job(
     """
     zones = spark.sql(f"SELECT LocationID, Zone, Borough FROM {lookup_table}")
     curated = curate_trips(read_trip_source(spark, source), zones, year)
-    name = table_name or run.table("NYCTaxiCurated")
+    name = table_name or run.table("curated_trips")
     location = run.path("lake", "curated", "nyc_taxi")
     write_if_absent(spark, curated, name, location, ["PickUpYearMonth"])
     return name, location
 
 
 def curate_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the curation job (twice: the second run changes nothing); return the table."""
+    """Run the curation job and read its table by name."""
     run = Run(spark, "taxi_curate_trips")
     lookup_table = refresh_zone_lookup(spark, read_input(spark, tables_dir, "taxi_zones"), run)
-    source = f"{tables_dir}/trip_records.parquet"
-    name, location = curate_job(spark, source, lookup_table, run)
-    curate_job(spark, source, lookup_table, run, table_name=name)
-    return read_curated(spark, location)
+    name, _ = curate_job(spark, f"{tables_dir}/trip_records.parquet", lookup_table, run)
+    return spark.table(name).select(*CURATED_COLUMN_NAMES)
 
 
 def refresh_curated_partitions(
-    spark: SparkSession, all_lines: DataFrame, new_lines: DataFrame, zones: DataFrame, location: str, year: int = 2019
+    spark: SparkSession, all_lines: DataFrame, new_lines: DataFrame, zones: DataFrame, table: str, year: int = 2019
 ) -> list[str]:
     """Rewrite only the year-month partitions that newly landed lines touch.
 
     Each touched partition is recomputed from all lines, so late lines that
     belong to earlier months land in their month; partitions the new lines
-    do not touch keep their files.  Returns the rewritten months.
+    do not touch keep their files.  New months are readable through ``table``
+    afterwards.  Returns the rewritten months.
     """
     touched = curate_trips(new_lines, zones, year).select("PickUpYearMonth").distinct()
     months = [r[0] for r in touched.collect()]
@@ -458,7 +456,7 @@ def refresh_curated_partitions(
     # text, so lines of other months are dropped before the full parse.
     candidates = all_lines.where(F.substring("tpep_pickup_datetime", 1, 7).isin(months))
     rows = curate_trips(candidates, zones, year).where(F.col("PickUpYearMonth").isin(months))
-    replace_partitions(rows, location, ["PickUpYearMonth"])
+    replace_partitions(spark, rows, table, ["PickUpYearMonth"])
     return months
 
 
@@ -702,6 +700,15 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return duplicate_report(trip_groups(lines))
 
 
+def resent_free_summary(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """The daily summary with every trip counted once, however many lines repeat it."""
+    return daily_summary(lines.select(*TRIP_FIELDS).distinct(), zones)
+
+
+def resent_free_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resent_free_summary(read_input(spark, tables_dir, "trip_records"), read_input(spark, tables_dir, "taxi_zones"))
+
+
 def deduplicated_lines(lines: DataFrame) -> DataFrame:
     """One line per trip: the first of its lines by file then line number."""
     return first_lines(trip_groups(lines), lines.columns)
@@ -950,74 +957,3 @@ def unmatched_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
 
 def unmatched_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_zones(read_input(spark, tables_dir, "trip_records"), read_input(spark, tables_dir, "taxi_zones"))
-
-
-# Folder inside each summary version listing the source files it covers.
-# The leading underscore keeps it out of table scans.
-SOURCES_FOLDER = "_sources"
-
-
-def _merge_summaries(parts: DataFrame) -> DataFrame:
-    """Combine summary rows of the same key: counts and sums add up."""
-    return parts.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("TotalTripCount").cast("int").alias("TotalTripCount"),
-        F.sum("TotalPassengerCount").cast("int").alias("TotalPassengerCount"),
-        *[
-            F.sum(c).cast("decimal(38,2)").alias(c)
-            for c in ("TotalDistanceTravelled", "TotalTipAmount", "TotalFareAmount", "TotalTripAmount")
-        ],
-    ).select(*[c.name for c in DAILY_SUMMARY])
-
-
-def _commit_summary_version(
-    spark: SparkSession, table: str, rows: DataFrame, sources: DataFrame, base_location: str
-) -> str:
-    location = f"{base_location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(location)
-    sources.write.mode("errorifexists").parquet(f"{location}/{SOURCES_FOLDER}")
-    if not spark.catalog.tableExists(table):
-        if "." in table:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    else:
-        # Rows and source list switch together with the table's location.
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    return location
-
-
-def load_summary_with_sources(
-    spark: SparkSession, table: str, lines: DataFrame, zones: DataFrame, base_location: str
-) -> str:
-    """First load of an incrementally maintained daily summary.
-
-    Writes the summary of ``lines`` together with the list of source files
-    it covers, as one table version.
-    """
-    sources = lines.select("source_file").distinct()
-    return _commit_summary_version(spark, table, daily_summary(lines, zones), sources, base_location)
-
-
-def merge_new_files(
-    spark: SparkSession, table: str, lines: DataFrame, zones: DataFrame, base_location: str
-) -> bool:
-    """Add the lines of files the summary does not cover yet.
-
-    Only the new files are read and summarised; their rows are added to the
-    stored rows of the same key (counts and sums are additive), which gives
-    every touched pickup date -- the NULL date and late lines of earlier
-    months included -- exactly the rows a summary of all files would have,
-    and leaves other dates unchanged.  The covered-file list is part of each
-    table version, so a rerun with the same files finds nothing new and a
-    failure before the switch leaves the old version in place.  Returns
-    whether anything was merged.
-    """
-    location = table_location(spark, table)
-    covered = spark.read.parquet(f"{location}/{SOURCES_FOLDER}")
-    new_lines = lines.join(bounded_broadcast(covered), "source_file", "left_anti")
-    new_files = new_lines.select("source_file").distinct()
-    if new_files.limit(1).count() == 0:
-        return False
-    merged = _merge_summaries(spark.table(table).unionByName(daily_summary(new_lines, zones)))
-    _commit_summary_version(spark, table, merged, covered.unionByName(new_files), base_location)
-    return True

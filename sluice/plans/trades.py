@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import json_value
 from sluice.operators.hopping import counted_windows, end_timestamp, truncate_utc
 from sluice.operators.lookup import bounded_broadcast
 from sluice.sinks.warehouse import stage
@@ -74,7 +75,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         _json_type(v, "Price").rlike(JSON_NUMBER_PATTERN), F.try_variant_get(v, "$.Price", "decimal(18,6)")
     )
     typed = (
-        messages.withColumn("_v", F.try_parse_json("body"))
+        messages.withColumn("_v", json_value("body"))
         .withColumn("_object", is_object)
         .withColumn("ticker", F.when(F.col("_object"), ticker))
         .withColumn("quantity", F.when(F.col("_object"), quantity))
@@ -293,11 +294,13 @@ def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_trades(messages: DataFrame) -> DataFrame:
     """Trades the producer sent more than once: one body under several message ids.
 
+    Bodies that are no trade (no readable trade time) are left out.
+
     Redelivered copies (same message id) count once.  Per body: the number
     of distinct message ids, the first and last of them by arrival, and the
     arrival gap.  All aggregates combine map-side.
     """
-    unique = unique_messages(messages)
+    unique = classify_messages(unique_messages(messages)).where(F.col("trade_ts").isNotNull())
     first = F.min(F.struct("enqueued_time", "message_id"))
     last = F.max(F.struct("enqueued_time", "message_id"))
     grouped = unique.groupBy("body").agg(

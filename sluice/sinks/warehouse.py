@@ -175,17 +175,24 @@ def write_if_absent(
     )
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+    keys = ", ".join(f"`{key}`" for key in partitioned_by)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return True
 
 
-def replace_partitions(df: DataFrame, location: str, partitioned_by: list[str]) -> None:
-    """Overwrite only the partitions that ``df`` has rows for; others stay untouched."""
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partitioned_by: list[str]) -> None:
+    """Overwrite only the partitions of ``table`` that ``df`` has rows for; others stay untouched.
+
+    Partitions that are new to the catalog are registered.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partitioned_by)
-        .parquet(location)
+        .parquet(table_location(spark, table))
     )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)

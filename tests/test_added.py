@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
-from sluice.plans import collisions, taxi, trades
+from sluice.functions import json_value
+from sluice.plans import collisions, images, taxi, trades
 from sluice.sources.tables import read_input
 
 
@@ -53,8 +55,10 @@ def test_resent_trades(spark, odd):
     rows = read_input(spark, odd, "trade_messages").collect()
     by_id = {r["message_id"]: r for r in rows}
     bodies = defaultdict(list)
+    traded = {r["message_id"] for r in trades.read_trades(spark, odd).collect()}
     for r in by_id.values():
-        bodies[r["body"]].append(r)
+        if r["message_id"] in traded:
+            bodies[r["body"]].append(r)
     expected = {}
     for body, rs in bodies.items():
         if len(rs) > 1:
@@ -67,3 +71,34 @@ def test_resent_trades(spark, odd):
     }
     assert got == expected
     assert all(json.loads(b) is not None for b in expected if b.startswith("{") and b.endswith("}"))
+
+
+def test_resent_messages_that_are_no_trades_are_left_out(spark):
+    trade = '{"StockTicker": "A", "Quantity": 1, "Price": 2.5, "TradeTimestamp": "2026-11-02T14:30:00.000Z"}'
+    rows = [(k, 0, dt.datetime(2026, 11, 2, 15, 0, k), body) for k, body in enumerate(["ping", "ping", trade, trade, trade + " x", trade + " x"])]
+    messages = spark.createDataFrame(rows, "message_id long, partition_id int, enqueued_time timestamp, body string")
+    assert [(r.body, r.messages, r.first_message_id, r.resend_gap_us) for r in trades.resent_trades(messages).collect()] == [(trade, 2, 2, 1_000_000)]
+
+
+def test_one_json_value_and_nothing_after_it(spark):
+    good = ['{"a": 1}', ' {"a": [1, {"b": "}]"}]}\n', "[1, 2]", "3"]
+    bad = [None, "", "ping", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}}', '{"a": 1}] [', '{"a": 1}, "b": 2', '{"a": 1, "a": 2}']
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string").select("text", json_value("text").isNotNull().alias("ok"))
+    assert {r.text for r in rows.collect() if r.ok} == set(good)
+
+
+def test_tag_bands_take_the_highest_confidence(spark):
+    tags = [[("a", 0.1), ("a", 0.8), ("b", None), (None, 0.5)], [("a", 1.0), ("b", 0.2), ("b", 0.1)], [("a", 0.6), ("b", 1.5)], [], None]
+    store = spark.createDataFrame([(k, x) for k, x in enumerate(tags)], "requestId long, tags array<struct<name:string,confidence:double>>")
+    got = {(r.name, r.band): r.images for r in images.tag_confidence_bands(store).collect()}
+    assert got == {("a", "0.8-1.0"): 2, ("a", "0.6-0.8"): 1, ("b", None): 2, ("b", "0.2-0.4"): 1}
+
+
+def test_borough_rate_joins_names_whatever_their_case_and_padding(spark):
+    crashes = [("BELL", dt.date(2019, 1, 5)), ("BELL ", dt.date(2019, 1, 6)), ("BELL", dt.date(2018, 1, 6)), (None, dt.date(2019, 1, 6)), ("  ", dt.date(2019, 1, 6)), ("DUNE", dt.date(2019, 9, 1))]
+    trips = [("Bell\t", "2019-01")] * 4 + [("Elm", "2019-02"), (None, "2019-02")]
+    rate = collisions.borough_rate(
+        spark.createDataFrame(crashes, "Borough string, CollisionDate date"),
+        spark.createDataFrame(trips, "PickUpLocationBorough string, PickUpYearMonth string"),
+    )
+    assert {tuple(r) for r in rate.collect()} == {("BELL", "2019-01", 2, 4, 5000.0), ("DUNE", "2019-09", 1, 0, None), ("ELM", "2019-02", 0, 1, 0.0)}

@@ -20,8 +20,9 @@ def test_daily_summary_plan(spark, sf001):
     assert "SortMergeJoin" not in plan
     assert "partial_sum" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    # Only the columns the summary needs (and the row key that spreads them) are read.
-    schema = plan.split("ReadSchema: struct<source_file")[1].split(">")[0]
+    # One exchange of partial sums; only the columns the summary needs are read.
+    assert plan.count("Exchange hashpartitioning") == 1
+    schema = next(part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:] if "tpep_pickup" in part.split(">")[0])
     for needed in ("tpep_pickup_datetime", "passenger_count", "PULocationID", "payment_type", "total_amount"):
         assert needed in schema
     for unused in ("VendorID", "RatecodeID", "DOLocationID", "mta_tax", "airport_fee"):

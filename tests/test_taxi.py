@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.sql_files import compose_sql, read_sql
 from sluice.plans import taxi
+from sluice.sinks.warehouse import rebuild_table
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -126,17 +127,33 @@ def test_summary_merge_equals_full_summary(spark, sf001):
         assert_same_rows(spark_rows(spark.table(table)), spark_rows(taxi.daily_summary(lines, zones)))
 
 
-def test_incremental_merge_reads_only_new_files(spark, sf001):
-    run = Run(spark, "incremental-test")
-    lines = read_input(spark, sf001, "trip_records")
-    zones = read_input(spark, sf001, "taxi_zones")
-    month = F.regexp_extract("source_file", r"trips/2019/([0-9]{2})/", 1)
-    table = run.table("Summary")
-    taxi.load_summary_with_sources(spark, table, lines.where(month <= "04"), zones, run.path("wh"))
-    assert taxi.merge_new_files(spark, table, lines.where(month <= "05"), zones, run.path("wh"))
-    assert taxi.merge_new_files(spark, table, lines, zones, run.path("wh"))
-    assert not taxi.merge_new_files(spark, table, lines, zones, run.path("wh"))
-    assert_same_rows(spark_rows(spark.table(table)), spark_rows(taxi.daily_summary(lines, zones)))
+def test_summary_merge_applies_a_changed_lookup_to_affected_dates_only(spark):
+    run = Run(spark, "merge-lookup-test")
+
+    def trips(*days):
+        row = {name: None for name in taxi.RAW_TRIP_COLUMNS}
+        rows = [row | {"tpep_pickup_datetime": f"{day} 10:00:00", "PULocationID": "1", "payment_type": "1"} for day in days]
+        return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in taxi.RAW_TRIP_COLUMNS))
+
+    def zones(name):
+        return spark.createDataFrame([(1, "B", name, "s")], "LocationID int, Borough string, Zone string, service_zone string")
+
+    table = run.table("summary")
+    rebuild_table(spark, taxi.daily_summary(trips("2019-01-01", "2019-01-02"), zones("old")), table, run.path("wh"))
+    new = trips("2019-01-02", "2019-01-03")
+    every = trips("2019-01-01", "2019-01-02").union(new)
+    taxi.merge_summary_dates(spark, table, every, new, zones("new"), run.path("wh"))
+    got = {(row.PickUpDate.day, row.PickUpZone, row.TotalTripCount) for row in spark.table(table).collect()}
+    assert got == {(1, "old", 1), (2, "new", 2), (3, "new", 1)}
+
+
+def test_resent_free_summary_counts_repeated_lines_once(spark, odd):
+    lines, zones = read_input(spark, odd, "trip_records"), read_input(spark, odd, "taxi_zones")
+    expected = spark_rows(taxi.daily_summary(lines, zones))
+    twice = lines.union(lines.withColumn("line_no", F.col("line_no") + 1000000))
+    once = taxi.resent_free_summary(twice, zones)
+    assert_same_rows(spark_rows(once), spark_rows(taxi.daily_summary(taxi.deduplicated_lines(lines), zones)))
+    assert once.count() == len(expected)
 
 
 def test_partition_refresh_touches_only_new_months(spark, sf001):
@@ -150,7 +167,7 @@ def test_partition_refresh_touches_only_new_months(spark, sf001):
     location = run.path("curated")
     taxi.write_if_absent(spark, taxi.curate_trips(start, zones), run.table("C"), location, ["PickUpYearMonth"])
     before = {p: sorted(os.listdir(os.path.join(location, p))) for p in os.listdir(location) if p.startswith("PickUp")}
-    months = taxi.refresh_curated_partitions(spark, lines, new, zones, location)
+    months = taxi.refresh_curated_partitions(spark, lines, new, zones, run.table("C"))
     after = {p: sorted(os.listdir(os.path.join(location, p))) for p in os.listdir(location) if p.startswith("PickUp")}
     for part, files in before.items():
         if part.split("=")[1] not in months:
@@ -161,9 +178,9 @@ def test_partition_refresh_touches_only_new_months(spark, sf001):
     untouched = taxi.curate_trips(start, zones).where(~F.col("PickUpYearMonth").isin(months))
     touched = taxi.curate_trips(lines, zones).where(F.col("PickUpYearMonth").isin(months))
     expected = spark_rows(untouched.unionByName(touched).select(*taxi.CURATED_COLUMN_NAMES))
-    assert_same_rows(spark_rows(taxi.read_curated(spark, location)), expected)
-    taxi.refresh_curated_partitions(spark, lines, new, zones, location)
-    assert_same_rows(spark_rows(taxi.read_curated(spark, location)), expected)
+    assert_same_rows(spark_rows(spark.table(run.table("C")).select(*taxi.CURATED_COLUMN_NAMES)), expected)
+    taxi.refresh_curated_partitions(spark, lines, new, zones, run.table("C"))
+    assert_same_rows(spark_rows(spark.table(run.table("C")).select(*taxi.CURATED_COLUMN_NAMES)), expected)
 
 
 def test_round_robin_export_sizes_and_round_trip(spark, odd):
