@@ -63,7 +63,8 @@ def line_sets(docs: DataFrame) -> DataFrame:
     differ in at least as many words as their sketches in bits.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(rarity(docs))
-    groups = groups_for(text_bytes(docs), GROUP_BYTES)
+    # With fewer buckets than the session's shuffles have parts, a join would move the sets again.
+    groups = max(groups_for(text_bytes(docs), GROUP_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def step(batch: pa.RecordBatch):
         words, starts, offsets, breaks = words_of(batch.column("text"))
@@ -95,18 +96,30 @@ def line_sets(docs: DataFrame) -> DataFrame:
 def candidates(index: DataFrame, similarity: float, near: bool) -> DataFrame:
     """Pairs ``later, earlier`` that share a prefix word and pass the length, positional and sketch filters.
 
-    ``index`` has a row for each prefix word with its lines in order of place;
-    ``size`` holds a line's words and the prefix word's place among them.  With
-    ``near`` each line looks back until one line passes; else each line marked
+    ``index`` has a row for each prefix word of each line, a word's rows
+    together and in order of place; ``size`` holds a line's words and the
+    prefix word's place among them.  With ``near`` each line looks back until
+    one line passes and gets the closest of those found; else each line marked
     ``open`` gets all that pass.
     """
 
-    def step(batches):
+    def whole_words(batches):
+        """The columns, cut only between words."""
+        held = None
         for batch in batches:
-            lists = batch.column("lines")
-            ids, packed, sketch = (np.asarray(lists.flatten().field(name)) for name in ("id", "size", "sketch"))
+            if batch.num_rows:
+                columns = [np.asarray(column) for column in batch.columns]
+                held = columns if held is None else [np.concatenate(both) for both in zip(held, columns)]
+                stop = np.searchsorted(held[0], held[0][-1])
+                if stop:
+                    yield [column[:stop] for column in held]
+                    held = [column[stop:] for column in held]
+        if held is not None:
+            yield held
+
+    def step(batches):
+        for word, ids, packed, sketch, *marks in whole_words(batches):
             size, at, sketch = packed >> 16, packed & 0xFFFF, sketch.view(np.uint64)
-            group = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
 
             def passed(one, other) -> np.ndarray:
                 both = size[one] + size[other]
@@ -121,20 +134,23 @@ def candidates(index: DataFrame, similarity: float, near: bool) -> DataFrame:
                 while len(rows):
                     back += 1
                     rows = rows[rows >= back]
-                    rows = rows[group[rows] == group[rows - back]]
+                    rows = rows[word[rows] == word[rows - back]]
                     ok = passed(rows, rows - back)
                     found.append((rows[ok], rows[ok] - back))
                     rows = rows[~ok]
             else:
-                first = np.searchsorted(group, group)
-                for row in rows[np.asarray(lists.flatten().field("open"))]:
+                first = np.searchsorted(word, word)
+                for row in rows[marks[0].astype(bool)]:
                     others = np.arange(first[row], row)
                     others = others[passed(np.full(len(others), row), others)]
                     found.append((np.full(len(others), row), others))
             later, earlier = (np.concatenate([pair[k] for pair in found]) if found else rows[:0] for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier])], ["later", "earlier"])
+            apart = np.bitwise_count(sketch[later] ^ sketch[earlier]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(apart)], ["later", "earlier", "apart"])
 
-    return index.mapInArrow(step, "later long, earlier long").distinct()
+    pairs = index.mapInArrow(step, "later long, earlier long, apart int")
+    # Each prefix word may name another partner: the likeliest will do where one is enough.
+    return pairs.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")) if near else pairs.select("later", "earlier").distinct()
 
 
 def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -147,9 +163,7 @@ def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     prefix = prefix.select("word", "doc_id", "line", "id", (F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))).alias("size"), "sketch")
 
     def index(rows: DataFrame, *more: str) -> DataFrame:
-        # Dealt out first: collecting before the exchange would only make it larger.
-        lines = F.sort_array(F.collect_list(F.struct("doc_id", "line", "id", "size", "sketch", *more)))
-        return rows.repartition("word").groupBy("word").agg(lines.alias("lines")).where(F.size("lines") > 1).select(F.transform("lines", lambda x: x.dropFields("doc_id", "line")).alias("lines"))
+        return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select("word", "id", "size", "sketch", *more)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Every later line's ``id`` and whether one of its pairs is a match."""
