@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,23 @@ def groups_for(size: int, per_group: int) -> int:
     return max(1, math.ceil(size / per_group))
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Writes in this block delete their shuffle files once done; Spark else keeps them until the JVM collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: its lineage ends there."""
     path = f"{new_run_root(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,17 +15,23 @@ whose partner then turns out too different meet all others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import LOWER, flat, groups_for, map_batches, mix, read_table, saved, span_hashes, text_bytes, texts, word_spans
+from sluice.llm.common import LOWER, flat, groups_for, map_batches, mix, read_table, saved, shuffles_freed, span_hashes, text_bytes, texts, word_spans
 from sluice.workspace import Run, ship_package
 
 SIMILARITY = 0.8
 RARITY_BITS = 18
+SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 GROUP_BYTES = 16 * 1024 * 1024
+# Rows of the word index, and pairs or words of pairs, that a task works on at a time.
+INDEX_ROWS = 100_000
+PAIRS_AT_ONCE = 1_000_000
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,8 +65,10 @@ def line_sets(docs: DataFrame) -> DataFrame:
     """Every distinct set of words with its first place: ``id, place, words, sketch``.
 
     A word is 32 bits: its slot's rank and some of its hash, so words in order
-    are words by rarity.  The sketch flips one of 64 bits for each word: sets
-    differ in at least as many words as their sketches in bits.
+    are words by rarity.  The sketch flips a bit for each word: sets differ in at
+    least as many words as their sketches in bits.  Sets of more than 64 words
+    use all four parts of it, others the first; the parts' exclusive or is the
+    sketch that the first alone would hold.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     # With fewer buckets than the session's shuffles have parts, a join would move the sets again.
@@ -77,80 +85,128 @@ def line_sets(docs: DataFrame) -> DataFrame:
         keys = keys[new]
         line, words = (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
         edges = np.flatnonzero(np.diff(line, prepend=-1))
-        mixed, own = mix(words + np.uint64(1)), line[edges]
-        ids, sketch = (np.add.reduceat(mixed, edges), np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), edges)) if len(edges) else (mixed, mixed)
+        mixed, own, size = mix(words + np.uint64(1)), line[edges], np.diff(edges, append=len(line))
+        ids = np.add.reduceat(mixed, edges) if len(edges) else mixed
+        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
+        sketch = [pa.array((np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), edges) if len(edges) else mixed).view(np.int64)) for k in range(4)]
         text = np.searchsorted(offsets, first[own], side="right") - 1
         number = np.searchsorted(breaks, first[own]) - np.searchsorted(breaks, offsets[text])
         lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array(words.astype(np.uint32).view(np.int32)))
         place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32())], ["doc_id", "line"])
-        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.array(sketch.view(np.int64))], ["id", "place", "words", "sketch"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.StructArray.from_arrays(sketch, SKETCH)], ["id", "place", "words", "sketch"])
 
-    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<int>, sketch long"
+    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<int>, sketch struct<{','.join(f'{name}:bigint' for name in SKETCH)}>"
     sets = map_batches(docs, step, schema).repartition(groups, "id").groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"), F.first("sketch").alias("sketch"))
     # Bucketed by id: pairs are joined to their sets without moving the sets again.
     name = Run(docs.sparkSession, "line-sets").table("line_sets")
-    sets.write.bucketBy(groups, "id").saveAsTable(name)
+    with shuffles_freed(docs.sparkSession):
+        sets.write.bucketBy(groups, "id").saveAsTable(name)
     return docs.sparkSession.table(name)
 
 
-def candidates(index: DataFrame, similarity: float, near: bool) -> DataFrame:
-    """Pairs ``later, earlier`` that share a prefix word and pass the length, positional and sketch filters.
+def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of an index in larger parts, cut only between words."""
+    held, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+            word = np.asarray(batch.column("word"))
+            stop = int(np.searchsorted(word, word[-1]))
+            if rows >= INDEX_ROWS and stop:
+                yield pa.Table.from_batches([*held[:-1], batch.slice(0, stop)])
+                held, rows = [batch.slice(stop)], batch.num_rows - stop
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class Filters:
+    """Tells which pairs of an index's rows pass the length, positional and sketch filters."""
+
+    def __init__(self, rows: pa.Table, similarity: float):
+        packed = np.asarray(rows["size"])
+        self.size, self.at, self.similarity = packed >> 16, packed & 0xFFFF, similarity
+        self.parts = np.stack([np.asarray(rows[name]) for name in SKETCH], axis=1).view(np.uint64)
+        self.whole = np.bitwise_xor.reduce(self.parts, axis=1)
+
+    def apart(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """In how many words two lines differ at least."""
+        apart = np.bitwise_count(self.whole[one] ^ self.whole[other]).astype(np.int32)
+        long = np.flatnonzero(np.minimum(self.size[one], self.size[other]) > 64)
+        apart[long] = np.bitwise_count(self.parts[one[long]] ^ self.parts[other[long]]).sum(axis=1, dtype=np.int32)
+        return apart
+
+    def passed(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        size, at = self.size, self.at
+        both = size[one] + size[other]
+        shared = np.ceil(self.similarity / (1 + self.similarity) * both - 1e-9).astype(np.int64)
+        # Places are capped at 65,535; past that the positional filter lets everything through.
+        room = np.minimum(at[one], at[other]) + np.minimum(size[one] - at[one], size[other] - at[other])
+        room = np.where(np.maximum(at[one], at[other]) < 0xFFFF, room, shared)
+        ok = (np.minimum(size[one], size[other]) >= shared) & (room >= shared)
+        rows = np.flatnonzero(ok)
+        ok[rows] = self.apart(one[rows], other[rows]) <= (both - 2 * shared)[rows]
+        return ok
+
+
+def nearest(index: DataFrame, similarity: float) -> DataFrame:
+    """For each line ``later`` the likeliest ``earlier`` one among the nearest that pass the filters, one for each prefix word.
 
     ``index`` has a row for each prefix word of each line, a word's rows
     together and in order of place; ``size`` holds a line's words and the
-    prefix word's place among them.  With ``near`` each line looks back until
-    one line passes and gets the closest of those found; else each line marked
-    ``open`` gets all that pass.
+    prefix word's place among them.
     """
 
-    def whole_words(batches):
-        """The columns, cut only between words."""
-        held = None
-        for batch in batches:
-            if batch.num_rows:
-                columns = [np.asarray(column) for column in batch.columns]
-                held = columns if held is None else [np.concatenate(both) for both in zip(held, columns)]
-                stop = np.searchsorted(held[0], held[0][-1])
-                if stop:
-                    yield [column[:stop] for column in held]
-                    held = [column[stop:] for column in held]
-        if held is not None:
-            yield held
+    def step(batches):
+        for part in whole_words(batches):
+            word, ids = np.asarray(part["word"]), np.asarray(part["id"])
+            pairs, found, rows, back = Filters(part, similarity), [], np.arange(len(word)), 0
+            while len(rows):
+                back += 1
+                rows = rows[rows >= back]
+                rows = rows[word[rows] == word[rows - back]]
+                ok = pairs.passed(rows, rows - back)
+                found.append((rows[ok], rows[ok] - back))
+                rows = rows[~ok]
+            later, earlier = (np.concatenate([pair[k] for pair in found] or [rows]) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(pairs.apart(later, earlier))], ["later", "earlier", "apart"])
+
+    return index.mapInArrow(step, "later long, earlier long, apart int").groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, end to end."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def portions(costs: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices that cost at most ``limit`` each, or hold a single dearer item."""
+    ends, start = np.cumsum(costs), 0
+    while start < len(costs):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - costs[start] + limit, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def remaining(index: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``later, earlier`` that pass the filters and whose later line is marked ``open``; ``index`` is as above."""
 
     def step(batches):
-        for word, ids, packed, sketch, *marks in whole_words(batches):
-            size, at, sketch = packed >> 16, packed & 0xFFFF, sketch.view(np.uint64)
-
-            def passed(one, other) -> np.ndarray:
-                both = size[one] + size[other]
-                shared = np.ceil(similarity / (1 + similarity) * both - 1e-9).astype(np.int64)
-                # Places are capped at 65,535; past that the positional filter lets everything through.
-                room = np.minimum(at[one], at[other]) + np.minimum(size[one] - at[one], size[other] - at[other])
-                room = np.where(np.maximum(at[one], at[other]) < 0xFFFF, room, shared)
-                return (np.minimum(size[one], size[other]) >= shared) & (room >= shared) & (np.bitwise_count(sketch[one] ^ sketch[other]) <= both - 2 * shared)
-
-            found, rows, back = [], np.arange(len(ids)), 0
-            if near:
-                while len(rows):
-                    back += 1
-                    rows = rows[rows >= back]
-                    rows = rows[word[rows] == word[rows - back]]
-                    ok = passed(rows, rows - back)
-                    found.append((rows[ok], rows[ok] - back))
-                    rows = rows[~ok]
-            else:
-                first = np.searchsorted(word, word)
-                for row in rows[marks[0].astype(bool)]:
-                    others = np.arange(first[row], row)
-                    others = others[passed(np.full(len(others), row), others)]
-                    found.append((np.full(len(others), row), others))
-            later, earlier = (np.concatenate([pair[k] for pair in found]) if found else rows[:0] for k in (0, 1))
-            apart = np.bitwise_count(sketch[later] ^ sketch[earlier]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(apart)], ["later", "earlier", "apart"])
-
-    pairs = index.mapInArrow(step, "later long, earlier long, apart int")
-    # Each prefix word may name another partner: the likeliest will do where one is enough.
-    return pairs.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")) if near else pairs.select("later", "earlier").distinct()
+        for part in whole_words(batches):
+            word, ids, pairs = np.asarray(part["word"]).astype(np.int64) << 32, np.asarray(part["id"]), Filters(part, similarity)
+            # By size within each word, the lines of a fitting size stand together.
+            order, asked = np.lexsort((pairs.size, word)), np.flatnonzero(np.asarray(part["open"]))
+            by_size, size = (word + pairs.size)[order], pairs.size[asked]
+            low = np.searchsorted(by_size, word[asked] + np.ceil(size * similarity - 1e-6).astype(np.int64))
+            counts = np.searchsorted(by_size, word[asked] + np.floor(size / similarity + 1e-6).astype(np.int64), side="right") - low
+            for some in portions(counts, PAIRS_AT_ONCE):
+                later, earlier = np.repeat(asked[some], counts[some]), order[spread(low[some], counts[some])]
+                before = earlier < later
+                later, earlier = later[before], earlier[before]
+                ok = pairs.passed(later, earlier)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[later[ok]]), pa.array(ids[earlier[ok]])], ["later", "earlier"])
+
+    return index.mapInArrow(step, "later long, earlier long").distinct()
 
 
 def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,11 +215,16 @@ def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # Below this size only equal sets can match.
     least = int(similarity / (1 - similarity) + 1e-9)
     size = F.size("words")
-    prefix = sets.where(size >= least).select("place.*", "id", "sketch", size.alias("n"), F.posexplode(F.slice("words", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "word"))
-    prefix = prefix.select("word", "doc_id", "line", "id", (F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))).alias("size"), "sketch")
 
     def index(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select("word", "id", "size", "sketch", *more)
+        """A row for each prefix word of each line."""
+        words = F.slice("words", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+        rows = rows.where(size >= least).select("place.*", "id", "sketch.*", size.alias("n"), *more, F.posexplode(words).alias("at", "word"))
+        packed = F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))
+        return rows.select("word", "doc_id", "line", "id", packed.alias("size"), *SKETCH, *more)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Every later line's ``id`` and whether one of its pairs is a match."""
@@ -171,17 +232,16 @@ def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         b = sets.select(F.col("id").alias("earlier"), F.col("words").alias("b"))
         both = pairs.join(a, "later").join(b, "earlier").withColumn("shared", F.size(F.array_intersect("a", "b")))
         match = F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9
-        return both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found"))
-
-    met = saved(verified(candidates(index(prefix), similarity, True)), "line-matches")
-    done = met.where("found").select("id")
-    # The filters nearly always tell; a line they misled meets all others that pass them.
-    unsure = met.where("not found").select("id", F.lit(True).alias("open"))
-    if unsure.isEmpty():
-        return done
-    words = prefix.join(unsure, "id", "left_semi").select("word").distinct()
-    rest = prefix.join(words, "word", "left_semi").join(unsure, "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    return done.union(verified(candidates(index(rest, "open"), similarity, False)).where("found").select("id"))
+        return saved(both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found")), "line-matches")
+
+    met = verified(nearest(dealt(index(sets)), similarity))
+    # A line whose likeliest partner was too different meets all others that pass the filters.
+    marked = sets.join(met.where("not found").select("id", F.lit(True).alias("open")), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    slot = F.shiftrightunsigned("word", 32 - RARITY_BITS).alias("slot")
+    # There are only 2^RARITY_BITS slots, however many words.
+    asked = F.broadcast(index(marked.where("open")).select(slot).distinct())
+    rest = index(marked, "open").withColumn("slot", slot).join(asked, "slot", "left_semi").drop("slot")
+    return met.union(verified(remaining(dealt(rest), similarity))).where("found").select("id")
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
