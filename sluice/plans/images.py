@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import json_value
-from sluice.sinks.documents import load_unique, read_documents, read_store, write_documents
+from sluice.sinks.documents import load_unique, read_store, write_documents
 from sluice.sinks.files import copy_files
+from sluice.sinks.warehouse import stage
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
@@ -148,13 +149,18 @@ def document_rejects(docs: DataFrame) -> DataFrame:
     return parse_documents(docs).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
+def quarantine(parsed: DataFrame, run: Run) -> DataFrame:
+    """Write the rejected documents to the run's quarantine folder under their own names; their manifest."""
+    return write_documents(parsed.where(F.col("reason").isNotNull()), run.path("lake", "metadata-quarantine"))
+
+
 def document_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reject unloadable documents into a quarantine folder; return the list."""
+    """Put unloadable documents into a quarantine folder; return the list with reasons."""
     run = Run(spark, "image_document_rejects")
-    quarantine = run.path("lake", "metadata-quarantine")
-    parsed = parse_documents(read_input(spark, tables_dir, "image_documents"))
-    parsed.where(F.col("reason").isNotNull()).select("path", "body", "reason").write.parquet(quarantine)
-    return spark.read.parquet(quarantine).select("path", "reason")
+    parsed = parse_documents(read_input(spark, tables_dir, "image_documents")).where(F.col("reason").isNotNull())
+    rejected = stage(parsed, run.staging("rejects"))
+    quarantine(rejected, run).write.parquet(run.path("reports", "rejects"))
+    return rejected.select("path", "reason")
 
 
 def request_conflicts(docs: DataFrame) -> DataFrame:
@@ -194,6 +200,26 @@ def image_urls(files: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
     return files.select("path", "name", "length", F.concat(F.lit(base), F.col("path")).alias("imageUrl"))
 
 
+def load_documents(documents: DataFrame, run: Run, store: str | None = None) -> str:
+    """Write each document (``path``, ``body``) as a file and load the valid ones into the unique store.
+
+    Rejected documents go to a quarantine folder as files of the same name.
+    Returns the store folder: ``store``, or one of this run.  Documents whose
+    ``requestId`` is already there change nothing.
+    """
+    spark = documents.sparkSession
+    write_documents(documents, run.path("lake", "metadata")).write.parquet(run.path("reports", "documents"))
+    parsed = stage(parse_documents(documents), run.staging("documents"))
+    quarantine(parsed, run).write.parquet(run.path("reports", "rejects"))
+    valid = parsed.where(F.col("reason").isNull()).select(
+        *STORE_COLUMNS, F.col("path").alias("sourcePath")
+    )
+    store = store or run.path("store", "image_metadata")
+    conflicts = load_unique(spark, valid, store, "requestId", on_conflict="ignore", prefer="sourcePath")
+    conflicts.select("requestId", "id", "sourcePath").write.parquet(run.path("reports", "conflicts"))
+    return store
+
+
 def metadata_load_job(
     spark: SparkSession,
     files: DataFrame,
@@ -201,26 +227,31 @@ def metadata_load_job(
     run: Run,
     base: str = DEFAULT_BASE_URL,
 ) -> str:
-    """Land images, persist the analyser's documents and load the unique store.
+    """Land images and load documents that an analyser has already made; the store folder."""
+    files_copy(files, run.path("lake", "images")).write.parquet(run.path("lake", "images-manifest"))
+    image_urls(files, base).write.parquet(run.path("lake", "images-listing"))
+    return load_documents(documents, run)
+
 
-    Returns the store folder.  The documents stand for the analyser output,
-    one per analysed image.
+def analysis_load_job(
+    files: DataFrame,
+    analyzer_factory: Callable[[], Callable[[str, bytes], Any]],
+    run: Run,
+    base: str = DEFAULT_BASE_URL,
+    store: str | None = None,
+) -> str:
+    """From landed images to the searchable store in one run; the store folder.
+
+    Each file is copied into the lake and analysed once (see ``enrich``).  Its
+    document is written as one ``.json`` file, named by a hash of the image's
+    path; a failure is listed under ``reports/failures`` and stops nothing.
     """
     files_copy(files, run.path("lake", "images")).write.parquet(run.path("lake", "images-manifest"))
-    image_urls(files, base).write.parquet(run.path("lake", "images-listing"))
-    documents_path = run.path("lake", "metadata")
-    write_documents(documents, documents_path)
-    parsed = parse_documents(read_documents(spark, documents_path))
-    parsed.where(F.col("reason").isNotNull()).select("path", "body", "reason").write.parquet(
-        run.path("lake", "metadata-quarantine")
-    )
-    valid = parsed.where(F.col("reason").isNull()).select(
-        *STORE_COLUMNS, F.col("path").alias("sourcePath")
-    )
-    store = run.path("store", "image_metadata")
-    conflicts = load_unique(spark, valid, store, "requestId", on_conflict="ignore", prefer="sourcePath")
-    conflicts.select("requestId", "id", "sourcePath").write.parquet(run.path("reports", "conflicts"))
-    return store
+    analysed = stage(enrich(files, analyzer_factory, base), run.staging("analysis"))
+    analysed.where("error is not null").select("path", "error").write.parquet(run.path("reports", "failures"))
+    name = F.concat(F.sha2("path", 256), F.lit(".json"))
+    documents = analysed.where("error is null").select(name.alias("path"), F.col("document").alias("body"))
+    return load_documents(documents, run, store)
 
 
 def metadata_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,7 +460,7 @@ def enrich(
     client, a model); the analyser takes ``(image_url, content)`` and returns
     a JSON-serialisable document.  A failure on one file is carried in its
     ``error`` column and the others go on.  Retried tasks call the analyser
-    again, so write the result once (``write_documents``) and read it back.
+    again, so write the result once and read it back.
     """
     import json
 

@@ -10,6 +10,7 @@ import pytest
 
 from sluice.plans import images
 from sluice.sinks.documents import DuplicateKeyError, load_unique, read_store
+from sluice.sources.documents import read_json_documents
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
@@ -223,3 +224,38 @@ def test_enrich_carries_failures(spark):
     assert json.loads(got["landing/images/a.jpg"]["document"])["bytes"] == 2
     assert got["landing/images/a.jpg"]["error"] is None
     assert got["landing/images/b.jpg"]["document"] is None and "empty" in got["landing/images/b.jpg"]["error"]
+
+
+def test_images_to_tag_search_in_one_run(spark):
+    # Made-up files: two that the toy analyser below names, one that makes it fail.
+    rows = [(f"landing/images/{name}", bytearray(data)) for name, data in (("_a b.jpg", b"cat"), ("c/d.png", b"dog"), ("e.jpg", b""))]
+    files = spark.createDataFrame(rows, "path string, content binary")
+
+    def factory():
+        def analyse(url, content):
+            if not content:
+                raise ValueError("empty")
+            return {"requestId": url, "imageUrl": url, "tags": [{"name": content.decode(), "confidence": 0.5}]}
+
+        return analyse
+
+    run = Run(spark, "analysis-test")
+    store = images.analysis_load_job(files, factory, run, base="b/")
+    expected = [("b/landing/images/_a b.jpg", "b/landing/images/_a b.jpg", "cat")]
+    assert [tuple(r) for r in images.tag_search(read_store(spark, store), "cat").collect()] == expected
+    assert read_json_documents(spark, run.path("lake", "metadata")).where("doc is not null").count() == 2
+    failures = spark.read.parquet(run.path("reports", "failures")).collect()
+    assert [(r["path"], "empty" in r["error"]) for r in failures] == [("landing/images/e.jpg", True)]
+    images.analysis_load_job(files, factory, Run(spark, "analysis-test"), base="b/", store=store)
+    assert read_store(spark, store).count() == 2
+
+
+def test_rejected_documents_keep_name_and_bytes(spark):
+    # Made-up documents: one valid, one cut off, one without a requestId.
+    bodies = {"m/ok.json": '{"requestId": "r"}', "m/cut.json": '{"requestId": "r', "m/none.json": "{}"}
+    run = Run(spark, "reject-test")
+    images.load_documents(spark.createDataFrame(list(bodies.items()), "path string, body string"), run)
+    folder = run.path("lake", "metadata-quarantine", "m")
+    assert sorted(os.listdir(folder)) == ["cut.json", "none.json"]
+    with open(os.path.join(folder, "cut.json")) as file:
+        assert file.read() == bodies["m/cut.json"]

@@ -8,7 +8,7 @@ import os
 from sluice.sources.documents import read_json_documents
 from sluice.sources.files import list_children, read_binary_files
 from sluice.sources.views import register_views
-from sluice.sinks.documents import read_documents, write_documents
+from sluice.sinks.documents import write_documents
 
 
 def test_binary_files_and_children(spark, scratch):
@@ -30,12 +30,11 @@ def test_binary_files_and_children(spark, scratch):
 def test_json_documents_round_trip(spark, scratch):
     # Made-up documents, one pretty-printed over several lines and one cut off.
     docs = [json.dumps({"requestId": "r1", "tags": []}, indent=2), '{"requestId": "r2"', json.dumps({"requestId": "r3"})]
-    df = spark.createDataFrame([(d,) for d in docs], "body string")
+    df = spark.createDataFrame([(f"b/{k}.json", d) for k, d in enumerate(docs)], "path string, body string")
     path = os.path.join(scratch, "docs")
-    write_documents(df, path)
-    back = read_documents(spark, path)
-    assert sorted(r["body"].strip() for r in back.collect()) == sorted(docs)
-    parsed = read_json_documents(spark, path, glob="*.txt")
+    assert write_documents(df, path).count() == 3
+    parsed = read_json_documents(spark, path)
+    assert {r["path"][-8:]: r["body"] for r in parsed.collect()} == {f"b/{k}.json"[-8:]: d for k, d in enumerate(docs)}
     valid = sorted(r["body"].strip() for r in parsed.where("doc IS NOT NULL").collect())
     assert valid == sorted([docs[0], docs[2]])
 
