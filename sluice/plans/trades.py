@@ -268,16 +268,28 @@ def reference_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reference_snapshot(read_input(spark, tables_dir, "companies"), run.path("snapshots", "companies"))
 
 
-def _batch_totals(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return total_windows(staged_trades(spark, tables_dir, Run(spark, job)))
+def recent_trades(trades: DataFrame, span_s: int) -> DataFrame:
+    """The trades that decide the total windows ending in the last ``span_s`` seconds.
+
+    The newest trade is never late, so it sets the latest window.  A window
+    closes only through trades newer than its end, and these stay too.
+    """
+    newest = trades.agg(F.max(F.unix_micros("trade_ts"))).first()[0]
+    if newest is None:
+        return trades
+    return trades.where(F.col("trade_ts") > F.timestamp_micros(F.lit(newest - (span_s + 2 * WINDOW_SIZE_S) * 1_000_000)))
+
+
+def _recent_totals(spark: SparkSession, tables_dir: str, job: str, span_s: int) -> DataFrame:
+    return total_windows(recent_trades(staged_trades(spark, tables_dir, Run(spark, job)), span_s))
 
 
 def latest_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_totals(_batch_totals(spark, tables_dir, "trade_latest_totals"))
+    return latest_totals(_recent_totals(spark, tables_dir, "trade_latest_totals", 0))
 
 
 def trailing_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_history(_batch_totals(spark, tables_dir, "trade_trailing_history"))
+    return trailing_history(_recent_totals(spark, tables_dir, "trade_trailing_history", 300))
 
 
 def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:

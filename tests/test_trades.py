@@ -315,3 +315,20 @@ def test_windows_exact_across_many_blocks(spark, odd, monkeypatch):
     expected = {end: (_sum(r["amount"] for r in rs), len(rs)) for (_, end), rs in brute.items()}
     got = {_us(r["WindowDateTime"]): (r["TotalTradedAmount"], r["TotalTradeCount"]) for r in trades.total_windows(parsed).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_feeds_equal_those_of_all_windows(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    totals = trades.total_windows(trades.staged_trades(spark, tables, Run(spark, "all-windows")))
+    assert trades.latest_totals_query(spark, tables).collect() == trades.latest_totals(totals).collect()
+    assert sorted(trades.trailing_history_query(spark, tables).collect()) == sorted(trades.trailing_history(totals).collect())
+
+
+def test_latest_by_key_keeps_the_last_window(spark):
+    # Made-up windows: "a" and "b" in the last one, "a" and "c" in the one before.
+    first, last = dt.datetime(2024, 1, 1, 10, 0, 0), dt.datetime(2024, 1, 1, 10, 0, 5)
+    rows = [("a", 1, first), ("c", 9, first), ("a", 2, last), ("b", 3, last)]
+    windows = spark.createDataFrame(rows, "CompanyName string, TradedAmount int, WindowDateTime timestamp")
+    got = trades.latest_by_key(windows, ["CompanyName"], "TradedAmount").collect()
+    assert sorted(map(tuple, got)) == [("a", 2, last), ("b", 3, last)]
