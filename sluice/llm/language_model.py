@@ -2,33 +2,37 @@
 
 The model predicts a text byte by byte from a few bytes before, over the
 text's words joined by blanks and closed by an end mark, so every text has a
-probability and unseen words do too.  Its n-gram counts come from all training
-documents; the trie built from them is mapped into memory on every executor.
-It keeps at most ``MAX_GRAMS`` n-grams: those rarer than one in that many are
-left to the shorter contexts.
-
-Beside it stands a plain word model with additive smoothing.  Its vocabulary
-grows with the corpus and is never gathered: documents are dealt into chunks,
-each chunk sends its distinct words once, and gets their corpus counts back.
+probability and unseen words do too.  It keeps every n-gram of all training
+documents, so it grows with the corpus and is never gathered: n-grams are dealt
+into shards by the last two bytes of their contexts, and each shard has a trie
+of its own.  Only the counts of two-byte n-grams, 65,536 at most, are shared.
+
+Beside it stands a plain word model with additive smoothing.  Documents are
+dealt into chunks; each chunk sends its distinct words and n-grams once, and
+gets the words' corpus counts and the n-grams' probabilities back.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.common import LOWER, flat, groups_for, read_table, saved, slices, span_hashes, text_bytes, texts, word_spans
 from sluice.llm.trie import ORDER, Trie, build, packed
-from sluice.workspace import checkpoint_root, ship_package
+from sluice.workspace import ship_package
 
 CHUNK_BYTES = 6 * 1024 * 1024
 BUCKET_BYTES = 64 * 1024 * 1024
-MAX_GRAMS = 1 << 23
+# A task passes its n-gram counts on when it holds more than this.
+HELD_GRAMS = 1 << 23
+# Chunks whose n-grams are looked up together, and n-grams looked up at once.
+BLOCK_CHUNKS = 256
+LOOKUP_GRAMS = 1 << 18
 END_WORD = np.uint64(1)
 SMOOTHING = 0.1
 
@@ -50,34 +54,70 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return own, np.bincount(place, weights=counts, minlength=len(own)).astype(np.int64)
 
 
-def model(training: DataFrame) -> tuple[str, list]:
-    """The trie's file, sent to all executors, and its layout."""
-    spark = training.sparkSession
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each n-gram, from the last two bytes of its context."""
+    mixed = ((keys >> np.uint64(8)) * np.uint64(40503)) & np.uint64(0xFFFF)
+    return ((mixed * np.uint64(shards)) >> np.uint64(16)).astype(np.int32)
+
+
+def model(training: DataFrame, shards: int) -> DataFrame:
+    """The trie of every shard: ``shard, layout, trie``."""
+
+    def sums(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(shard_of(keys, shards)), pa.array(keys.view(np.int64)), pa.array(counts)], ["shard", "gram", "n"])
 
     def count(batches):
         held = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
         for batch in (part for whole in batches for part in slices(whole)):
             own, counts = np.unique(grams(batch.column("text"))[0], return_counts=True)
             held = summed(np.concatenate([held[0], own]), np.concatenate([held[1], counts]))
-            if len(held[0]) > MAX_GRAMS:
-                yield pa.RecordBatch.from_arrays([pa.array(held[0].view(np.int64)), pa.array(held[1])], ["gram", "n"])
+            if len(held[0]) > HELD_GRAMS:
+                yield sums(*held)
                 held = held[0][:0], held[1][:0]
-        yield pa.RecordBatch.from_arrays([pa.array(held[0].view(np.int64)), pa.array(held[1])], ["gram", "n"])
-
-    counts = saved(training.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") > total // MAX_GRAMS).orderBy("gram").toArrow()
-    raw, places = packed(build(np.asarray(rows["gram"]).view(np.uint64), np.asarray(rows["n"]))) if len(rows) else packed(build(np.array([10], dtype=np.uint64), np.ones(1)))
-    name = f"trie-{uuid.uuid4().hex}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/models/{name}")
-    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
-    try:
-        for start in range(0, len(raw), 1 << 24):
-            stream.write(bytearray(raw[start : start + (1 << 24)]))
-    finally:
-        stream.close()
-    spark.sparkContext.addFile(path.toString())
-    return name, places
+        yield sums(*held)
+
+    counts = saved(training.select("text").mapInArrow(count, "shard int, gram long, n long").groupBy("shard", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    short = counts.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    pairs, pair_counts = np.asarray(short["pair"]).astype(np.uint64), np.asarray(short["n"])
+
+    def plant(table: pa.Table) -> pa.Table:
+        raw, places = packed(build(np.asarray(table["gram"]).astype(np.uint64), np.asarray(table["n"]), pairs, pair_counts))
+        return pa.table({"shard": table["shard"][:1], "layout": [json.dumps(places)], "trie": pa.array([raw], pa.binary())})
+
+    # A gram that was never seen gives a trie to shards without training text too.
+    unseen = training.sparkSession.range(shards).selectExpr("int(id) shard", "0L gram", "0L n")
+    return saved(counts.union(unseen).groupBy("shard").applyInArrow(plant, "shard int, layout string, trie binary"), "tries")
+
+
+def chunk_grams(column: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's distinct n-grams in order, their places when sorted by shard, and the shard of each of these."""
+    parts = slices(pa.RecordBatch.from_arrays([column], ["text"]))
+    distinct = np.unique(np.concatenate([np.unique(grams(part.column("text"))[0]) for part in parts]))
+    shard = shard_of(distinct, shards)
+    order = np.argsort(shard, kind="stable")
+    return distinct, order, shard[order]
+
+
+def gram_chances(chunks: DataFrame, tries: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """For each chunk and shard log10 of the probabilities of the chunk's n-grams, in their order."""
+
+    def ask(table: pa.Table) -> pa.Table:
+        distinct, order, shard = chunk_grams(table["text"].combine_chunks(), shards)
+        own, starts = np.unique(shard, return_index=True)
+        chunk, sent = table["chunk"][0].as_py(), distinct[order]
+        return pa.table({"chunk": pa.array([chunk] * len(own), pa.int32()), "shard": own, "block": pa.array([chunk // BLOCK_CHUNKS] * len(own), pa.int32()), "grams": pa.array([x.tobytes() for x in np.split(sent, starts[1:])], pa.binary())})
+
+    def answer(asked: pa.Table, planted: pa.Table) -> pa.Table:
+        trie = Trie.opened(planted["trie"][0].as_buffer(), json.loads(planted["layout"][0].as_py()))
+        keys = [np.frombuffer(x, dtype=np.uint64) for x in asked["grams"].to_pylist()]
+        distinct, place = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *keys]), return_inverse=True)
+        found = np.concatenate([np.empty(0), *(trie.chances(distinct[k : k + LOOKUP_GRAMS]) for k in range(0, len(distinct), LOOKUP_GRAMS))]).astype(np.float32)
+        edges = np.cumsum([0, *map(len, keys)])
+        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], "chances": pa.array([found[place[a:b]].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+
+    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, block int, grams binary")
+    planted = tries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return asked.groupBy("shard", "block").cogroup(planted.groupBy("shard", "block")).applyInArrow(answer, "chunk int, shard int, chances binary")
 
 
 def chunk_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,27 +171,34 @@ def scores(docs: DataFrame, training: Column) -> DataFrame:
     ship_package(spark)
     rows = texts(docs).withColumn("training", F.coalesce(training, F.lit(False)))
     size = text_bytes(rows)
-    name, places = model(rows.where("training"))
+    shards, number_of_chunks = groups_for(size, BUCKET_BYTES), groups_for(size, CHUNK_BYTES)
+    tries = model(rows.where("training"), shards)
     # Documents without an id are dealt out by their text.
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    chunks = rows.withColumn("chunk", F.pmod(key, F.lit(groups_for(size, CHUNK_BYTES))).cast("int"))
-    counts = saved(corpus_counts(chunks, groups_for(size, BUCKET_BYTES)), "word-counts")
+    chunks = rows.withColumn("chunk", F.pmod(key, F.lit(number_of_chunks)).cast("int"))
+    counts = saved(corpus_counts(chunks, shards), "word-counts")
     distinct, tokens = (int(x or 0) for x in counts.agg(F.sum("distinct"), F.sum("tokens")).first())
     scale = np.log10(tokens + SMOOTHING * (distinct + 1))
+    chances = gram_chances(chunks, tries, shards, groups_for(number_of_chunks, BLOCK_CHUNKS))
+    answers = counts.where("chunk is not null").select("chunk", F.lit("words").alias("of"), "bucket", F.col("counts").alias("values")).union(chances.select("chunk", F.lit("grams"), "shard", "chances"))
 
     def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, place, text = chunk_words(table["text"].combine_chunks())
-        found = np.frombuffer(b"".join(answers.sort_by("bucket")["counts"].to_pylist()), dtype=np.int64)[place]
+        column = table["text"].combine_chunks()
+        words, chances = (b"".join(answers.filter(pc.equal(answers["of"], of)).sort_by("bucket")["values"].to_pylist()) for of in ("words", "grams"))
+        _, place, text = chunk_words(column)
+        found = np.frombuffer(words, dtype=np.int64)[place]
         number = np.bincount(text, minlength=len(table))
-        trie, total = Trie.mapped(SparkFiles.get(name), places), []
-        for part in slices(pa.RecordBatch.from_arrays([table["text"].combine_chunks()], ["text"])):
+        known, order, _ = chunk_grams(column, shards)
+        chance, total = np.empty(len(known)), []
+        chance[order] = np.frombuffer(chances, dtype=np.float32)
+        for part in slices(pa.RecordBatch.from_arrays([column], ["text"])):
             keys, own = grams(part.column("text"))
             keys, at = np.unique(keys, return_inverse=True)
-            total.append(np.bincount(own, weights=trie.chances(keys)[at], minlength=part.num_rows))
+            total.append(np.bincount(own, weights=chance[np.searchsorted(known, keys)][at], minlength=part.num_rows))
         return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~np.asarray(table["training"])), "n_tokens": number, "n_known": np.bincount(text, weights=found > 0, minlength=len(table)).astype(np.int64), "train_tokens": np.full(len(table), tokens), "base_score": np.bincount(text, weights=np.log10(found + SMOOTHING), minlength=len(table)) - number * scale, "score": np.concatenate(total)})
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return chunks.groupBy("chunk").cogroup(counts.where("chunk is not null").groupBy("chunk")).applyInArrow(rate, schema)
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(rate, schema)
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each level holds its nodes' last bytes, their probability and back-off codes,
 and where each node's children begin on the next level.  These beginnings only
 grow, so they are stored in Elias-Fano form: low bits as they are, high bits in
-unary.  All arrays lie end to end in one file that readers map into memory.
+unary.  All arrays lie end to end in one string of bytes.
 """
 
 from __future__ import annotations
@@ -46,19 +46,24 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.bincount(codes, weights=values, minlength=256) / counts
 
 
-def build(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> list[dict[str, np.ndarray]]:
-    """Levels 0 (the root) to ``order`` from the counts of all n-grams of that order.
+def build(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, order: int = ORDER) -> list[dict[str, np.ndarray]]:
+    """Levels 0 (the root) to ``order`` from the counts of n-grams of that order.
 
     A gram is a number whose last byte is the one predicted.  Probabilities are
     Witten-Bell estimates, each mixed with that of the next shorter context.
+
+    ``grams`` may be a part of the corpus that holds all grams whose contexts
+    end in certain two bytes; the trie is then right for these.  The shorter
+    contexts are counted from ``pairs``, the two-byte grams of the whole corpus.
     """
-    keys, seen = [np.zeros(1, dtype=np.uint64)], [np.array([counts.sum()])]
+    keys, seen = [np.zeros(1, dtype=np.uint64)], [np.array([pair_counts.sum()])]
     for size in range(1, order + 1):
-        own, place = np.unique(grams & np.uint64((1 << 8 * size) - 1), return_inverse=True)
+        source, weights = (pairs, pair_counts) if size <= 2 else (grams, counts)
+        own, place = np.unique(source & np.uint64((1 << 8 * size) - 1), return_inverse=True)
         keys.append(own)
-        seen.append(np.bincount(place, weights=counts, minlength=len(own)))
+        seen.append(np.bincount(place, weights=weights, minlength=len(own)))
     for size in range(order, 1, -1):
-        # Contexts that only stand before a text's first bytes were never predicted themselves.
+        # Contexts that only stand before a text's first bytes, or were counted in another part, have no count here.
         missing = np.setdiff1d(keys[size] >> np.uint64(8), keys[size - 1])
         places = np.searchsorted(keys[size - 1], missing)
         keys[size - 1], seen[size - 1] = np.insert(keys[size - 1], places, missing), np.insert(seen[size - 1], places, 0)
@@ -98,9 +103,9 @@ class Trie:
     levels: list[dict[str, np.ndarray]]
 
     @classmethod
-    def mapped(cls, path: str, places: list[dict[str, tuple[int, int, str]]]) -> Trie:
-        """Open a file of ``packed`` arrays without reading it."""
-        raw = np.memmap(path, dtype=np.uint8, mode="r")
+    def opened(cls, packed_arrays: bytes | memoryview, places: list[dict[str, tuple[int, int, str]]]) -> Trie:
+        """The trie of ``packed`` arrays, without copying them."""
+        raw = np.frombuffer(packed_arrays, dtype=np.uint8)
         return cls([{name: raw[start : start + size * np.dtype(kind).itemsize].view(kind) for name, (start, size, kind) in level.items()} for level in places])
 
     def child(self, depth: int, node: np.ndarray, byte: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -99,6 +101,34 @@ def test_every_text_gets_scores(spark, docs):
     assert toxicity.score(docs, *toxicity.train(docs, labels)).where("score between 0 and 1").count() == len(TEXTS)
 
 
+def test_scores_match_plain_counts_in_any_number_of_shards(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 2000)
+    lines = [bytes(5) + b" ".join((text or "").encode().lower().split()) + b"\n" for text in TEXTS]
+    after: dict[bytes, Counter] = {}
+    for k, line in enumerate(lines):
+        for at in range(5, len(line) if k != 5 else 0):
+            for size in range(6):
+                after.setdefault(line[at - size : at], Counter())[line[at]] += 1
+
+    def chance(context, byte):
+        shorter = chance(context[1:], byte) if context else 1 / 257
+        seen = after.get(context, Counter())
+        return (seen[byte] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+
+    rows = {row.doc_id: row.score for row in language_model.scores(docs, language_model.F.col("doc_id") != 5).collect()}
+    for k, line in enumerate(lines):
+        assert rows[k] == pytest.approx(sum(math.log10(chance(line[at - 5 : at], line[at])) for at in range(5, len(line))), rel=0.02, abs=0.05)
+
+
+def test_rare_text_is_learned_beside_much_other_text(spark):
+    rare = "".join(chr(0x4E00 + k * k * 7 % 9973) for k in range(400))
+    rows = [(k, LONG * 3) for k in range(1000)] + [(1000, rare), (1001, rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sum(len(text) for _, text in rows) > 2 << 23
+    found = language_model.scores(docs, language_model.F.col("doc_id") != 1001).where("doc_id = 1001").first()
+    assert found.score > -0.6 * len(rare.encode())
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     for found in (repeats.without_repeats(none), line_dedup.without_repeats(none), simhash.near_duplicates(none), fingerprints.compared(none.select("doc_id", "text")), personal_data.personal_data(none)):
