@@ -42,7 +42,7 @@ def fingerprint(text: str, words: int = WORDS) -> int:
     starts = [0, *ends]
     spans = zip(starts, ends[size - 1 :])
     total, counts = len(parts) - size + 1, np.zeros(64, dtype=np.int64)
-    while hashes := [xxhash.xxh64_intdigest(joined[start : end - 1], SEED) for (start, end), _ in zip(spans, range(1 << 16))]:
+    while hashes := [xxhash.xxh64_intdigest(joined[start : end - 1], SEED) for _, (start, end) in zip(range(1 << 16), spans)]:
         bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         counts += bits.sum(axis=0, dtype=np.int64)
         if len(hashes) < 1 << 16:

@@ -56,6 +56,14 @@ def test_simhash_links_match_all_pairs(docs):
     assert rows == {k: (f"{bits[k]:016x}", group[k]) for k in range(len(bits))}
 
 
+def test_simhash_of_a_long_text_counts_every_shingle():
+    # So many words leave one bit just over half of the hashes.
+    words = [str(k) for k in range(131_222)]
+    hashes = [simhash.xxhash.xxh64_intdigest(" ".join(words[k : k + 4]), simhash.SEED) for k in range(len(words) - 3)]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(x >> bit & 1 for x in hashes) > len(hashes))
+    assert simhash.fingerprint(" ".join(words)) == expected
+
+
 def test_crowded_links_equal_grouped_links(spark, monkeypatch):
     rows = spark.createDataFrame([(k, x) for k, x in enumerate((0, 1, 15, 255, 1 << 40))], "doc_id long, bits long")
     plain = simhash.components(simhash.links(rows)).collect()
