@@ -199,7 +199,7 @@ def run_report(docs: DataFrame) -> DataFrame:
         "best.start",
         "best.length",
         "best.period",
-        F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
