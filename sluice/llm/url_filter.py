@@ -117,4 +117,5 @@ def found_in_long_list(possible: DataFrame, rules: DataFrame) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page under the standing site rules."""
-    return judged(read_table(spark, tables_dir, "pages"), spark.createDataFrame(SITE_RULES, "host string, path string, verdict string"))
+    rules = F.array(*[F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in SITE_RULES])
+    return judged(read_table(spark, tables_dir, "pages"), spark.range(1).select(F.inline(rules)))

@@ -113,3 +113,9 @@ def test_bloom_filter_passes_all_listed_and_few_others(spark):
     passed = [row.id for row in hashed if row.block in words and all(words[row.block][f"w{k}"] & row[f"b{k}"] for k in range(url_filter.WORDS))]
     assert len([x for x in passed if x < 20_000]) == 20_000
     assert len(passed) < 20_400
+
+
+def test_standing_rules_on_landed_pages(spark, sf001):
+    rows = url_filter.url_verdicts(spark, sf001).collect()
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(((page.page_id, *plain_verdict(page.url, url_filter.SITE_RULES)) for page in pages), key=str)
