@@ -80,16 +80,16 @@ def _summary_measures(count_col: str = "*") -> list[Column]:
     ]
 
 
-def daily_summary(lines: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ten-column daily summary from raw trip lines.
+def summary_fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """What the daily summary uses of raw trip lines, typed, and the columns to ``keep``.
 
     PickUpDate is the date in the first ten characters of the pickup text;
     PaymentType decodes the payment code compared as text, so ' 2' or '01'
     give NULL; the location and passenger count are digits-only integers and
-    the amounts ``decimal(10,2)``.  Each line joins every zone row with its
-    location id; unmatched lines drop.  Nothing is filtered or deduplicated.
+    the amounts ``decimal(10,2)``.
     """
-    typed = lines.select(
+    return lines.select(
+        *keep,
         parse_date_prefix("tpep_pickup_datetime").alias("PickUpDate"),
         payment_label_from_text("payment_type").alias("PaymentType"),
         parse_int("PULocationID", signed=False).alias("PULocationID"),
@@ -99,12 +99,23 @@ def daily_summary(lines: DataFrame, zones: DataFrame) -> DataFrame:
         parse_decimal("fare_amount").alias("fare_amount"),
         parse_decimal("total_amount").alias("total_amount"),
     )
-    zone = zones.select(
+
+
+def pickup_zones(zones: DataFrame) -> DataFrame:
+    return zones.select(
         F.col("LocationID").alias("PULocationID"),
         F.col("Borough").alias("PickUpBorough"),
         F.col("Zone").alias("PickUpZone"),
     )
-    joined = lookup(typed, zone, "PULocationID")
+
+
+def daily_summary(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ten-column daily summary from raw trip lines.
+
+    Each line joins every zone row with its location id; unmatched lines drop.
+    Nothing is filtered or deduplicated.
+    """
+    joined = lookup(summary_fields(lines), pickup_zones(zones), "PULocationID")
     return joined.groupBy(*SUMMARY_KEYS).agg(*_summary_measures()).select(
         *[c.name for c in DAILY_SUMMARY]
     )
