@@ -259,12 +259,12 @@ def staged_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def typed_trips(lines: DataFrame) -> DataFrame:
-    """The 17 declared fields, typed; anything unparseable is NULL, no line drops.
+def typed_trips(lines: DataFrame, *keep: str) -> DataFrame:
+    """The columns to ``keep`` and the 17 declared fields, typed; anything unparseable is NULL, no line drops.
 
     Date-times keep their time of day.
     """
-    out = []
+    out = [F.col(name) for name in keep]
     for c in TYPED_TRIPS:
         if c.dtype == "int":
             out.append(parse_int(c.name).alias(c.name))
@@ -943,6 +943,34 @@ def merge_summary_dates(
     return location
 
 
+def pooling_potential(lines: DataFrame, seconds: int = 300) -> DataFrame:
+    """Trips per pickup zone, and those that could have shared a taxi.
+
+    A trip is poolable when another one between the same two zones began at
+    most ``seconds`` earlier or later.  Lines that repeat a trip count once;
+    trips without a pickup time or a zone are left out.
+
+    Time is cut into slots of ``seconds``.  Two trips in one slot are poolable;
+    a trip alone in its slot can only meet the last one of the slot before or
+    the first one of the slot after.  So the number of trips and the first and
+    last pickup of each slot decide, and busy zones shrink before they move.
+    """
+    pickup = F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp"))
+    trips = typed_trips(lines.select(*TRIP_FIELDS).distinct()).select("PULocationID", "DOLocationID", pickup.alias("at")).dropna()
+    slots = trips.groupBy("PULocationID", "DOLocationID", F.floor(F.col("at") / seconds).alias("slot")).agg(
+        F.count("*").alias("trips"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    order = Window.partitionBy("PULocationID", "DOLocationID").orderBy("slot")
+    near = (F.col("first") - F.lag("last").over(order) <= seconds) | (F.lead("first").over(order) - F.col("last") <= seconds)
+    shared = slots.withColumn("poolable", F.when((F.col("trips") > 1) | near, F.col("trips")).otherwise(0))
+    totals = shared.groupBy("PULocationID").agg(F.sum("trips").alias("trips"), F.sum("poolable").alias("poolable_trips"))
+    return totals.withColumn("share", F.col("poolable_trips") / F.col("trips"))
+
+
+def pooling_potential_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pooling_potential(read_input(spark, tables_dir, "trip_records"))
+
+
 def unmatched_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Lines per pickup or drop-off zone id that matches no zone row.
 
