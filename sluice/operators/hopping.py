@@ -18,9 +18,7 @@ per-event rule.  It is computed here without ordering all events:
 earliest arrival per "slot" (the last window end each event closes) with a
 combinable aggregate; the suffix minimum then runs over distinct window ends
 only, block by block, and is joined back to the (event, window) pairs on
-``T``.  The result
-does not depend on how the events are split into micro-batches: a batch
-only needs the greatest event time seen before it (``prior_max_us``).
+``T``.
 """
 
 from __future__ import annotations
@@ -74,17 +72,12 @@ def counted_windows(
     hop_s: int,
     delay_s: int,
     closed: str = "right",
-    prior_max_us: int | None = None,
-    span_us: int | None = None,
 ) -> DataFrame:
     """(event, window) pairs that count under the arrival-order watermark.
 
     Adds ``_t_us`` (event time), ``_a_us`` (arrival time) and ``_end_us``
-    (window end, microseconds) to ``events``.  ``prior_max_us`` is the
-    greatest event time of events that arrived before these (earlier
-    micro-batches); ``None`` when there are none.  ``span_us`` is the
-    event-time span of ``events`` when the caller already knows it.  Events
-    with a NULL event time hold no window.
+    (window end, microseconds) to ``events``.  Events with a NULL event time
+    hold no window.
     """
     size_us, hop_us, delay_us = size_s * MICROS, hop_s * MICROS, delay_s * MICROS
     timed = events.where(F.col(event_time).isNotNull()).select(
@@ -97,9 +90,6 @@ def counted_windows(
         F.min("_a_us").alias("_slot_a")
     )
     pairs = timed.select("*", F.explode(window_ends(F.col("_t_us"), size_us, hop_us, closed)).alias("_end_us"))
-    if prior_max_us is not None:
-        # Windows already closed by earlier batches take no more events.
-        pairs = pairs.where(F.col("_end_us") > F.lit(prior_max_us - delay_us))
     ends = pairs.select("_end_us").distinct().unionByName(slots.select("_end_us")).distinct()
     # Suffix minimum over the distinct window ends, in blocks of consecutive
     # ends: a window inside each block, plus the minimum over later blocks
@@ -121,9 +111,8 @@ def counted_windows(
         .join(F.broadcast(later), "_block")
         .select("_end_us", F.least("_within", "_later").alias("_closed_at_us"))
     )
-    if span_us is None:
-        lo, hi = timed.agg(F.min("_t_us"), F.max("_t_us")).first()
-        span_us = 0 if lo is None else hi - lo
+    lo, hi = timed.agg(F.min("_t_us"), F.max("_t_us")).first()
+    span_us = 0 if lo is None else hi - lo
     # Window ends and slots lie within the event-time span widened by the
     # window, the delay and one hop, so this bounds the table's rows.
     max_rows = (span_us + size_us + delay_us + 2 * hop_us) // hop_us + 1

@@ -91,9 +91,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return typed.withColumn("amount", amount).withColumn("reason", reason).drop("_v", "_object")
 
 
-def parse_trades(messages: DataFrame) -> DataFrame:
-    """One typed trade per message holding a parseable trade time."""
-    return classify_messages(messages).where(F.col("trade_ts").isNotNull()).select(*TRADE_COLUMNS)
+def parse_trades(messages: DataFrame, *keep: str) -> DataFrame:
+    """One typed trade per message holding a parseable trade time, with the message columns to ``keep``."""
+    return classify_messages(messages).where(F.col("trade_ts").isNotNull()).select(*keep, *TRADE_COLUMNS)
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
@@ -129,10 +129,10 @@ def staged_trades(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def total_windows(trades: DataFrame, delay_s: int = DEFAULT_DELAY_S, prior_max_us: int | None = None) -> DataFrame:
+def total_windows(trades: DataFrame, delay_s: int = DEFAULT_DELAY_S) -> DataFrame:
     """Total amount and trade count per right-closed 30 s window, every 5 s."""
     pairs = counted_windows(
-        trades, "trade_ts", "enqueued_time", WINDOW_SIZE_S, WINDOW_HOP_S, delay_s, "right", prior_max_us
+        trades, "trade_ts", "enqueued_time", WINDOW_SIZE_S, WINDOW_HOP_S, delay_s, "right"
     )
     return pairs.groupBy("_end_us").agg(
         F.sum("amount").cast("decimal(38,6)").alias("TotalTradedAmount"),

@@ -9,18 +9,15 @@ own checkpoint:
 * windowed aggregates (hot path): totals, per ticker, per company and
   one-minute price bars.
 
-Redelivered copies of a message are identical, so the stream drops them with
-Spark's streaming deduplication on (message_id, enqueued_time) under an
-arrival-time watermark, which bounds its state.
-
-The windowed outputs apply the per-message watermark rule of
-``sluice.operators.hopping`` inside ``foreachBatch``.  Their state -- the
-greatest trade time seen and the partial aggregates of windows not yet final
--- is a small versioned table written per micro-batch id next to the output.
-A replayed batch (after a failure) rereads the previous version and
-overwrites its own outputs, so restarts neither lose nor double count; final
-windows are appended to the output when the watermark passes them, and
-``read_windows`` adds the still-open ones.
+Redelivered copies of a message are identical, so the stream keeps the first of
+each message_id.  A copy may come however late, so that state has no bound; for
+large streams set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB store, which keeps it on disk.
+
+Windowed outputs are computed from the table of parsed trades that the stream
+appends to.  Spark records which files belong to it, so a restart neither loses
+nor doubles a trade, and the windows follow the arrival order of the trades, not
+the micro-batches they came in.
 """
 
 from __future__ import annotations
@@ -37,18 +34,19 @@ from sluice.operators.lookup import bounded_broadcast
 from sluice.plans.trades import (
     DEFAULT_DELAY_S,
     MESSAGE_SCHEMA,
-    TRADE_COLUMNS,
     WINDOW_HOP_S,
     WINDOW_SIZE_S,
     bad_messages,
     parse_trades,
 )
 from sluice.sinks.fs import path_exists
+from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
 # Avro file format of Spark's bundled Avro data source.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 ARCHIVE_SCHEMA = MESSAGE_SCHEMA + ", capture_minute timestamp"
+TRADE_SCHEMA = "message_id bigint, enqueued_time timestamp, ticker string, quantity bigint, price decimal(18,6), trade_ts timestamp, amount decimal(38,6)"
 # Files the archive writes per arrival minute and micro-batch, at most.
 ARCHIVE_FILES_PER_MINUTE = 4
 
@@ -169,10 +167,9 @@ def start_rejects(stream: DataFrame, path: str, checkpoint: str, available_now:
 class WindowSpec:
     """How one windowed output groups, aggregates and presents its rows.
 
-    ``partial`` aggregates (event, window) pairs of one batch; ``merge``
-    combines partial rows of the same window (it must be associative);
-    ``present`` turns merged rows into output rows.  ``prepare`` may filter
-    or enrich the counted pairs before grouping (a lookup join, say).
+    ``measures`` aggregates the counted (trade, window) pairs and ``present``
+    turns them into output rows.  ``prepare`` may filter or enrich the pairs
+    before grouping (a lookup join, say).
     """
 
     size_s: int
@@ -180,8 +177,7 @@ class WindowSpec:
     delay_s: int
     closed: str
     keys: list[str]
-    partial: list[Column]
-    merge: list[Column]
+    measures: list[Column]
     present: list[Column]
     prepare: Callable[[DataFrame], DataFrame] | None = None
     event_time: str = "trade_ts"
@@ -196,7 +192,6 @@ def total_windows_spec(delay_s: int = DEFAULT_DELAY_S) -> WindowSpec:
         "right",
         [],
         [F.sum("amount").alias("s"), F.count(F.lit(1)).alias("c")],
-        [F.sum("s").alias("s"), F.sum("c").alias("c")],
         [
             F.col("s").cast("decimal(38,6)").alias("TotalTradedAmount"),
             F.col("c").cast("bigint").alias("TotalTradeCount"),
@@ -213,7 +208,6 @@ def ticker_windows_spec(delay_s: int = DEFAULT_DELAY_S) -> WindowSpec:
         "right",
         ["ticker"],
         [F.sum("amount").alias("s"), F.count(F.lit(1)).alias("c")],
-        [F.sum("s").alias("s"), F.sum("c").alias("c")],
         [
             "ticker",
             F.col("s").cast("decimal(38,6)").alias("TradedAmount"),
@@ -239,7 +233,6 @@ def company_windows_spec(snapshot_path: str, delay_s: int = DEFAULT_DELAY_S) ->
         "right",
         ["CompanyName"],
         [F.sum("amount").alias("s")],
-        [F.sum("s").alias("s")],
         [
             "CompanyName",
             F.col("s").cast("decimal(38,6)").alias("TradedAmount"),
@@ -266,14 +259,6 @@ def minute_bars_spec(delay_s: int = 60) -> WindowSpec:
             F.sum("quantity").alias("v"),
             F.count(F.lit(1)).alias("n"),
         ],
-        [
-            F.min("o").alias("o"),
-            F.max("cl").alias("cl"),
-            F.max("h").alias("h"),
-            F.min("l").alias("l"),
-            F.sum("v").alias("v"),
-            F.sum("n").alias("n"),
-        ],
         [
             "ticker",
             end_timestamp(F.col("_end_us") - F.lit(60 * MICROS)).alias("bar_start"),
@@ -288,154 +273,19 @@ def minute_bars_spec(delay_s: int = 60) -> WindowSpec:
     )
 
 
-def aggregate_windows(
-    trades: DataFrame, spec: WindowSpec, prior_max_us: int | None = None, span_us: int | None = None
-) -> DataFrame:
-    """Partial window aggregates of ``trades`` under the arrival-order watermark."""
-    pairs = counted_windows(
-        trades,
-        spec.event_time,
-        spec.arrival_time,
-        spec.size_s,
-        spec.hop_s,
-        spec.delay_s,
-        spec.closed,
-        prior_max_us,
-        span_us,
-    )
+def batch_windows(trades: DataFrame, spec: WindowSpec) -> DataFrame:
+    """The windows of ``trades`` with at least one trade that counts, open ones included."""
+    pairs = counted_windows(trades, spec.event_time, spec.arrival_time, spec.size_s, spec.hop_s, spec.delay_s, spec.closed)
     if spec.prepare is not None:
         pairs = spec.prepare(pairs)
-    return pairs.groupBy("_end_us", *spec.keys).agg(*spec.partial)
-
-
-def batch_windows(trades: DataFrame, spec: WindowSpec) -> DataFrame:
-    """The output of a windowed stream over a finished input, computed in batch."""
-    return aggregate_windows(trades, spec).select(*spec.present)
-
-
-class WindowedSink:
-    """``foreachBatch`` handler keeping open windows between micro-batches."""
-
-    def __init__(self, spec: WindowSpec, output: str, state: str):
-        self.spec = spec
-        self.output = output.rstrip("/")
-        self.state = state.rstrip("/")
-        # State versions this sink wrote in this process, oldest first.
-        self._written: list[int] = []
-
-    def _prune(self, spark: SparkSession, batch_id: int) -> None:
-        """Delete state versions this sink wrote itself that no replay can need.
-
-        A replay of batch N starts from the newest version before N, which may
-        be several batches old if those between had no trades.  Only versions
-        older than that are dropped.  Versions left by earlier runs are not touched.
-        """
-        start = max((v for v in self._written if v < batch_id), default=batch_id)
-        keep = [v for v in self._written if v >= start]
-        drop = [v for v in self._written if v < start]
-        if drop:
-            jvm = spark.sparkContext._jvm
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            for v in drop:
-                path = jvm.org.apache.hadoop.fs.Path(f"{self.state}/v={v}")
-                path.getFileSystem(conf).delete(path, True)
-        self._written = keep
-
-    def _previous(self, spark: SparkSession, batch_id: int):
-        versions = []
-        if path_exists(spark, self.state):
-            jvm = spark.sparkContext._jvm
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            root = jvm.org.apache.hadoop.fs.Path(self.state)
-            for st in root.getFileSystem(conf).listStatus(root):
-                name = st.getPath().getName()
-                if name.startswith("v=") and int(name[2:]) < batch_id:
-                    versions.append(int(name[2:]))
-        if not versions:
-            return None, None, None
-        latest = f"{self.state}/v={max(versions)}"
-        meta = spark.read.parquet(f"{latest}/meta").first()
-        windows = spark.read.parquet(f"{latest}/windows")
-        return meta["max_us"], meta["threshold_us"], windows
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spec = self.spec
-        prior_max, prior_threshold, prior_windows = self._previous(spark, batch_id)
-        trades = batch.where(F.col(spec.event_time).isNotNull()).persist()
-        try:
-            batch_min, batch_max = trades.agg(
-                F.min(F.unix_micros(spec.event_time)), F.max(F.unix_micros(spec.event_time))
-            ).first()
-            if batch_min is None:
-                # No trades (a batch run only to advance the dedup watermark):
-                # nothing closes, and the previous state version stays current.
-                return
-            span = batch_max - batch_min
-            partial = aggregate_windows(trades, spec, prior_max, span)
-            if prior_windows is not None:
-                open_rows = prior_windows.where(F.col("_end_us") > F.lit(prior_threshold))
-                merged = open_rows.unionByName(partial).groupBy("_end_us", *spec.keys).agg(*spec.merge)
-            else:
-                merged = partial
-            candidates = [m for m in (prior_max, batch_max) if m is not None]
-            new_max = max(candidates) if candidates else None
-            threshold = new_max - spec.delay_s * MICROS if new_max is not None else None
-            version = f"{self.state}/v={batch_id}"
-            merged.write.mode("overwrite").parquet(f"{version}/windows")
-            spark.createDataFrame(
-                [(new_max, threshold)], "max_us bigint, threshold_us bigint"
-            ).write.mode("overwrite").parquet(f"{version}/meta")
-            windows = spark.read.parquet(f"{version}/windows")
-            final = windows.where(F.col("_end_us") <= F.lit(threshold)) if threshold is not None else windows.limit(0)
-            final.select(*spec.present).write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}")
-            if batch_id not in self._written:
-                self._written.append(batch_id)
-            self._prune(spark, batch_id)
-        finally:
-            trades.unpersist()
-
-
-def start_windowed(
-    trades: DataFrame, spec: WindowSpec, output: str, state: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Start a windowed output over a stream of parsed trades."""
-    writer = (
-        trades.writeStream.foreachBatch(WindowedSink(spec, output, state))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return pairs.groupBy("_end_us", *spec.keys).agg(*spec.measures).select(*spec.present)
 
 
-def read_windows(spark: SparkSession, spec: WindowSpec, output: str, state: str, include_open: bool = True) -> DataFrame:
-    """Final windows emitted so far, plus (``include_open``) the still-open ones."""
-    output = output.rstrip("/")
-    parts = []
-    if path_exists(spark, output):
-        batches = [n for n in _children(spark, output) if n.startswith("batch=")]
-        if batches:
-            parts.append(spark.read.parquet(*[f"{output}/{b}" for b in batches]))
-    if include_open:
-        sink = WindowedSink(spec, output, state)
-        _, threshold, windows = sink._previous(spark, 1 << 62)
-        if windows is not None:
-            open_rows = windows.where(F.col("_end_us") > F.lit(threshold)) if threshold is not None else windows
-            parts.append(open_rows.select(*spec.present))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    return [st.getPath().getName() for st in root.getFileSystem(conf).listStatus(root)]
+def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
+    """The trades that ``start_parsed`` appended to ``path``; none if the stream had no message yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TRADE_SCHEMA)
+    return spark.read.schema(TRADE_SCHEMA).parquet(path)
 
 
 def trade_monitor(
@@ -443,36 +293,28 @@ def trade_monitor(
     source: DataFrame,
     companies: DataFrame,
     root: str,
-    delay_s: int = DEFAULT_DELAY_S,
     available_now: bool = False,
 ) -> dict[str, StreamingQuery]:
-    """Start the hot and cold paths over one message stream.
+    """Start the hot and cold paths over one message stream, each with its own checkpoint.
 
-    Takes the companies snapshot once, then starts the raw archive, the
-    window totals and the per-company windows, each with its own checkpoint.
+    Takes the companies snapshot once, then starts the raw archive and the
+    table of trades.  ``monitor_windows`` shows the windows at any time.
     """
     snapshot = f"{root}/snapshot/companies"
     if not path_exists(spark, snapshot):
         companies.select("StockTicker", "CompanyName").write.parquet(snapshot)
-    trades = parse_trades(unique_messages(source))
     return {
         "archive": start_archive(source, f"{root}/archive", f"{root}/checkpoints/archive", available_now),
-        "totals": start_windowed(
-            trades,
-            total_windows_spec(delay_s),
-            f"{root}/out/totals",
-            f"{root}/state/totals",
-            f"{root}/checkpoints/totals",
-            available_now,
-        ),
-        "by_company": start_windowed(
-            trades,
-            company_windows_spec(snapshot, delay_s),
-            f"{root}/out/by_company",
-            f"{root}/state/by_company",
-            f"{root}/checkpoints/by_company",
-            available_now,
-        ),
+        "trades": start_parsed(source, f"{root}/trades", f"{root}/checkpoints/trades", available_now),
+    }
+
+
+def monitor_windows(spark: SparkSession, root: str, delay_s: int = DEFAULT_DELAY_S) -> dict[str, DataFrame]:
+    """The monitor's total and per-company windows, from the trades that arrived so far."""
+    trades = read_trade_table(spark, f"{root}/trades")
+    return {
+        "totals": batch_windows(trades, total_windows_spec(delay_s)),
+        "by_company": batch_windows(trades, company_windows_spec(f"{root}/snapshot/companies", delay_s)),
     }
 
 
@@ -488,7 +330,7 @@ def read_landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_stream(spark, f"{tables_dir}/{name}") if status.isDirectory() else read_message_stream(spark, tables_dir, name)
 
 
-def _drain(query: StreamingQuery) -> None:
+def drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -497,19 +339,19 @@ def _drain(query: StreamingQuery) -> None:
 def stream_parse_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed trades from the stream (a restart resumes from the checkpoint)."""
     run = Run(spark, "trade_stream_parse")
-    _drain(start_parsed(read_landed_messages(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
-    return spark.read.parquet(run.path("out")).select(*TRADE_COLUMNS)
+    drain(start_parsed(read_landed_messages(spark, tables_dir), run.path("out"), run.path("checkpoint"), True))
+    return read_trade_table(spark, run.path("out"))
 
 
 def bad_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_bad_messages")
-    _drain(start_rejects(read_landed_messages(spark, tables_dir), run.path("rejects"), run.path("checkpoint"), True))
+    drain(start_rejects(read_landed_messages(spark, tables_dir), run.path("rejects"), run.path("checkpoint"), True))
     return spark.read.parquet(run.path("rejects")).select("message_id", "enqueued_time", "body", "reason")
 
 
 def archive_capture_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_archive_capture")
-    _drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
+    drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
     return read_archive(spark, run.path("archive"))
 
 
@@ -520,63 +362,35 @@ def archive_scan(spark: SparkSession, archive: str, start=None, end=None) -> Dat
 
 def archive_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_archive_scan")
-    _drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
+    drain(start_archive(read_landed_messages(spark, tables_dir), run.path("archive"), run.path("checkpoint"), True))
     return archive_scan(spark, run.path("archive"))
 
 
-def _windowed_query(spark: SparkSession, tables_dir: str, job: str, spec_fn) -> DataFrame:
+def _windowed_query(spark: SparkSession, tables_dir: str, job: str, spec: WindowSpec) -> DataFrame:
     run = Run(spark, job)
-    spec = spec_fn(run)
-    trades = parse_trades(unique_messages(read_landed_messages(spark, tables_dir)))
-    _drain(start_windowed(trades, spec, run.path("out"), run.path("state"), run.path("checkpoint"), True))
-    result = read_windows(spark, spec, run.path("out"), run.path("state"))
-    if result is None:
-        return batch_windows(trades.sparkSession.createDataFrame([], trades.schema), spec)
-    return result
+    drain(start_parsed(read_landed_messages(spark, tables_dir), run.path("trades"), run.path("checkpoint"), True))
+    return batch_windows(read_trade_table(spark, run.path("trades")), spec)
 
 
 def total_windows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _windowed_query(spark, tables_dir, "trade_total_windows", lambda run: total_windows_spec())
+    return _windowed_query(spark, tables_dir, "trade_total_windows", total_windows_spec())
 
 
 def ticker_windows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _windowed_query(spark, tables_dir, "trade_ticker_windows", lambda run: ticker_windows_spec())
+    return _windowed_query(spark, tables_dir, "trade_ticker_windows", ticker_windows_spec())
 
 
 def minute_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _windowed_query(spark, tables_dir, "trade_minute_bars", lambda run: minute_bars_spec())
+    return _windowed_query(spark, tables_dir, "trade_minute_bars", minute_bars_spec())
 
 
 def monitor_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start the whole monitor (archive, totals, per company); return the company output."""
-    from sluice.sources.tables import read_input
-
+    """Run the whole monitor over the landed messages, write its totals and return its company windows."""
     run = Run(spark, "trade_monitor")
     companies = read_input(spark, tables_dir, "companies")
     queries = trade_monitor(spark, read_landed_messages(spark, tables_dir), companies, run.root, available_now=True)
     for q in queries.values():
-        _drain(q)
-    spec = company_windows_spec(run.path("snapshot", "companies"))
-    return read_windows(spark, spec, run.path("out", "by_company"), run.path("state", "by_company"))
-
-
-__all__ = [
-    "TRADE_COLUMNS",
-    "WindowSpec",
-    "WindowedSink",
-    "aggregate_windows",
-    "batch_windows",
-    "company_windows_spec",
-    "minute_bars_spec",
-    "read_archive",
-    "read_message_stream",
-    "read_windows",
-    "start_archive",
-    "start_parsed",
-    "start_rejects",
-    "start_windowed",
-    "ticker_windows_spec",
-    "total_windows_spec",
-    "trade_monitor",
-    "unique_messages",
-]
+        drain(q)
+    windows = monitor_windows(spark, run.root)
+    windows["totals"].write.parquet(run.path("totals"))
+    return windows["by_company"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from sluice.functions.parse import parse_datetime, parse_int
 from sluice.streaming import trades as streams
@@ -22,13 +21,12 @@ def test_late_message_is_kept(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 4
 
 
-def test_prune_keeps_the_version_a_replay_starts_from(spark, scratch):
-    sink = streams.WindowedSink(streams.total_windows_spec(), f"{scratch}/out", f"{scratch}/state")
-    for version in (0, 2):
-        os.makedirs(f"{scratch}/state/v={version}")
-    sink._written = [0, 2]
-    sink._prune(spark, 2)
-    assert os.path.isdir(f"{scratch}/state/v=0")
+def test_stream_without_messages_gives_no_windows(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/trade_messages.parquet").where("false").write.parquet(f"{scratch}/trade_messages.parquet")
+    spark.read.parquet(f"{sf001}/companies.parquet").write.parquet(f"{scratch}/companies.parquet")
+    for query in (streams.monitor_query, streams.total_windows_query, streams.minute_bars_query):
+        assert query(spark, scratch).collect() == []
+    assert streams.read_trade_table(spark, f"{scratch}/nothing").count() == 0
 
 
 def test_folder_table_gives_the_same_rows(spark, sf001, scratch):

@@ -171,8 +171,7 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
 
     def run_available():
         src = streams.read_message_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-        parsed = trades.parse_trades(streams.unique_messages(src))
-        q = streams.start_windowed(parsed, spec, run.path("out"), run.path("state"), run.path("cp"), available_now=True)
+        q = streams.start_parsed(src, run.path("trades"), run.path("cp"), available_now=True)
         q.awaitTermination()
 
     def land(i):
@@ -186,7 +185,7 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
     land(2)
     land(3)
     run_available()
-    got = streams.read_windows(spark, spec, run.path("out"), run.path("state"))
+    got = streams.batch_windows(streams.read_trade_table(spark, run.path("trades")), spec)
     expected = trades.total_windows(trades.read_trades(spark, tables))
     def key(r):
         return (r["WindowDateTime"], r["TotalTradedAmount"], r["TotalTradeCount"])
@@ -294,13 +293,10 @@ def test_monitor_outputs_equal_batch(spark, sf001):
     for q in streams.trade_monitor(spark, source, companies, run.root, available_now=True).values():
         q.awaitTermination()
     parsed = trades.read_trades(spark, sf001)
-    by_company = streams.read_windows(
-        spark, streams.company_windows_spec(run.path("snapshot", "companies")), run.path("out", "by_company"), run.path("state", "by_company")
-    )
+    windows = streams.monitor_windows(spark, run.root)
     expected = streams.batch_windows(parsed, streams.company_windows_spec(run.path("snapshot", "companies")))
-    assert Counter(map(tuple, by_company.collect())) == Counter(map(tuple, expected.collect()))
-    totals = streams.read_windows(spark, streams.total_windows_spec(), run.path("out", "totals"), run.path("state", "totals"))
-    assert Counter(map(tuple, totals.collect())) == Counter(map(tuple, trades.total_windows(parsed).collect()))
+    assert Counter(map(tuple, windows["by_company"].collect())) == Counter(map(tuple, expected.collect()))
+    assert Counter(map(tuple, windows["totals"].collect())) == Counter(map(tuple, trades.total_windows(parsed).collect()))
     archived = streams.read_archive(spark, run.path("archive"))
     assert archived.count() == read_input(spark, sf001, "trade_messages").select("message_id").distinct().count()
 
