@@ -59,6 +59,7 @@ from sluice.sinks.warehouse import (
 from sluice.sinks.balanced import file_row_counts, write_balanced
 from sluice.sources.csv import read_csv_drift
 from sluice.sources.tables import read_input
+from sluice.sources.views import register_views
 from sluice.workspace import Run
 
 SUMMARY_KEYS = ["PickUpDate", "PickUpBorough", "PickUpZone", "PaymentType"]
@@ -471,6 +472,53 @@ def refresh_curated_partitions(
     return months
 
 
+def load_audit(lines: DataFrame, zones: DataFrame, curated: DataFrame, year: int = 2019) -> DataFrame:
+    """What became of every landed line, per pickup month: rejected by which rule, or curated.
+
+    The first rule that applies decides, in the order of the columns.
+    ``table_rows`` counts the month's rows in the ``curated`` table itself: more
+    than ``curated_lines`` only if a zone is listed twice.
+    """
+    known = bounded_broadcast(zones.select("LocationID").distinct())
+    typed = lines.select(
+        parse_datetime("tpep_pickup_datetime").alias("pickup"),
+        parse_int("passenger_count").alias("passengers"),
+        parse_int("PULocationID").alias("PULocationID"),
+        parse_int("DOLocationID").alias("DOLocationID"),
+    )
+    for role in ("PULocationID", "DOLocationID"):
+        typed = typed.join(known.select(F.col("LocationID").alias(f"known_{role}")), F.col(role) == F.col(f"known_{role}"), "left")
+    outcome = (
+        F.when(F.coalesce(F.col("passengers") <= 0, F.lit(True)), "bad_passengers")
+        .when(F.coalesce(F.year("pickup") != year, F.lit(True)), "bad_year")
+        .when(F.col("known_PULocationID").isNull() | F.col("known_DOLocationID").isNull(), "bad_zone")
+        .otherwise("curated_lines")
+    )
+    outcomes = ["bad_passengers", "bad_year", "bad_zone", "curated_lines"]
+    months = typed.select(F.date_format("pickup", "yyyy-MM").alias("pickup_month"), outcome.alias("outcome")).groupBy("pickup_month").agg(
+        F.count("*").alias("landed_lines"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+    )
+    stored = curated.groupBy(F.col("PickUpYearMonth").alias("pickup_month")).agg(F.count("*").alias("table_rows"))
+    return months.join(stored, "pickup_month", "left").fillna(0, ["table_rows"])
+
+
+# How trips move between kinds of zone.
+SERVICE_ZONE_FLOWS = """
+SELECT pickup.service_zone AS pickup_service_zone, dropoff.service_zone AS dropoff_service_zone,
+       count(*) AS trips, avg(trips.trip_distance) AS avg_distance
+FROM trips
+JOIN zones AS pickup ON trips.PULocationID = pickup.LocationID
+JOIN zones AS dropoff ON trips.DOLocationID = dropoff.LocationID
+GROUP BY ALL
+"""
+
+
+def lake_sql_query(spark: SparkSession, tables_dir: str, statement: str = SERVICE_ZONE_FLOWS) -> DataFrame:
+    """The result of any SQL query over the typed trip lines, ``trips``, and the zone lookup, ``zones``."""
+    register_views({"trips": typed_trips(read_input(spark, tables_dir, "trip_records")), "zones": read_input(spark, tables_dir, "taxi_zones")})
+    return spark.sql(statement)
+
+
 def curated_for_year(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
     """The curated rows of ``year`` straight from the landed tables."""
     return curate_trips(

@@ -4,10 +4,8 @@
 so output sizes can differ by up to the number of input partitions.  Here
 every row gets a dense global index (per-partition counts, a prefix sum over
 the few partitions, and the row's position inside its partition taken from
-``monotonically_increasing_id``); row ``i`` goes to file ``i mod n``.  To land
-file ``j`` in shuffle partition ``j`` exactly, each ``j`` is mapped to a key
-whose Murmur3 hash (the one Spark's hash partitioning uses) falls in bucket
-``j``.  Only per-partition counts and ``n`` keys are broadcast.
+``monotonically_increasing_id``); row ``i`` goes to partition ``i mod n``, and
+each partition becomes one file.  Only the per-partition counts are broadcast.
 """
 
 from __future__ import annotations
@@ -18,24 +16,8 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def _bucket_keys(spark, n: int) -> DataFrame:
-    """One key per bucket ``j`` in ``0..n-1`` with ``pmod(hash(key), n) == j``."""
-    span = 16 * n
-    while True:
-        keys = (
-            spark.range(0, span)
-            .select(F.col("id").alias("_key"), F.pmod(F.hash("id"), F.lit(n)).alias("_file"))
-            .groupBy("_file")
-            .agg(F.min("_key").alias("_key"))
-        )
-        if keys.count() == n:
-            return keys
-        span *= 4
-
-
 def write_balanced(df: DataFrame, path: str, n: int) -> None:
     """Write ``df`` as exactly ``n`` Parquet files whose row counts differ by at most one."""
-    spark = df.sparkSession
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _ROW_BITS)
     row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
@@ -43,11 +25,9 @@ def write_balanced(df: DataFrame, path: str, n: int) -> None:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     indexed = tagged.withColumn("_part", part).withColumn("_row", row).join(F.broadcast(offsets), "_part")
-    placed = indexed.withColumn("_file", F.pmod(F.col("_offset") + F.col("_row"), F.lit(n)))
-    keyed = placed.join(F.broadcast(_bucket_keys(spark, n)), "_file")
     (
-        keyed.repartition(n, "_key")
-        .drop("_mid", "_part", "_row", "_offset", "_file", "_key")
+        indexed.repartitionById(n, F.pmod(F.col("_offset") + F.col("_row"), F.lit(n)).cast("int"))
+        .drop("_mid", "_part", "_row", "_offset")
         .write.mode("errorifexists")
         .parquet(path)
     )

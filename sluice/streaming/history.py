@@ -20,6 +20,7 @@ from sluice.operators.hopping import MICROS, end_timestamp, window_ends
 from sluice.plans.trades import TRADE_COLUMNS, WINDOW_HOP_S, WINDOW_SIZE_S, parse_trades
 from sluice.sinks.fs import path_exists
 from sluice.sinks.warehouse import stage
+from sluice.sources.files import unseen_files
 from sluice.streaming.trades import (
     ARCHIVE_SCHEMA,
     AVRO_FORMAT,
@@ -54,9 +55,7 @@ def extend_index(spark: SparkSession, archive: str, index: str) -> int:
     readable trade gets no times and is never opened again.
     """
     messages = _archived(spark, archive)
-    known = {row.file for row in read_index(spark, index).select("file").collect()}
-    # Rows name a local file as file:/path, the file list as file:///path.
-    new = [file for file in (name.replace(":///", ":/") for name in messages.inputFiles()) if file not in known]
+    new = unseen_files(messages, read_index(spark, index))
     if new:
         files = messages.where(F.col("_metadata.file_path").isin(new)).select("*", F.col("_metadata.file_path").alias("file"))
         times = files.select("file", "capture_minute").distinct().join(
