@@ -81,10 +81,13 @@ def test_resent_messages_that_are_no_trades_are_left_out(spark):
 
 
 def test_one_json_value_and_nothing_after_it(spark):
-    good = ['{"a": 1}', ' {"a": [1, {"b": "}]"}]}\n', "[1, 2]", "3"]
-    bad = [None, "", "ping", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}}', '{"a": 1}] [', '{"a": 1}, "b": 2', '{"a": 1, "a": 2}']
+    good = ['{"a": 1}', ' {"a": [1, {"b": "}]"}]}\n', "[1, 2]", "3", '{"a": 1, "a": 2}']
+    bad = [None, "", "ping", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}}', '{"a": 1}] [', '{"a": 1}, "b": 2']
     rows = spark.createDataFrame([(text,) for text in good + bad], "text string").select("text", json_value("text").isNotNull().alias("ok"))
     assert {r.text for r in rows.collect() if r.ok} == set(good)
+    repeated = rows.where("text like '%, \"a\"%' and ok").select(json_value("text").alias("doc")).first().doc
+    # Of a repeated name the last value counts.
+    assert repeated.toPython() == {"a": 2}
 
 
 def test_tag_bands_take_the_highest_confidence(spark):
