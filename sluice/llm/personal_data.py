@@ -66,7 +66,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 def patterned(text: str) -> list[Span]:
     """The spans that patterns settle, by start and then kind."""
     found = [Span(start, 0, end) for start, end in emails(text)]
-    found += [Span(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split("."))]
+    found += [Span(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(x) < 4 and int(x or "0") <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 14:
             digits = re.sub("[^0-9]", "", match[0])

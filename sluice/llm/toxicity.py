@@ -6,9 +6,10 @@ much likelier it is in toxic than in clean documents), and a logistic
 regression is fitted on the scaled features.  Presence, not frequency, counts:
 one insult weighs the same in a short and in a very long text.
 
-The ratios come from all labelled training documents.  The regression is
-fitted on about ``MAX_FIT_ROWS`` of them at most, chosen by a hash of their ids, on
-the ``MAX_FEATURES`` n-grams that separate the classes best.
+The ratios come from all labelled training documents, and every n-gram that
+these hold has a weight.  The regression is fitted on about ``MAX_FIT_ROWS`` of
+them at most, chosen by a hash of their ids; its weights are then drawn towards
+their mean, so that an n-gram too rare for that sample still counts by its ratio.
 """
 
 from __future__ import annotations
@@ -18,33 +19,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import IS_SPACE, LOWER, flat, map_batches, read_table, saved, texts
+from sluice.llm.common import IS_SPACE, LOWER, flat, map_batches, mix, read_table, saved, texts
 
 SIZES = (3, 4, 5)
 TABLE_BITS = 20
-MAX_FEATURES = 5_000
-MAX_FIT_ROWS = 20_000
+MAX_FIT_ROWS = 3_000
+# How much of a weight is its own, the rest being the mean of all weights.
+OWN_SHARE = 0.9
+# A feature's counts are smoothed with this many documents that hold it as often as all do.
+PRIOR_DOCUMENTS = 20
+# From this many standard errors between the classes on, a ratio counts in full.
+SURE = 5
 THRESHOLD = 0.3
 # Lower case, and any white space as a blank: line breaks carry no meaning here.
 LETTERS = np.where(IS_SPACE, np.uint8(32), LOWER)
 
 
-def features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, feature) pairs of the n-grams within each text, sorted.
-
-    With ``wanted``, a flag for each feature, only those are looked for.
-    """
+def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text number, feature) pairs of the n-grams within each text, sorted."""
     data, offsets = flat(column)
-    codes = LETTERS[data].astype(np.uint64)
+    # Bytes other than these begin a character.
+    begins = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    codes, offsets = np.frombuffer(LETTERS[data].tobytes().decode().encode("utf-32-le"), dtype="<u4").astype(np.uint64), begins[offsets]
     found = []
     rolling = codes.copy()
     for size in range(2, max(SIZES) + 1):
-        rolling = (rolling[:-1] << np.uint64(8)) | codes[size - 1 :] if len(rolling) > 1 else rolling[:0]
+        rolling = rolling[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :] if len(rolling) > 1 else rolling[:0]
         if size not in SIZES:
             continue
-        keys = (rolling * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        keys >>= np.uint64(64 - TABLE_BITS)
-        at = np.arange(len(keys)) if wanted is None else np.flatnonzero(wanted[keys])
+        keys = mix(rolling + np.uint64(size)) >> np.uint64(64 - TABLE_BITS)
+        at = np.arange(len(keys))
         text = np.searchsorted(offsets, at, side="right") - 1
         whole = at + size <= offsets[text + 1]
         found.append((text[whole].astype(np.uint64) << np.uint64(TABLE_BITS)) | keys[at[whole]])
@@ -72,6 +76,15 @@ def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return toxic, clean
 
 
+def log_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How much likelier each feature is in toxic documents, as a logarithm; small where chance may explain it."""
+    share = (toxic + clean) / (n_toxic + n_clean)
+    toxic_share, clean_share = ((own + PRIOR_DOCUMENTS * share + 1e-9) / (n + PRIOR_DOCUMENTS) for own, n in ((toxic, n_toxic), (clean, n_clean)))
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n_toxic + 1 / n_clean))
+    sure = np.abs(toxic / n_toxic - clean / n_clean) / error
+    return np.log(toxic_share / clean_share) * np.minimum(1, sure / SURE) ** 4
+
+
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """A weight for each feature and the intercept, from rows with ``doc_id, text, toxic`` (0 or 1).
 
@@ -84,40 +97,35 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     if not n_toxic or not n_clean:
         return weights, float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     toxic, clean = class_counts(labelled)
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    apart = np.abs(toxic / n_toxic - clean / n_clean) * np.abs(ratio)
-    chosen = np.argsort(-apart, kind="stable")[:MAX_FEATURES]
-    chosen = chosen[apart[chosen] > 0]
-    wanted = np.zeros(1 << TABLE_BITS, dtype=bool)
-    wanted[chosen] = True
+    ratio = log_ratios(toxic, clean, n_toxic, n_clean)
 
     def select(batch: pa.RecordBatch):
-        text, feature = features(batch.column("text"), wanted)
+        text, feature = features(batch.column("text"))
         ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32())), batch.column("toxic").cast(pa.int32())], ["features", "toxic"])
 
-    rows = map_batches(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (MAX_FIT_ROWS << 20) // (n_toxic + n_clean)), select, "features array<int>, toxic int").toArrow().combine_chunks()
-    lists = rows["features"].combine_chunks() if rows["features"].num_chunks != 1 else rows["features"].chunk(0)
-    slot = np.zeros(1 << TABLE_BITS, dtype=np.int64)
-    slot[chosen] = np.arange(len(chosen))
-    feature = slot[np.asarray(lists.flatten())]
-    row = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-    found, intercept = logistic(row, feature, ratio[chosen], np.asarray(rows["toxic"]).astype(float))
-    weights[chosen] = found * ratio[chosen]
+    rows = map_batches(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (MAX_FIT_ROWS << 20) // (n_toxic + n_clean)), select, "features array<int>, toxic int").toArrow()
+    found, intercept = logistic([np.asarray(own.values) for own in rows["features"]], np.asarray(rows["toxic"]).astype(float), ratio)
+    seen = toxic + clean > 0
+    mean = np.abs(found[found != 0]).mean() if found.any() else 0
+    weights[seen] = ((1 - OWN_SHARE) * mean + OWN_SHARE * found[seen]) * ratio[seen]
     return weights, intercept
 
 
-def logistic(row: np.ndarray, feature: np.ndarray, scale: np.ndarray, label: np.ndarray, steps: int = 150, decay: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Logistic regression on the features ``scale`` of each row, by gradient steps with adapted rates."""
-    weights, moment, square = (np.zeros(len(scale) + 1) for _ in range(3))
+def logistic(rows: list[np.ndarray], label: np.ndarray, scale: np.ndarray, passes: int = 20, at_once: int = 200, decay: float = 1e-2) -> tuple[np.ndarray, float]:
+    """Logistic regression on the features of ``rows``, each as large as its ``scale``, by gradient steps with adapted rates."""
+    weights, square = np.zeros(len(scale) + 1), np.full(len(scale) + 1, 1e-6)
     weights[-1] = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5))
-    for step in range(1, steps + 1):
-        margin = np.bincount(row, weights=(weights[:-1] * scale)[feature], minlength=len(label)) + weights[-1]
-        error = (sigmoid(margin) - label) / len(label)
+    order = np.random.default_rng(0).permutation(len(rows))
+    for start in [*range(0, len(rows), at_once)] * passes:
+        some = order[start : start + at_once]
+        feature = np.concatenate([rows[k] for k in some])
+        row = np.repeat(np.arange(len(some)), [len(rows[k]) for k in some])
+        margin = np.bincount(row, weights=(weights[:-1] * scale)[feature], minlength=len(some)) + weights[-1]
+        error = (sigmoid(margin) - label[some]) / len(some)
         slope = np.append(np.bincount(feature, weights=error[row], minlength=len(scale)) * scale + decay * weights[:-1], error.sum())
-        moment = 0.9 * moment + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope**2
-        weights -= 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        square += slope**2
+        weights -= 0.02 * slope / np.sqrt(square)
     return weights[:-1], float(weights[-1])
 
 
@@ -127,10 +135,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def score(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; an empty text gets the intercept's score."""
-    wanted = weights != 0
-
     def rate(batch: pa.RecordBatch):
-        text, feature = features(batch.column("text"), wanted)
+        text, feature = features(batch.column("text"))
         total = np.bincount(text, weights=weights[feature], minlength=batch.num_rows) + intercept
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sigmoid(total))], ["doc_id", "score"])
 
@@ -139,10 +145,8 @@ def score(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
 
 def accepted(docs: DataFrame, weights: np.ndarray, intercept: float, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, whole, that score below ``threshold``."""
-    wanted = weights != 0
-
     def keep(batch: pa.RecordBatch):
-        text, feature = features(batch.column("text"), wanted)
+        text, feature = features(batch.column("text"))
         total = np.bincount(text, weights=weights[feature], minlength=batch.num_rows) + intercept
         yield batch.filter(pa.array(sigmoid(total) < threshold))
 

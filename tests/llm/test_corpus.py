@@ -151,3 +151,18 @@ def test_cached_words_encode_as_the_whole_text_does():
     for text in [*odd, *(text or "" for text in TEXTS)]:
         expected = coder.encode(text, add_special_tokens=False).ids
         assert packing.encoded(text, definition) == b"".join(x.to_bytes(4, "little") for x in expected), text
+
+
+def test_a_rare_insult_decides_the_score(spark):
+    # The words are made up for the test: "grumblefex" stands for an insult that few documents hold.
+    docs = [(k, f"{LONG[k % 700 : k % 700 + 900]} {'you grumblefex' if k % 100 == 0 else 'see you soon'} {'snorkwit' if k % 10 == 5 else ''} été") for k in range(2000)]
+    texts = spark.createDataFrame([*docs, (5000, f"{LONG} what a grumblefex"), (5001, f"{LONG} what a day")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 100 == 0 or k % 10 == 5)) for k in range(2000)], "doc_id long, toxic int")
+    scores = {row.doc_id: row.score for row in toxicity.score(texts, *toxicity.train(texts, labels)).where("doc_id >= 5000").collect()}
+    assert scores[5001] < toxicity.THRESHOLD < scores[5000]
+
+
+def test_long_runs_of_digits_are_no_address(spark):
+    texts = ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "1.2.3." + "0" * 6000]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.n_ip for row in rows} == {0: 1, 1: 0, 2: 1}
