@@ -9,8 +9,9 @@ The join is exact.  Each set is ordered by the words' rarity over all lines;
 matching sets must share a word among their first few (the prefix), have
 similar sizes, and leave room behind the shared word for enough others.  Only
 pairs that pass all three are compared in full.  Equal sets are merged first.
-A line looks back only until one earlier line passes the filters; the few lines
-whose partner then turns out too different meet all others.
+A line looks back only until ``PARTNERS`` earlier lines pass the filters, and is
+compared with the likeliest first.  The few lines for which all of these turn
+out too different, though there may be more, meet all others.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sluice.llm.common import LOWER, flat, groups_for, map_batches, mix, read_table, saved, shuffles_freed, span_hashes, text_bytes, texts, word_spans
+from sluice.llm.common import LOWER, SPACES, flat, groups_for, map_batches, mix, read_table, saved, shuffles_freed, span_hashes, text_bytes, texts, word_spans
 from sluice.workspace import Run, ship_package
 
 SIMILARITY = 0.8
 RARITY_BITS = 18
 SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
+PARTNERS = 4
 GROUP_BYTES = 16 * 1024 * 1024
 # Rows of the word index, and pairs or words of pairs, that a task works on at a time.
 INDEX_ROWS = 100_000
@@ -64,8 +68,8 @@ def rarity(docs: DataFrame) -> np.ndarray:
 def line_sets(docs: DataFrame) -> DataFrame:
     """Every distinct set of words with its first place: ``id, place, words, sketch``.
 
-    A word is 32 bits: its slot's rank and some of its hash, so words in order
-    are words by rarity.  The sketch flips a bit for each word: sets differ in at
+    A word is 64 bits: its slot's rank and the rest of its hash, so words in
+    order are words by rarity.  The sketch flips a bit for each word: sets differ in at
     least as many words as their sketches in bits.  Sets of more than 64 words
     use all four parts of it, others the first; the parts' exclusive or is the
     sketch that the first alone would hold.
@@ -78,24 +82,28 @@ def line_sets(docs: DataFrame) -> DataFrame:
         words, starts, offsets, breaks = words_of(batch.column("text"))
         first = np.union1d(offsets[:-1], breaks + 1)
         line = np.searchsorted(first, starts, side="right") - 1
-        keep = (1 << 32 - RARITY_BITS) - 1
-        keys = np.sort((line.astype(np.uint64) << np.uint64(32)) | (ranks.value[slots(words)] << np.uint64(32 - RARITY_BITS)) | (words & np.uint64(keep)))
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        keys = keys[new]
-        line, words = (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
+        # Numbers in the words' order fit beside the line's.
+        known, code = np.unique((ranks.value[slots(words)] << np.uint64(64 - RARITY_BITS)) | (words & np.uint64((1 << 64 - RARITY_BITS) - 1)), return_inverse=True)
+        keys = np.sort((line << 32) | code)
+        keys = keys[np.diff(keys, prepend=-1) != 0]
+        line, code = keys >> 32, keys & 0xFFFFFFFF
         edges = np.flatnonzero(np.diff(line, prepend=-1))
-        mixed, own, size = mix(words + np.uint64(1)), line[edges], np.diff(edges, append=len(line))
+        mixed, own, size = mix(known + np.uint64(1))[code], line[edges], np.diff(edges, append=len(line))
         ids = np.add.reduceat(mixed, edges) if len(edges) else mixed
-        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
-        sketch = [pa.array((np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), edges) if len(edges) else mixed).view(np.int64)) for k in range(4)]
         text = np.searchsorted(offsets, first[own], side="right") - 1
         number = np.searchsorted(breaks, first[own]) - np.searchsorted(breaks, offsets[text])
-        lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array(words.astype(np.uint32).view(np.int32)))
+        # Of equal sets the one with the first place goes on, so a common line leaves a task once.
+        rank = np.empty(batch.num_rows, dtype=np.int64)
+        rank[np.asarray(pc.sort_indices(batch.column("doc_id")))] = np.arange(batch.num_rows)
+        order = np.lexsort((number, rank[text], ids))
+        order = np.sort(order[np.flatnonzero(np.diff(ids[order], prepend=~ids[order[:1]]))]) if len(order) else order
+        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
+        sketch = [pa.array((np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), edges) if len(edges) else mixed).view(np.int64)) for k in range(4)]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array(known[code].view(np.int64)))
         place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32())], ["doc_id", "line"])
-        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.StructArray.from_arrays(sketch, SKETCH)], ["id", "place", "words", "sketch"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.StructArray.from_arrays(sketch, SKETCH)], ["id", "place", "words", "sketch"]).take(pa.array(order))
 
-    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<int>, sketch struct<{','.join(f'{name}:bigint' for name in SKETCH)}>"
+    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<bigint>, sketch struct<{','.join(f'{name}:bigint' for name in SKETCH)}>"
     sets = map_batches(docs, step, schema).repartition(groups, "id").groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"), F.first("sketch").alias("sketch"))
     # Bucketed by id: pairs are joined to their sets without moving the sets again.
     name = Run(docs.sparkSession, "line-sets").table("line_sets")
@@ -150,7 +158,10 @@ class Filters:
 
 
 def nearest(index: DataFrame, similarity: float) -> DataFrame:
-    """For each line ``later`` the likeliest ``earlier`` one among the nearest that pass the filters, one for each prefix word.
+    """For each line ``later`` the nearest ``earlier`` ones that pass the filters, at most ``PARTNERS`` for each prefix word.
+
+    ``apart`` tells in how many words they differ at least, and ``more`` whether
+    the search stopped before the first line.
 
     ``index`` has a row for each prefix word of each line, a word's rows
     together and in order of place; ``size`` holds a line's words and the
@@ -161,17 +172,19 @@ def nearest(index: DataFrame, similarity: float) -> DataFrame:
         for part in whole_words(batches):
             word, ids = np.asarray(part["word"]), np.asarray(part["id"])
             pairs, found, rows, back = Filters(part, similarity), [], np.arange(len(word)), 0
+            partners = np.zeros(len(word), dtype=np.int8)
             while len(rows):
                 back += 1
                 rows = rows[rows >= back]
                 rows = rows[word[rows] == word[rows - back]]
-                ok = pairs.passed(rows, rows - back)
-                found.append((rows[ok], rows[ok] - back))
-                rows = rows[~ok]
+                ok = rows[pairs.passed(rows, rows - back)]
+                found.append((ok, ok - back))
+                partners[ok] += 1
+                rows = rows[partners[rows] < PARTNERS]
             later, earlier = (np.concatenate([pair[k] for pair in found] or [rows]) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(pairs.apart(later, earlier))], ["later", "earlier", "apart"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(pairs.apart(later, earlier)), pa.array(partners[later] == PARTNERS)], ["later", "earlier", "apart", "more"])
 
-    return index.mapInArrow(step, "later long, earlier long, apart int").groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
+    return saved(index.mapInArrow(step, "later long, earlier long, apart int, more boolean"), "line-partners")
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -193,7 +206,8 @@ def remaining(index: DataFrame, similarity: float) -> DataFrame:
 
     def step(batches):
         for part in whole_words(batches):
-            word, ids, pairs = np.asarray(part["word"]).astype(np.int64) << 32, np.asarray(part["id"]), Filters(part, similarity)
+            ids, pairs = np.asarray(part["id"]), Filters(part, similarity)
+            word = np.cumsum(np.diff(np.asarray(part["word"]), prepend=0) != 0) << 32
             # By size within each word, the lines of a fitting size stand together.
             order, asked = np.lexsort((pairs.size, word)), np.flatnonzero(np.asarray(part["open"]))
             by_size, size = (word + pairs.size)[order], pairs.size[asked]
@@ -234,14 +248,20 @@ def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         match = F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9
         return saved(both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found")), "line-matches")
 
-    met = verified(nearest(dealt(index(sets)), similarity))
-    # A line whose likeliest partner was too different meets all others that pass the filters.
-    marked = sets.join(met.where("not found").select("id", F.lit(True).alias("open")), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    slot = F.shiftrightunsigned("word", 32 - RARITY_BITS).alias("slot")
-    # There are only 2^RARITY_BITS slots, however many words.
-    asked = F.broadcast(index(marked.where("open")).select(slot).distinct())
-    rest = index(marked, "open").withColumn("slot", slot).join(asked, "slot", "left_semi").drop("slot")
-    return met.union(verified(remaining(dealt(rest), similarity))).where("found").select("id")
+    partners = nearest(dealt(index(sets)), similarity)
+    likeliest = partners.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"), F.max("more").alias("more"))
+    first = verified(likeliest.select("later", "earlier"))
+    undecided = first.where("not found").select(F.col("id").alias("later"))
+    second = verified(partners.join(undecided, "later", "left_semi").select("later", "earlier").distinct())
+    # A line whose nearest partners were all too different meets any others.
+    left = saved(second.where("not found").join(likeliest.where("more").select(F.col("later").alias("id")), "id", "left_semi").select("id", F.lit(True).alias("open")), "lines-left")
+    found = first.union(second).where("found").select("id")
+    if left.isEmpty():
+        return found
+    marked = sets.join(left, "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    asked = index(marked.where("open")).select("word").distinct()
+    rest = index(marked, "open").join(asked, "word", "left_semi")
+    return found.union(verified(remaining(dealt(rest), similarity)).where("found").select("id"))
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -258,11 +278,20 @@ def without_repeats(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     share an id, a line number that stays in one stays in all.  A document may
     end up empty.
     """
-    kept = kept_lines(docs, similarity)
-    rows = docs.select("doc_id", F.col("text"), F.struct("*").alias("row")).join(kept, "doc_id", "left")
-    stays = F.filter(F.split("text", "\n", -1), lambda line, k: F.coalesce(F.array_contains("lines", k), F.lit(False)) | ~line.rlike("[^ \\t\\r\\x0B\\f]"))
-    text = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("others")
+    rows = docs.select("doc_id", "text", others).join(kept_lines(docs, similarity), "doc_id", "left")
+
+    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        out = []
+        for known, text, lines in zip(batch.column("doc_id").is_valid().to_pylist(), batch.column("text").to_pylist(), batch.column("lines").to_pylist()):
+            if known and text is not None:
+                stay = set(lines or ())
+                text = "\n".join([line for number, line in enumerate(text.split("\n")) if number in stay or not line.strip(SPACES.decode())])
+            out.append(text)
+        yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()), batch.column("others")], ["text", "others"])
+
+    edited = map_batches(rows, step, StructType([rows.schema["text"], rows.schema["others"]]))
+    return edited.select(*[F.col("text") if name == "text" else F.col(f"others.`{name}`") for name in docs.columns])
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
