@@ -110,6 +110,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+FILTER_BITS = 27
+
+
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """One bit for each possible beginning of a 64-bit ``hash``, set if ``hashes`` holds one: 16 MB, however many there are."""
+    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    rows = hashes.select(F.shiftright(slot, 12).alias("page"), slot.bitwiseAND(F.lit(4095)).cast("short").alias("slot")).groupBy("page").agg(F.collect_set("slot").alias("slots")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    for page, slots in zip(rows["page"].to_pylist(), rows["slots"]):
+        at = (page << 12) + np.asarray(slots.values).astype(np.int64)
+        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+    return bits
+
+
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))

@@ -17,22 +17,24 @@ out too different, though there may be more, meet all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.llm.common import LOWER, SPACES, flat, groups_for, map_batches, mix, read_table, saved, shuffles_freed, span_hashes, text_bytes, texts, word_spans
-from sluice.workspace import Run, ship_package
+from sluice.llm.common import LOWER, SPACES, bitmap, flat, in_bitmap, map_batches, mix, read_table, saved, span_hashes, texts, word_spans
+from sluice.operators import bounded_broadcast
+from sluice.workspace import ship_package
 
 SIMILARITY = 0.8
 RARITY_BITS = 18
 SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 PARTNERS = 4
-GROUP_BYTES = 16 * 1024 * 1024
 # Rows of the word index, and pairs or words of pairs, that a task works on at a time.
 INDEX_ROWS = 100_000
 PAIRS_AT_ONCE = 1_000_000
@@ -65,51 +67,83 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def line_sets(docs: DataFrame) -> DataFrame:
-    """Every distinct set of words with its first place: ``id, place, words, sketch``.
+class LineSets(NamedTuple):
+    """The distinct words of every line of a batch, rarest first.
 
-    A word is 64 bits: its slot's rank and the rest of its hash, so words in
-    order are words by rarity.  The sketch flips a bit for each word: sets differ in at
-    least as many words as their sketches in bits.  Sets of more than 64 words
-    use all four parts of it, others the first; the parts' exclusive or is the
-    sketch that the first alone would hold.
+    ``words`` holds the lines' words end to end and ``edges`` where each line
+    begins.  A word is 64 bits: its slot's rank and the rest of its hash, so words
+    in order are words by rarity.  ``ids`` tells sets apart, ``text`` and
+    ``number`` name a line's text and its number in it.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(rarity(docs))
-    # With fewer buckets than the session's shuffles have parts, a join would move the sets again.
-    groups = max(groups_for(text_bytes(docs), GROUP_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def step(batch: pa.RecordBatch):
-        words, starts, offsets, breaks = words_of(batch.column("text"))
+    ids: np.ndarray
+    words: np.ndarray
+    edges: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array, ranks: np.ndarray) -> LineSets:
+        words, starts, offsets, breaks = words_of(column)
         first = np.union1d(offsets[:-1], breaks + 1)
         line = np.searchsorted(first, starts, side="right") - 1
         # Numbers in the words' order fit beside the line's.
-        known, code = np.unique((ranks.value[slots(words)] << np.uint64(64 - RARITY_BITS)) | (words & np.uint64((1 << 64 - RARITY_BITS) - 1)), return_inverse=True)
+        known, code = np.unique((ranks[slots(words)] << np.uint64(64 - RARITY_BITS)) | (words & np.uint64((1 << 64 - RARITY_BITS) - 1)), return_inverse=True)
         keys = np.sort((line << 32) | code)
         keys = keys[np.diff(keys, prepend=-1) != 0]
-        line, code = keys >> 32, keys & 0xFFFFFFFF
+        line, words = keys >> 32, known[keys & 0xFFFFFFFF]
         edges = np.flatnonzero(np.diff(line, prepend=-1))
-        mixed, own, size = mix(known + np.uint64(1))[code], line[edges], np.diff(edges, append=len(line))
-        ids = np.add.reduceat(mixed, edges) if len(edges) else mixed
+        mixed, own = mix(words + np.uint64(1)), line[edges]
         text = np.searchsorted(offsets, first[own], side="right") - 1
         number = np.searchsorted(breaks, first[own]) - np.searchsorted(breaks, offsets[text])
+        return cls(np.add.reduceat(mixed, edges) if len(edges) else mixed, words, np.append(edges, len(line)), text, number)
+
+    def lists(self, rows: np.ndarray, size: np.ndarray) -> pa.ListArray:
+        """The first ``size`` words of some lines."""
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(self.words[spread(self.edges[rows], size)].view(np.int64)))
+
+
+def line_sets(docs: DataFrame, ranks: Broadcast, similarity: float) -> DataFrame:
+    """Every distinct set of words with its first place: ``id, place, n, prefix, sketch``.
+
+    ``n`` counts its words and ``prefix`` holds the rarest, of which two matching
+    sets share one.  The sketch flips a bit for each word: sets differ in at
+    least as many words as their sketches in bits.  Sets of more than 64 words
+    use all four parts of it, others the first; the parts' exclusive or is the
+    sketch that the first alone would hold.
+    """
+
+    def step(batch: pa.RecordBatch):
+        sets = LineSets.of(batch.column("text"), ranks.value)
+        size, mixed = np.diff(sets.edges), mix(mix(sets.words))
+        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
+        sketch = [(np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), sets.edges[:-1]) if len(size) else mixed).view(np.int64) for k in range(4)]
         # Of equal sets the one with the first place goes on, so a common line leaves a task once.
         rank = np.empty(batch.num_rows, dtype=np.int64)
         rank[np.asarray(pc.sort_indices(batch.column("doc_id")))] = np.arange(batch.num_rows)
-        order = np.lexsort((number, rank[text], ids))
-        order = np.sort(order[np.flatnonzero(np.diff(ids[order], prepend=~ids[order[:1]]))]) if len(order) else order
-        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
-        sketch = [pa.array((np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), edges) if len(edges) else mixed).view(np.int64)) for k in range(4)]
-        lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(line)), pa.int32()), pa.array(known[code].view(np.int64)))
-        place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32())], ["doc_id", "line"])
-        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), place, lists, pa.StructArray.from_arrays(sketch, SKETCH)], ["id", "place", "words", "sketch"]).take(pa.array(order))
+        order = np.lexsort((sets.number, rank[sets.text], sets.ids))
+        order = order[np.append(True, np.diff(sets.ids[order]) != 0)[: len(order)]]
+        place = pa.StructArray.from_arrays([batch.column("doc_id").take(pa.array(sets.text[order])), pa.array(sets.number[order], pa.int32())], ["doc_id", "line"])
+        size = size[order]
+        prefix = sets.lists(order, size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1)
+        parts = pa.StructArray.from_arrays([pa.array(x[order]) for x in sketch], SKETCH)
+        yield pa.RecordBatch.from_arrays([pa.array(sets.ids[order].view(np.int64)), place, pa.array(size, pa.int32()), prefix, parts], ["id", "place", "n", "prefix", "sketch"])
+
+    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, n int, prefix array<bigint>, sketch struct<{','.join(f'{name}:bigint' for name in SKETCH)}>"
+    return saved(map_batches(docs, step, schema).groupBy("id").agg(F.min("place").alias("place"), *[F.first(name).alias(name) for name in ("n", "prefix", "sketch")]), "line-sets")
 
-    schema = f"id long, place struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},line:int>, words array<bigint>, sketch struct<{','.join(f'{name}:bigint' for name in SKETCH)}>"
-    sets = map_batches(docs, step, schema).repartition(groups, "id").groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"), F.first("sketch").alias("sketch"))
-    # Bucketed by id: pairs are joined to their sets without moving the sets again.
-    name = Run(docs.sparkSession, "line-sets").table("line_sets")
-    with shuffles_freed(docs.sparkSession):
-        sets.write.bucketBy(groups, "id").saveAsTable(name)
-    return docs.sparkSession.table(name)
+
+def words_of_sets(docs: DataFrame, ranks: Broadcast, ids: DataFrame) -> DataFrame:
+    """``id, words``: all words of the sets that ``ids`` names, and of a few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.col("id").alias("hash"))))
+
+    def step(batch: pa.RecordBatch):
+        sets = LineSets.of(batch.column("text"), ranks.value)
+        ids, rows = np.unique(sets.ids, return_index=True)
+        rows = rows[in_bitmap(wanted.value, ids)]
+        yield pa.RecordBatch.from_arrays([pa.array(sets.ids[rows].view(np.int64)), sets.lists(rows, np.diff(sets.edges)[rows])], ["id", "words"])
+
+    return saved(map_batches(docs, step, "id long, words array<bigint>").groupBy("id").agg(F.first("words").alias("words")), "line-words")
 
 
 def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -223,51 +257,54 @@ def remaining(index: DataFrame, similarity: float) -> DataFrame:
     return index.mapInArrow(step, "later long, earlier long").distinct()
 
 
-def matched(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``id`` of every set that matches an earlier one."""
+def matched(docs: DataFrame, sets: DataFrame, ranks: Broadcast, similarity: float = SIMILARITY) -> DataFrame:
+    """The ``id`` of every one of the ``sets`` of ``docs`` that matches an earlier one."""
     ship_package(sets.sparkSession)
     # Below this size only equal sets can match.
     least = int(similarity / (1 - similarity) + 1e-9)
-    size = F.size("words")
 
     def index(rows: DataFrame, *more: str) -> DataFrame:
         """A row for each prefix word of each line."""
-        words = F.slice("words", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-        rows = rows.where(size >= least).select("place.*", "id", "sketch.*", size.alias("n"), *more, F.posexplode(words).alias("at", "word"))
+        rows = rows.where(F.col("n") >= least).select("place.*", "id", "sketch.*", "n", *more, F.posexplode("prefix").alias("at", "word"))
         packed = F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))
         return rows.select("word", "doc_id", "line", "id", packed.alias("size"), *SKETCH, *more)
 
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
         """Every later line's ``id`` and whether one of its pairs is a match."""
-        a = sets.select(F.col("id").alias("later"), F.col("words").alias("a"))
-        b = sets.select(F.col("id").alias("earlier"), F.col("words").alias("b"))
+        a, b = (words.select(F.col("id").alias(side), F.col("words").alias(name)) for side, name in (("later", "a"), ("earlier", "b")))
         both = pairs.join(a, "later").join(b, "earlier").withColumn("shared", F.size(F.array_intersect("a", "b")))
         match = F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9
         return saved(both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found")), "line-matches")
 
+    def named(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("later", "earlier")).alias("id"))
+
     partners = nearest(dealt(index(sets)), similarity)
+    words = words_of_sets(docs, ranks, named(partners))
     likeliest = partners.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"), F.max("more").alias("more"))
-    first = verified(likeliest.select("later", "earlier"))
+    first = verified(likeliest.select("later", "earlier"), words)
     undecided = first.where("not found").select(F.col("id").alias("later"))
-    second = verified(partners.join(undecided, "later", "left_semi").select("later", "earlier").distinct())
+    second = verified(partners.join(undecided, "later", "left_semi").select("later", "earlier").distinct(), words)
     # A line whose nearest partners were all too different meets any others.
     left = saved(second.where("not found").join(likeliest.where("more").select(F.col("later").alias("id")), "id", "left_semi").select("id", F.lit(True).alias("open")), "lines-left")
     found = first.union(second).where("found").select("id")
     if left.isEmpty():
         return found
-    marked = sets.join(left, "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    asked = index(marked.where("open")).select("word").distinct()
-    rest = index(marked, "open").join(asked, "word", "left_semi")
-    return found.union(verified(remaining(dealt(rest), similarity)).where("found").select("id"))
+    marked = sets.join(bounded_broadcast(left), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    asked = bounded_broadcast(index(sets.join(bounded_broadcast(left), "id", "left_semi")).select("word").distinct())
+    others = saved(remaining(dealt(index(marked, "open").join(asked, "word", "left_semi")), similarity), "line-pairs")
+    return found.union(verified(others, words_of_sets(docs, ranks, named(others))).where("found").select("id"))
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers (from 0) of each document's lines that stay, lines without words left out."""
-    sets = line_sets(texts(docs).where("doc_id is not null"))
-    kept = sets.join(matched(sets, similarity), "id", "left_anti")
+    docs = texts(docs).where("doc_id is not null")
+    ranks = docs.sparkSession.sparkContext.broadcast(rarity(docs))
+    sets = line_sets(docs, ranks, similarity)
+    kept = sets.join(matched(docs, sets, ranks, similarity), "id", "left_anti")
     return kept.groupBy("place.doc_id").agg(F.sort_array(F.collect_list("place.line")).alias("lines"))
 
 

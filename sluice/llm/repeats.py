@@ -23,13 +23,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import flat, groups_for, map_batches, mix, read_table, saved, span_hashes, text_bytes, texts
+from sluice.llm.common import bitmap, flat, groups_for, in_bitmap, map_batches, mix, read_table, saved, span_hashes, text_bytes, texts
 from sluice.workspace import ship_package
 
 LENGTH = 100
 GRAM = 32
 PLACES = LENGTH - GRAM + 1
-SCREEN_BITS = 27
 GROUP_BYTES = 32 * 1024 * 1024
 
 
@@ -67,13 +66,7 @@ def screen(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
     repeated = map_batches(docs, step, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.shiftrightunsigned("hash", 64 - SCREEN_BITS)
-    rows = repeated.select(F.shiftright(slot, 12).alias("page"), slot.bitwiseAND(F.lit(4095)).cast("short").alias("slot")).groupBy("page").agg(F.collect_set("slot").alias("slots")).toArrow()
-    bits = np.zeros(1 << (SCREEN_BITS - 3), dtype=np.uint8)
-    for page, slots in zip(rows["page"].to_pylist(), rows["slots"]):
-        at = (page << 12) + np.asarray(slots.values).astype(np.int64)
-        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
-    return bits
+    return bitmap(repeated)
 
 
 RUN = "bucket int, shared binary, sizes binary, rest binary, left_sizes binary, left binary, doc_id array<long>, start array<long>"
@@ -86,8 +79,7 @@ def runs(docs: DataFrame, buckets: int) -> DataFrame:
     def step(batch: pa.RecordBatch):
         data, offsets = flat(batch.column("text"))
         first, last, anchor, hashes = anchors(data, offsets)
-        slot = (hashes >> np.uint64(64 - SCREEN_BITS)).astype(np.int64)
-        open_ = (seen.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+        open_ = in_bitmap(seen.value, hashes)
         first, last, anchor, hashes = (x[open_] for x in (first, last, anchor, hashes))
         text = np.searchsorted(offsets, first, side="right") - 1
         ids, start, raw = np.asarray(batch.column("doc_id"))[text], first - offsets[text], data.tobytes()
