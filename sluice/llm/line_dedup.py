@@ -11,12 +11,14 @@ similar sizes, and leave room behind the shared word for enough others.  Only
 pairs that pass all three are compared in full.  Equal sets are merged first.
 A line looks back only until ``PARTNERS`` earlier lines pass the filters, and is
 compared with the likeliest first.  The few lines for which all of these turn
-out too different, though there may be more, meet all others.
+out too different, though there may be more, look back ``FURTHER`` times as far,
+through finer filters, and so on until none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +37,11 @@ SIMILARITY = 0.8
 RARITY_BITS = 18
 SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 PARTNERS = 4
-# Rows of the word index, and pairs or words of pairs, that a task works on at a time.
+FURTHER = 16
+# Lines of more words than this use the whole sketch from the start.
+SHORT = 64
+# Rows of the word index that a task works on at a time.
 INDEX_ROWS = 100_000
-PAIRS_AT_ONCE = 1_000_000
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,15 +112,14 @@ def line_sets(docs: DataFrame, ranks: Broadcast, similarity: float) -> DataFrame
 
     ``n`` counts its words and ``prefix`` holds the rarest, of which two matching
     sets share one.  The sketch flips a bit for each word: sets differ in at
-    least as many words as their sketches in bits.  Sets of more than 64 words
-    use all four parts of it, others the first; the parts' exclusive or is the
-    sketch that the first alone would hold.
+    least as many words as their sketches in bits.  That also holds for the
+    exclusive or of its four parts.
     """
 
     def step(batch: pa.RecordBatch):
         sets = LineSets.of(batch.column("text"), ranks.value)
         size, mixed = np.diff(sets.edges), mix(mix(sets.words))
-        bit, part = np.uint64(1) << (mixed & np.uint64(63)), np.where(np.repeat(size > 64, size), (mixed >> np.uint64(6)) & np.uint64(3), 0)
+        bit, part = np.uint64(1) << (mixed & np.uint64(63)), (mixed >> np.uint64(6)) & np.uint64(3)
         sketch = [(np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), sets.edges[:-1]) if len(size) else mixed).view(np.int64) for k in range(4)]
         # Of equal sets the one with the first place goes on, so a common line leaves a task once.
         rank = np.empty(batch.num_rows, dtype=np.int64)
@@ -165,7 +168,8 @@ def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 class Filters:
     """Tells which pairs of an index's rows pass the length, positional and sketch filters."""
 
-    def __init__(self, rows: pa.Table, similarity: float):
+    def __init__(self, rows: pa.Table, similarity: float, short: int):
+        self.short = short
         packed = np.asarray(rows["size"])
         self.size, self.at, self.similarity = packed >> 16, packed & 0xFFFF, similarity
         self.parts = np.stack([np.asarray(rows[name]) for name in SKETCH], axis=1).view(np.uint64)
@@ -174,7 +178,7 @@ class Filters:
     def apart(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """In how many words two lines differ at least."""
         apart = np.bitwise_count(self.whole[one] ^ self.whole[other]).astype(np.int32)
-        long = np.flatnonzero(np.minimum(self.size[one], self.size[other]) > 64)
+        long = np.flatnonzero(np.minimum(self.size[one], self.size[other]) > self.short)
         apart[long] = np.bitwise_count(self.parts[one[long]] ^ self.parts[other[long]]).sum(axis=1, dtype=np.int32)
         return apart
 
@@ -191,22 +195,23 @@ class Filters:
         return ok
 
 
-def nearest(index: DataFrame, similarity: float) -> DataFrame:
-    """For each line ``later`` the nearest ``earlier`` ones that pass the filters, at most ``PARTNERS`` for each prefix word.
+def nearest(index: DataFrame, similarity: float, most: int, short: int) -> DataFrame:
+    """For each open line ``later`` the nearest ``earlier`` ones that pass the filters, at most ``most`` for each prefix word.
 
     ``apart`` tells in how many words they differ at least, and ``more`` whether
     the search stopped before the first line.
 
     ``index`` has a row for each prefix word of each line, a word's rows
     together and in order of place; ``size`` holds a line's words and the
-    prefix word's place among them.
+    prefix word's place among them.  Lines of up to ``short`` words have one
+    part of the sketch only.
     """
 
     def step(batches):
         for part in whole_words(batches):
             word, ids = np.asarray(part["word"]), np.asarray(part["id"])
-            pairs, found, rows, back = Filters(part, similarity), [], np.arange(len(word)), 0
-            partners = np.zeros(len(word), dtype=np.int8)
+            pairs, found, rows, back = Filters(part, similarity, short), [], np.flatnonzero(part["open"]), 0
+            partners = np.zeros(len(word), dtype=np.int64)
             while len(rows):
                 back += 1
                 rows = rows[rows >= back]
@@ -214,9 +219,9 @@ def nearest(index: DataFrame, similarity: float) -> DataFrame:
                 ok = rows[pairs.passed(rows, rows - back)]
                 found.append((ok, ok - back))
                 partners[ok] += 1
-                rows = rows[partners[rows] < PARTNERS]
+                rows = rows[partners[rows] < most]
             later, earlier = (np.concatenate([pair[k] for pair in found] or [rows]) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(pairs.apart(later, earlier)), pa.array(partners[later] == PARTNERS)], ["later", "earlier", "apart", "more"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[earlier]), pa.array(pairs.apart(later, earlier)), pa.array(partners[later] == most)], ["later", "earlier", "apart", "more"])
 
     return saved(index.mapInArrow(step, "later long, earlier long, apart int, more boolean"), "line-partners")
 
@@ -226,48 +231,20 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
-def portions(costs: np.ndarray, limit: int) -> Iterator[slice]:
-    """Slices that cost at most ``limit`` each, or hold a single dearer item."""
-    ends, start = np.cumsum(costs), 0
-    while start < len(costs):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - costs[start] + limit, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
-def remaining(index: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``later, earlier`` that pass the filters and whose later line is marked ``open``; ``index`` is as above."""
-
-    def step(batches):
-        for part in whole_words(batches):
-            ids, pairs = np.asarray(part["id"]), Filters(part, similarity)
-            word = np.cumsum(np.diff(np.asarray(part["word"]), prepend=0) != 0) << 32
-            # By size within each word, the lines of a fitting size stand together.
-            order, asked = np.lexsort((pairs.size, word)), np.flatnonzero(np.asarray(part["open"]))
-            by_size, size = (word + pairs.size)[order], pairs.size[asked]
-            low = np.searchsorted(by_size, word[asked] + np.ceil(size * similarity - 1e-6).astype(np.int64))
-            counts = np.searchsorted(by_size, word[asked] + np.floor(size / similarity + 1e-6).astype(np.int64), side="right") - low
-            for some in portions(counts, PAIRS_AT_ONCE):
-                later, earlier = np.repeat(asked[some], counts[some]), order[spread(low[some], counts[some])]
-                before = earlier < later
-                later, earlier = later[before], earlier[before]
-                ok = pairs.passed(later, earlier)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[later[ok]]), pa.array(ids[earlier[ok]])], ["later", "earlier"])
-
-    return index.mapInArrow(step, "later long, earlier long").distinct()
-
-
 def matched(docs: DataFrame, sets: DataFrame, ranks: Broadcast, similarity: float = SIMILARITY) -> DataFrame:
     """The ``id`` of every one of the ``sets`` of ``docs`` that matches an earlier one."""
     ship_package(sets.sparkSession)
     # Below this size only equal sets can match.
     least = int(similarity / (1 - similarity) + 1e-9)
 
-    def index(rows: DataFrame, *more: str) -> DataFrame:
+    def index(rows: DataFrame, short: int) -> DataFrame:
         """A row for each prefix word of each line."""
-        rows = rows.where(F.col("n") >= least).select("place.*", "id", "sketch.*", "n", *more, F.posexplode("prefix").alias("at", "word"))
+        parts = [F.col(f"sketch.{name}") for name in SKETCH]
+        whole = parts[0].bitwiseXOR(parts[1]).bitwiseXOR(parts[2]).bitwiseXOR(parts[3])
+        sketch = [F.when(F.col("n") > short, part).otherwise(whole if part is parts[0] else F.lit(0).cast("long")).alias(name) for name, part in zip(SKETCH, parts)]
+        rows = rows.select("place.*", "id", *sketch, "n", "open", F.posexplode("prefix").alias("at", "word"))
         packed = F.shiftleft(F.col("n").cast("long"), 16) + F.least("at", F.lit(0xFFFF))
-        return rows.select("word", "doc_id", "line", "id", packed.alias("size"), *SKETCH, *more)
+        return rows.select("word", "doc_id", "line", "id", packed.alias("size"), *SKETCH, "open")
 
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
@@ -279,24 +256,24 @@ def matched(docs: DataFrame, sets: DataFrame, ranks: Broadcast, similarity: floa
         match = F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")) - 1e-9
         return saved(both.groupBy(F.col("later").alias("id")).agg(F.max(match).alias("found")), "line-matches")
 
-    def named(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("later", "earlier")).alias("id"))
-
-    partners = nearest(dealt(index(sets)), similarity)
-    words = words_of_sets(docs, ranks, named(partners))
-    likeliest = partners.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"), F.max("more").alias("more"))
-    first = verified(likeliest.select("later", "earlier"), words)
-    undecided = first.where("not found").select(F.col("id").alias("later"))
-    second = verified(partners.join(undecided, "later", "left_semi").select("later", "earlier").distinct(), words)
-    # A line whose nearest partners were all too different meets any others.
-    left = saved(second.where("not found").join(likeliest.where("more").select(F.col("later").alias("id")), "id", "left_semi").select("id", F.lit(True).alias("open")), "lines-left")
-    found = first.union(second).where("found").select("id")
-    if left.isEmpty():
-        return found
-    marked = sets.join(bounded_broadcast(left), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    asked = bounded_broadcast(index(sets.join(bounded_broadcast(left), "id", "left_semi")).select("word").distinct())
-    others = saved(remaining(dealt(index(marked, "open").join(asked, "word", "left_semi")), similarity), "line-pairs")
-    return found.union(verified(others, words_of_sets(docs, ranks, named(others))).where("found").select("id"))
+    sets = sets.where(F.col("n") >= least)
+    rows, most, short, found = index(sets.withColumn("open", F.lit(True)), SHORT), PARTNERS, SHORT, []
+    while True:
+        partners = nearest(dealt(rows), similarity, most, short)
+        words = words_of_sets(docs, ranks, partners.select(F.explode(F.array("later", "earlier")).alias("id")))
+        likeliest = partners.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"), F.max("more").alias("more"))
+        first = verified(likeliest.select("later", "earlier"), words)
+        undecided = first.where("not found").select(F.col("id").alias("later"))
+        second = verified(partners.join(undecided, "later", "left_semi").select("later", "earlier").distinct(), words)
+        found += [each.where("found").select("id") for each in (first, second)]
+        # Lines whose partners were all too different, though there may be more.
+        left = saved(second.where("not found").join(likeliest.where("more").select(F.col("later").alias("id")), "id", "left_semi").select("id", F.lit(True).alias("open")), "lines-left")
+        if left.isEmpty():
+            return reduce(DataFrame.union, found)
+        most, short = most * FURTHER, 0
+        marked = sets.join(bounded_broadcast(left), "id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        asked = bounded_broadcast(sets.join(bounded_broadcast(left), "id", "left_semi").select(F.explode("prefix").alias("word")).distinct())
+        rows = index(marked, short).join(asked, "word", "left_semi")
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
