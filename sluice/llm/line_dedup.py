@@ -136,17 +136,22 @@ def line_sets(docs: DataFrame, ranks: Broadcast, similarity: float) -> DataFrame
     return saved(map_batches(docs, step, schema).groupBy("id").agg(F.min("place").alias("place"), *[F.first(name).alias(name) for name in ("n", "prefix", "sketch")]), "line-sets")
 
 
-def words_of_sets(docs: DataFrame, ranks: Broadcast, ids: DataFrame) -> DataFrame:
-    """``id, words``: all words of the sets that ``ids`` names, and of a few others."""
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.col("id").alias("hash"))))
+def words_of_sets(docs: DataFrame, ranks: Broadcast, sets: DataFrame) -> DataFrame:
+    """``id, words``: all words of these ``sets`` (``id, place``), and of a few others.
+
+    Only documents in which one of the sets has its first place are taken apart.
+    """
+    send, where = docs.sparkSession.sparkContext.broadcast, F.xxhash64(F.col("doc_id"))
+    wanted, holders = send(bitmap(sets.select(F.col("id").alias("hash")))), send(bitmap(sets.select("place.doc_id").select(where.alias("hash"))))
 
     def step(batch: pa.RecordBatch):
+        batch = batch.filter(pa.array(in_bitmap(holders.value, np.asarray(batch.column("at")))))
         sets = LineSets.of(batch.column("text"), ranks.value)
         ids, rows = np.unique(sets.ids, return_index=True)
         rows = rows[in_bitmap(wanted.value, ids)]
         yield pa.RecordBatch.from_arrays([pa.array(sets.ids[rows].view(np.int64)), sets.lists(rows, np.diff(sets.edges)[rows])], ["id", "words"])
 
-    return saved(map_batches(docs, step, "id long, words array<bigint>").groupBy("id").agg(F.first("words").alias("words")), "line-words")
+    return saved(map_batches(docs.withColumn("at", where), step, "id long, words array<bigint>").groupBy("id").agg(F.first("words").alias("words")), "line-words")
 
 
 def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -260,7 +265,8 @@ def matched(docs: DataFrame, sets: DataFrame, ranks: Broadcast, similarity: floa
     rows, most, short, found = index(sets.withColumn("open", F.lit(True)), SHORT), PARTNERS, SHORT, []
     while True:
         partners = nearest(dealt(rows), similarity, most, short)
-        words = words_of_sets(docs, ranks, partners.select(F.explode(F.array("later", "earlier")).alias("id")))
+        named = partners.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+        words = words_of_sets(docs, ranks, saved(sets.select("id", "place").join(named, "id"), "lines-compared"))
         likeliest = partners.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"), F.max("more").alias("more"))
         first = verified(likeliest.select("later", "earlier"), words)
         undecided = first.where("not found").select(F.col("id").alias("later"))
