@@ -5,38 +5,49 @@ moduli, gives the hash of any span in constant time.  Spans are compared by
 their hashes, and the longest common extension of two places is found by
 binary search over its length.
 
-A fingerprint keeps the text's length, its whole hash, and the hashes of the
-prefixes and suffixes that end on a grid.  The grid's step is a power of two,
-so of two fingerprints one grid always holds the other.  Their likeness is the
-common prefix and the common suffix, found by binary search on the grid, as a
-share of the longer text.
+A fingerprint keeps the prefix hashes at a limited number of places, so spans
+between these places can still be compared without the texts.  Most places are
+cuts chosen by the characters behind them: what two texts share is cut alike,
+wherever it stands.  A regular grid serves texts too uniform for such cuts.
+Coarser cuts and grids are part of the finer ones, so texts of any two lengths
+can be compared.
+
+Their likeness is the share of the longer text that both have in common, in
+order: from the beginning as far as they agree, then on from the next span
+that stands in both, until none is left.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import groups_for, read_table, slices, text_bytes, texts
+from sluice.llm.common import groups_for, mix, read_table, slices, text_bytes, texts
 from sluice.workspace import ship_package
 
 PRIMES = ((1 << 31) - 1, (1 << 31) - 19)
 BASES = (911_382_323, 972_663_749)
 INVERSES = tuple(pow(base, -1, prime) for base, prime in zip(BASES, PRIMES))
-MARKS = 32
-_powers = [np.ones(1, dtype=np.uint64) for _ in PRIMES]
+# Grid places and, on average, cuts that a fingerprint has at most.
+GRID_MARKS = 16
+CUTS = 128
+# A cut depends on this many characters.
+WINDOW = 12
+_powers: dict[int, np.ndarray] = {}
 
 
-def powers(which: int, count: int) -> np.ndarray:
-    """Powers of a base modulo its prime, kept and doubled as longer texts come."""
-    known, prime = _powers[which], PRIMES[which]
+def powers(factor: int, prime: int, count: int) -> np.ndarray:
+    """Powers of ``factor`` modulo ``prime``, kept and doubled as longer texts come."""
+    known = _powers.get(factor, np.ones(1, dtype=np.uint64))
     while len(known) < count:
-        known = np.concatenate([known, known * np.uint64(pow(BASES[which], len(known), prime)) % np.uint64(prime)])
-    _powers[which] = known
+        known = np.concatenate([known, known * np.uint64(pow(factor, len(known), prime)) % np.uint64(prime)])
+    _powers[factor] = known
     return known[:count]
 
 
@@ -46,9 +57,9 @@ class PrefixHashes:
     def __init__(self, codes: np.ndarray):
         self.size = len(codes)
         self.sums = []
-        for which, prime in enumerate(PRIMES):
+        for base, prime in zip(BASES, PRIMES):
             sums = np.zeros(self.size + 1, dtype=np.uint64)
-            np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(which, self.size) % np.uint64(prime), out=sums[1:])
+            np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(base, prime, self.size) % np.uint64(prime), out=sums[1:])
             self.sums.append(sums % np.uint64(prime))
 
     def span(self, start: int, length: int) -> int:
@@ -59,6 +70,10 @@ class PrefixHashes:
             found = found << 31 | change * (pow(INVERSES[which], start, prime) if start else 1) % prime
         return found
 
+    def windows(self, length: int) -> np.ndarray:
+        """Well-mixed hashes of all spans of one length."""
+        return mix(spans(self.sums[0][: max(0, self.size - length + 1)], self.sums[0][length:], np.arange(max(0, self.size - length + 1))))
+
     def extension(self, start: int, other: PrefixHashes, place: int) -> int:
         """How far the text from ``start`` and ``other`` from ``place`` agree."""
         low, high = 0, min(self.size - start, other.size - place)
@@ -71,40 +86,106 @@ class PrefixHashes:
         return low
 
 
-def grid(size: int) -> int:
-    """The smallest power of two that cuts ``size`` into at most ``MARKS`` steps."""
-    return 1 << max(0, (max(size, 1) - 1) // MARKS).bit_length()
+def spans(before: np.ndarray, after: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """31-bit hashes of spans from the prefix hashes at their two ends."""
+    prime = np.uint64(PRIMES[0])
+    return (after + prime - before) % prime * powers(INVERSES[0], PRIMES[0], int(starts.max(initial=0)) + 1)[starts] % prime
+
+
+def level(size: int, most: int) -> int:
+    """The smallest power of two that cuts ``size`` into at most ``most`` steps."""
+    return max(0, (max(size, 1) - 1) // most).bit_length()
+
+
+class Marks(NamedTuple):
+    """A fingerprint taken apart: prefix hashes at the grid's steps, and place, prefix hash and depth of every cut.
+
+    A cut of depth d is also one of every level up to d.
+    """
+
+    size: int
+    level: int
+    whole: str
+    grid: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+    depths: np.ndarray
+
+    @classmethod
+    def read(cls, text: str) -> Marks:
+        size, own, whole, *parts = text.split("-")
+        kinds = (">u4", ">u4", ">u4", "u1")
+        return cls(int(size, 16), int(own, 16), whole, *(np.frombuffer(bytes.fromhex(part), dtype=kind).astype(np.int64) for part, kind in zip(parts, kinds)))
 
 
 def fingerprint(text: str) -> str:
-    """Length, whole hash, then prefix and suffix hashes at each grid step, in hexadecimal."""
+    """Length, level, whole hash, then the marks, in hexadecimal."""
     hashes = PrefixHashes(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"))
-    size, step = hashes.size, grid(hashes.size)
-    ends = range(step, size + 1, step)
-    marks = "".join(f"{hashes.span(0, end) & 0xFFFFFFFF:08x}" for end in ends) + "".join(f"{hashes.span(size - end, end) & 0xFFFFFFFF:08x}" for end in ends)
-    return f"{size:x}-{hashes.span(0, size):016x}-{marks}"
+    size, own, step = hashes.size, level(hashes.size, CUTS), 1 << level(hashes.size, GRID_MARKS)
+    windows = hashes.windows(WINDOW)
+    # Of equal windows in a row only the first may cut.
+    windows[1:][windows[1:] == windows[:-1]] = 1
+    places = np.flatnonzero(windows & np.uint64((1 << own) - 1) == 0)
+    while len(places) > 2 * CUTS:
+        own += 1
+        places = places[windows[places] & np.uint64((1 << own) - 1) == 0]
+    lowest = windows[places] & (~windows[places] + np.uint64(1))
+    depths = np.bitwise_count(lowest - np.uint64(1))
+    parts = [hashes.sums[0][step::step].astype(">u4"), places.astype(">u4"), hashes.sums[0][places].astype(">u4"), depths.astype("u1")]
+    return "-".join([f"{size:x}", f"{own:x}", f"{hashes.span(0, size):016x}", *(part.tobytes().hex() for part in parts)])
+
+
+def agreeing_start(one: Marks, other: Marks) -> tuple[int, int]:
+    """The last place on both grids up to which the texts agree, and the prefix hash there."""
+    steps = [level(marks.size, GRID_MARKS) for marks in (one, other)]
+    grids = [marks.grid[(1 << max(steps) - step) - 1 :: 1 << max(steps) - step] for marks, step in zip((one, other), steps)]
+    low, high = 0, min(map(len, grids))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if grids[0][middle - 1] == grids[1][middle - 1] else (low, middle - 1)
+    return low << max(steps), int(grids[0][low - 1]) if low else 0
 
 
 def likeness(one: str, other: str) -> float:
-    """Common prefix and suffix as a share of the longer text: 1 for equal texts, 0 if neither reaches a grid step."""
+    """What two texts have in common as a share of the longer: 1 for equal texts, 0 if no span between marks is in both."""
     if one == other:
         return 1.0
-    parts = [x.split("-") for x in (one, other)]
-    sizes = [int(x[0], 16) for x in parts]
-    step = max(map(grid, sizes))
-    common = 0
-    for side in (0, 1):
-        marks = []
-        for size, (_, _, text) in zip(sizes, parts):
-            own = text[: len(text) // 2] if side == 0 else text[len(text) // 2 :]
-            each = step // grid(size)
-            marks.append([own[8 * k : 8 * k + 8] for k in range(each - 1, size // grid(size), each)])
-        low, high = 0, min(map(len, marks))
+    both = Marks.read(one), Marks.read(other)
+    start, at_start = agreeing_start(*both)
+    coarse, places, sums, shifts, between = max(marks.level for marks in both), [], [], [], []
+    for marks in both:
+        stay = (marks.depths >= coarse) & (marks.places > start)
+        ends = np.concatenate([[start], marks.places[stay], [marks.size]])
+        # The whole text's hash begins with its part for the first prime.
+        known = np.concatenate([[at_start], marks.hashes[stay], [int(marks.whole, 16) >> 31]]).astype(np.uint64)
+        places.append(ends.tolist())
+        sums.append(known.tolist())
+        shifts.append(powers(INVERSES[0], PRIMES[0], int(ends.max()) + 1)[ends].tolist())
+        between.append(list(zip(np.diff(ends).tolist(), spans(known[:-1], known[1:], ends[:-1]).tolist())))
+    where: dict[tuple[int, int], list[int]] = {}
+    for k, span in enumerate(between[1]):
+        where.setdefault(span, []).append(k)
+
+    def same(i: int, j: int, count: int) -> bool:
+        """Whether so many spans from these marks on are the same text."""
+        one, other = ((places[side][k + count] - places[side][k], (sums[side][k + count] - sums[side][k]) * shifts[side][k] % PRIMES[0]) for side, k in ((0, i), (1, j)))
+        return one == other
+
+    common, i, j = start, 0, 0
+    while i < len(between[0]):
+        known = where.get(between[0][i], ())
+        at = bisect_left(known, j)
+        if at == len(known):
+            i += 1
+            continue
+        j = known[at]
+        low, high = 1, min(len(between[0]) - i, len(between[1]) - j)
         while low < high:
             middle = (low + high + 1) // 2
-            low, high = (middle, high) if marks[0][middle - 1] == marks[1][middle - 1] else (low, middle - 1)
-        common += low * step
-    return min(common, min(sizes)) / max(sizes)
+            low, high = (middle, high) if same(i, j, middle) else (low, middle - 1)
+        common += places[0][i + low] - places[0][i]
+        i, j = i + low, j + low
+    return common / max(marks.size for marks in both)
 
 
 def edited(text: str, following: str) -> str:
