@@ -1,12 +1,14 @@
 """Personal data in documents, by weak supervision.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers; these
-spans always count.  Long mixed runs of letters and digits may be credentials:
-no pattern settles that.  Four labelers (form, known prefixes and endings,
-words before the span, variety of characters) vote on every candidate or
-abstain.  Expectation-maximisation estimates how reliable each labeler is from
-their agreement alone, and the resulting soft labels train a logistic
-classifier over votes and span features, which decides on the credentials.
+spans always count.  No pattern settles whether a long mixed run of letters and
+digits is a credential, two capitalised words are somebody's name, a number with
+some words is an address, or grouped digits are a telephone number.  Four
+labelers (form, lists of names, street words, prefixes and endings, words before
+the span, variety of characters) vote on every candidate or abstain.
+Expectation-maximisation estimates how reliable each labeler is from their
+agreement alone, and the resulting soft labels train a logistic classifier over
+votes and span features, which decides on the candidates.
 
 Candidates with equal votes and features are counted together, so what is
 gathered for training has a fixed bound.
@@ -24,17 +26,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.llm.common import map_batches, read_table, texts
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "name", "address", "number")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A match can only begin where its run of digits does, which keeps long runs linear.
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{16,}")
-# Beginnings of issued keys, and words that announce personal data.
-KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk_test_", "xoxb", "xoxp", "AIza")
-CUES = re.compile(r"(password|passwd|pwd|secret|token|key|credential|auth|mail|contact|call|phone|tel|card|address)\W{0,6}$", re.IGNORECASE)
+# Hyphens belong to a key only behind a prefix of keys that have them.
+SECRET = re.compile(r"(?<![A-Za-z0-9_])(?:(?:xox[abprs]|glpat|sk-ant|sk-proj)-[A-Za-z0-9_-]{10,}|[A-Za-z0-9_]{16,})")
+NAME = re.compile(r"(?<!\w)(?!Dear |Contact |Herr |Frau )[A-Z][a-z]{2,}(?: [A-Z]\.)? [A-Z][a-z]{2,}(?:-[A-Z][a-z]+)?(?!\w)")
+ADDRESS = re.compile(r"(?<![\w.])[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}[A-Z][a-z]+\b|(?<!\w)[A-Z][a-z]+(?:straße|strasse|weg|platz) [0-9]{1,4}(?!\w)")
+NUMBER = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /.-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-]|\.[0-9])")
+# Beginnings of issued keys.
+KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk_test_", "sk-ant-", "sk-proj-", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-", "AIza")
+# Frequent given names in English, German, French and Spanish.
+GIVEN_NAMES = frozenset(
+    """
+    Alexander Alice Amanda Andrea Andreas Andrew Angela Anna Anthony Antonio Barbara Benjamin Brian Camille Carlos Carmen
+    Caroline Catherine Charles Charlotte Christian Christine Christopher Claire Claudia Daniel David Deborah Diego Dorothy
+    Edward Elizabeth Emily Emma Eric Felix Fernando Francisco Frank Gabriel George Guillaume Hannah Heinrich Helen Henry
+    Isabel Jack Jacob James Javier Jean Jennifer Jessica Joan John Jonathan Jorge Joseph Juan Julia Julien Karen Katharina
+    Kathleen Kevin Klaus Laura Lisa Louis Lucas Luis Manuel Margaret Maria Marie Mark Martin Mary Matthew Melissa Michael
+    Michelle Miguel Monika Nancy Nathalie Nicholas Nicolas Olivia Pablo Patricia Patrick Paul Peter Petra Philippe Pierre
+    Rachel Rebecca Richard Robert Ruth Sandra Sarah Sebastian Sofia Sophie Stefan Stephen Steven Susan Teresa Thomas Timothy
+    Ursula Victoria William Wolfgang
+    """.split()
+)
+STREET_WORDS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "Court", "Square", "Terrace", "Highway")
+# Words that announce personal data, and those that announce names.
+CUES = re.compile(r"(password|passwd|pwd|secret|token|key|credential|auth|mail|contact|call|phone|tel|card|address|mobile|fax|lives at|ship to)\W{0,6}$", re.IGNORECASE)
+NAME_CUES = re.compile(r"(?<!\w)(Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Dear|name is|name|Name|contact|Contact|signed|Sincerely|Regards)\W{1,3}$")
 ENDINGS = (".com", ".org", ".net", ".edu", ".gov", ".de", ".fr", ".es", ".uk")
 
 
@@ -77,13 +99,25 @@ def patterned(text: str) -> list[Span]:
 
 
 def candidates(text: str, settled: list[Span]) -> list[Span]:
-    """Long runs with both letters and digits, outside the settled spans."""
-    found = []
-    for match in SECRET.finditer(text):
-        own = match[0]
-        if not own.isalpha() and not own.isdigit() and not any(x.start < match.end() and match.start() < x.end for x in settled):
-            found.append(Span(match.start(), 4, match.end()))
-    return found
+    """What may be a credential, name, address or telephone number, outside the settled spans.
+
+    Two capitalised words are common, and so are grouped digits: they are
+    candidates only if a list, a bracketed area code or the words before speak
+    for them.
+    """
+    found = [Span(match.start(), 4, match.end()) for match in SECRET.finditer(text) if not match[0].isalpha() and not match[0].isdigit()]
+    found += [Span(match.start(), 5, match.end()) for match in NAME.finditer(text) if match[0].split()[0] in GIVEN_NAMES or NAME_CUES.search(text, max(0, match.start() - 24), match.start())]
+    found += [Span(match.start(), 6, match.end()) for match in ADDRESS.finditer(text) if not match[0][0].isdigit() or match[0].endswith(STREET_WORDS)]
+    found += [Span(match.start(), 7, match.end()) for match in NUMBER.finditer(text) if match[0][0] == "(" or CUES.search(text, max(0, match.start() - 24), match.start())]
+    free, taken = [], iter(sorted(settled))
+    ahead, end = next(taken, None), 0
+    for span in sorted(found):
+        while ahead and ahead.start < span.end:
+            end, ahead = max(end, ahead.end), next(taken, None)
+        if span.start >= end:
+            free.append(span)
+            end = span.end
+    return free
 
 
 def described(text: str, span: Span) -> tuple[int, ...]:
@@ -91,9 +125,10 @@ def described(text: str, span: Span) -> tuple[int, ...]:
     own, before = text[span.start : span.end], text[max(0, span.start - 24) : span.start]
     digits = sum("0" <= x <= "9" for x in own) / len(own)
     mixed = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:])) >= 3
-    form = 1 if span.kind < 4 or mixed else 0
-    known = 1 if own.startswith(KEY_PREFIXES) or (span.kind == 0 and own.endswith(ENDINGS)) else 2
-    context = 1 if CUES.search(before) or before.endswith(("=", '= "')) else 2
+    cue = bool((NAME_CUES if span.kind == 5 else CUES).search(before))
+    form = 1 if span.kind in (0, 1, 2, 3, 5, 6) or mixed else 0
+    known = 1 if own.startswith(KEY_PREFIXES) or span.kind == 6 or (span.kind == 0 and own.endswith(ENDINGS)) or (span.kind == 5 and own.split()[0] in GIVEN_NAMES) else 2
+    context = 1 if cue or (span.kind < 5 and before.endswith(("=", '= "'))) else 2
     variety = 1 if len(set(own)) >= min(8, len(own) // 2) else 0
     return span.kind, form, known, context, variety, min(len(own) // 8, 7), int(digits * 4)
 
@@ -153,7 +188,11 @@ def written(spans: list[Span]) -> str:
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """Counts and places (``kind:start:end`` in code points, end exclusive) of personal data in every document."""
+    """Counts and places (``kind:start:end`` in code points, end exclusive) of personal data in every document.
+
+    A null text counts as empty.  Repeated rows get equal results, and other
+    columns are ignored.
+    """
     weights = train(docs)
 
     def step(batch: pa.RecordBatch):
