@@ -33,11 +33,15 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Hyphens belong to a key only behind a prefix of keys that have them.
-SECRET = re.compile(r"(?<![A-Za-z0-9_])(?:(?:xox[abprs]|glpat|sk-ant|sk-proj)-[A-Za-z0-9_-]{10,}|[A-Za-z0-9_]{16,})")
-NAME = re.compile(r"(?<!\w)(?!Dear |Contact |Herr |Frau )[A-Z][a-z]{2,}(?: [A-Z]\.)? [A-Z][a-z]{2,}(?:-[A-Z][a-z]+)?(?!\w)")
-ADDRESS = re.compile(r"(?<![\w.])[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}[A-Z][a-z]+\b|(?<!\w)[A-Z][a-z]+(?:straße|strasse|weg|platz) [0-9]{1,4}(?!\w)")
-NUMBER = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /.-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-]|\.[0-9])")
+# These begin with the characters a match can begin with, and look back only from there: that makes them fast.
+SECRET = re.compile(r"[A-Za-z0-9_](?<![A-Za-z0-9_].)[A-Za-z0-9_]{15,}")
+NAME = re.compile(r"[A-Z](?<!\w.)[a-z]{2,}(?<!\bDear)(?<!\bContact)(?<!\bHerr)(?<!\bFrau)(?: [A-Z]\.)? [A-Z][a-z]{2,}(?:-[A-Z][a-z]+)?(?!\w)")
+NUMBERED_STREET = re.compile(r"[0-9](?<![\w.].)[0-9]{0,4} (?:[A-Z][a-z]+ ){1,3}[A-Z][a-z]+\b")
+STREET_AND_NUMBER = re.compile(r"[A-Z](?<!\w.)[a-z]+stra(?:ß|ss)e [0-9]{1,4}(?!\w)")
+NUMBER = re.compile(r"[(0-9](?<![\w+.-].)(?:(?<=\()[0-9]{2,5}\) ?|(?<=[0-9])[0-9]{1,4}[ /.-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-]|\.[0-9])")
+# Keys with hyphens, looked for only where one of their beginnings is.
+HYPHENATED_KEY = re.compile(r"(?<![A-Za-z0-9_])(?:xox[abprs]|glpat|sk-ant|sk-proj)-[A-Za-z0-9_-]{10,}")
+HYPHENATED = ("xox", "glpat-", "sk-")
 # Beginnings of issued keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk_test_", "sk-ant-", "sk-proj-", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-", "AIza")
 # Frequent given names in English, German, French and Spanish.
@@ -107,7 +111,11 @@ def candidates(text: str, settled: list[Span]) -> list[Span]:
     """
     found = [Span(match.start(), 4, match.end()) for match in SECRET.finditer(text) if not match[0].isalpha() and not match[0].isdigit()]
     found += [Span(match.start(), 5, match.end()) for match in NAME.finditer(text) if match[0].split()[0] in GIVEN_NAMES or NAME_CUES.search(text, max(0, match.start() - 24), match.start())]
-    found += [Span(match.start(), 6, match.end()) for match in ADDRESS.finditer(text) if not match[0][0].isdigit() or match[0].endswith(STREET_WORDS)]
+    found += [Span(match.start(), 6, match.end()) for match in NUMBERED_STREET.finditer(text) if match[0].endswith(STREET_WORDS)]
+    if "stra" in text:
+        found += [Span(match.start(), 6, match.end()) for match in STREET_AND_NUMBER.finditer(text)]
+    if any(beginning in text for beginning in HYPHENATED):
+        found += [Span(match.start(), 4, match.end()) for match in HYPHENATED_KEY.finditer(text)]
     found += [Span(match.start(), 7, match.end()) for match in NUMBER.finditer(text) if match[0][0] == "(" or CUES.search(text, max(0, match.start() - 24), match.start())]
     free, taken = [], iter(sorted(settled))
     ahead, end = next(taken, None), 0
