@@ -1,5 +1,6 @@
 """Reusable relational operators built from DataFrame primitives."""
 
+from sluice.operators.computed import with_computed
 from sluice.operators.lookup import bounded_broadcast, lookup
 from sluice.operators.ranking import rank_top_k, rank_top_k_within
 from sluice.operators.rolling import trailing_sum
@@ -10,4 +11,5 @@ __all__ = [
     "rank_top_k",
     "rank_top_k_within",
     "trailing_sum",
+    "with_computed",
 ]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import json_value
+from sluice.operators.computed import with_computed
 from sluice.operators.hopping import counted_windows, end_timestamp, truncate_utc
 from sluice.operators.lookup import bounded_broadcast
 from sluice.sinks.warehouse import stage
@@ -74,21 +75,23 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     price = F.when(
         _json_type(v, "Price").rlike(JSON_NUMBER_PATTERN), F.try_variant_get(v, "$.Price", "decimal(18,6)")
     )
-    typed = (
-        messages.withColumn("_v", json_value("body"))
-        .withColumn("_object", is_object)
-        .withColumn("ticker", F.when(F.col("_object"), ticker))
-        .withColumn("quantity", F.when(F.col("_object"), quantity))
-        .withColumn("price", F.when(F.col("_object"), price))
-        .withColumn("trade_ts", F.when(F.col("_object"), parse_trade_time(ts_text)))
+    in_object = F.col("_object")
+    typed = with_computed(messages, _v=json_value("body"))
+    typed = with_computed(
+        typed.withColumn("_object", is_object),
+        ticker=F.when(in_object, ticker),
+        quantity=F.when(in_object, quantity),
+        price=F.when(in_object, price),
+        _time=F.when(in_object, ts_text),
     )
+    typed = with_computed(typed, trade_ts=parse_trade_time(F.col("_time")))
     reason = (
         F.when(~F.col("_object"), F.lit("not_json"))
         .when(F.col("trade_ts").isNull(), F.lit("no_timestamp"))
         .when(F.col("quantity").isNull() | F.col("price").isNull(), F.lit("no_amount"))
     )
     amount = (F.col("quantity") * F.col("price")).cast("decimal(38,6)")
-    return typed.withColumn("amount", amount).withColumn("reason", reason).drop("_v", "_object")
+    return typed.withColumn("amount", amount).withColumn("reason", reason).drop("_v", "_object", "_time")
 
 
 def parse_trades(messages: DataFrame, *keep: str) -> DataFrame:

@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.functions import json_value
 from sluice.plans import trades
 from sluice.sources.tables import read_input
 from sluice.streaming import trades as streams
@@ -31,6 +32,15 @@ def tables(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+def test_a_body_is_parsed_once_for_all_fields(spark):
+    messages = spark.range(1).selectExpr("id AS message_id", "now() AS enqueued_time", "string(id) AS body")
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    assert parsers(trades.parse_trades(messages)) == parsers(messages.select(json_value("body"))) > 0
+
+
 def test_parse_edge_cases(spark):
     # Made-up message bodies covering the dirty forms the stream carries.
     bodies = {
