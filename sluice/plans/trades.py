@@ -302,7 +302,8 @@ def latest_by_company_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, "trade_latest_by_company")
     snapshot = run.path("snapshot", "companies")
     reference_snapshot(read_input(spark, tables_dir, "companies"), snapshot)
-    windows = batch_windows(staged_trades(spark, tables_dir, run), company_windows_spec(snapshot))
+    # The latest window is looked up first, then read.
+    windows = stage(batch_windows(staged_trades(spark, tables_dir, run), company_windows_spec(snapshot)), run.staging("windows"))
     return latest_by_key(windows, ["CompanyName"], "TradedAmount")
 
 

@@ -338,3 +338,9 @@ def test_latest_by_key_keeps_the_last_window(spark):
     windows = spark.createDataFrame(rows, "CompanyName string, TradedAmount int, WindowDateTime timestamp")
     got = trades.latest_by_key(windows, ["CompanyName"], "TradedAmount").collect()
     assert sorted(map(tuple, got)) == [("a", 2, last), ("b", 3, last)]
+
+
+def test_latest_company_window_is_read_from_stored_windows(spark, sf001):
+    latest = trades.latest_by_company_query(spark, sf001)
+    assert "enqueued_time" not in latest._jdf.queryExecution().analyzed().toString()
+    assert len({row.WindowDateTime for row in latest.collect()}) == 1
