@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.hopping import MICROS, end_timestamp, window_ends
+from sluice.operators.hopping import MICROS, ceil_multiple, end_timestamp, window_ends
 from sluice.plans.trades import TRADE_COLUMNS, WINDOW_HOP_S, WINDOW_SIZE_S, parse_trades
 from sluice.sinks.fs import path_exists
 from sluice.sinks.warehouse import stage
@@ -83,10 +83,15 @@ def history_range_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_windows(trades: DataFrame) -> DataFrame:
-    """Totals of the same windows as the live ones, over all trades, however late."""
-    ends = window_ends(F.unix_micros("trade_ts"), WINDOW_SIZE_S * MICROS, WINDOW_HOP_S * MICROS)
-    return trades.select("amount", F.explode(ends).alias("end")).groupBy("end").agg(
-        F.sum("amount").cast("decimal(38,6)").alias("TradedAmount"), F.count("*").alias("TradeCount")
+    """Totals of the same windows as the live ones, over all trades, however late.
+
+    Trades between two window ends lie in the same windows, so they are added up
+    before they are counted in each.
+    """
+    hop = WINDOW_HOP_S * MICROS
+    slots = trades.groupBy(ceil_multiple(F.unix_micros("trade_ts"), hop).alias("slot")).agg(F.sum("amount").cast("decimal(38,6)").alias("amount"), F.count("*").alias("trades"))
+    return slots.select("amount", "trades", F.explode(window_ends(F.col("slot"), WINDOW_SIZE_S * MICROS, hop)).alias("end")).groupBy("end").agg(
+        F.sum("amount").cast("decimal(38,6)").alias("TradedAmount"), F.sum("trades").alias("TradeCount")
     ).select(end_timestamp(F.col("end")).alias("WindowDateTime"), "TradeCount", "TradedAmount")
 
 

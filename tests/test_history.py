@@ -56,3 +56,10 @@ def test_corrected_windows_are_the_totals_of_all_trades(spark, sf001):
     rows = history.window_restatement_query(spark, sf001).collect()
     assert Counter(map(tuple, rows)) == Counter(map(tuple, corrections.collect())) and rows
     assert all(row.TradeCount > row.LiveTradeCount for row in rows)
+
+
+def test_trades_are_added_up_before_they_are_counted_per_window(spark):
+    parsed = spark.range(6000).selectExpr("timestamp_micros(id * 1000) AS trade_ts", "CAST(1 AS decimal(38,6)) AS amount")
+    plan = history.complete_windows(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2 and plan.rindex("Aggregate") > plan.index("Generate")
+    assert {row.TradeCount for row in history.complete_windows(parsed).collect()} == {1, 999, 5001, 5999, 6000}
