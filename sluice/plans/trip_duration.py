@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans.taxi import typed_trips
+from sluice.sinks.warehouse import stage
 from sluice.sources.tables import read_input
 from sluice.workspace import Run
 
@@ -53,12 +54,15 @@ def estimated_durations(trips: DataFrame, path: str) -> DataFrame:
     return estimates.select("source_file", "line_no", "actual_seconds", F.greatest("prediction", F.lit(1.0)).alias("estimated_seconds"))
 
 
-def duration_model_job(lines: DataFrame, path: str, month: dt.date) -> DataFrame:
-    """Learn from all trips before ``month``, keep the model at ``path``, and estimate the trips of ``month`` with it."""
-    trips = usable_trips(lines)
-    learn_durations(trips.where(F.col("pickup") < F.lit(month)), path)
-    return estimated_durations(trips.where(F.trunc("pickup", "month") == F.lit(month)), path)
+def duration_model_job(lines: DataFrame, run: Run, month: dt.date) -> DataFrame:
+    """Learn from all trips before ``month``, keep the model in ``run``'s folder, and estimate the trips of ``month`` with it.
+
+    Learning goes over the trips many times, so their typed fields are staged.
+    """
+    trips = stage(usable_trips(lines), run.staging("usable_trips"))
+    learn_durations(trips.where(F.col("pickup") < F.lit(month)), run.path("model"))
+    return estimated_durations(trips.where(F.trunc("pickup", "month") == F.lit(month)), run.path("model"))
 
 
 def duration_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duration_model_job(read_input(spark, tables_dir, "trip_records"), Run(spark, "trip_duration_model").path("model"), dt.date(2019, 6, 1))
+    return duration_model_job(read_input(spark, tables_dir, "trip_records"), Run(spark, "trip_duration_model"), dt.date(2019, 6, 1))

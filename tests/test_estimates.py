@@ -78,3 +78,9 @@ def test_estimates_beat_the_median(spark, sf001):
     error = sum(abs(row.actual_seconds - row.estimated_seconds) for row in rows)
     print(error / sum(abs(row.actual_seconds - median) for row in rows))
     assert error <= 0.7 * sum(abs(row.actual_seconds - median) for row in rows)
+
+
+def test_learning_and_estimates_read_typed_trips(spark, sf001):
+    estimates = trip_duration.duration_model_query(spark, sf001)
+    assert "tpep_pickup_datetime" not in estimates._jdf.queryExecution().optimizedPlan().toString()
+    assert estimates.count() > 0
