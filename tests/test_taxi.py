@@ -312,3 +312,8 @@ def test_typed_read_of_csv_files(spark, scratch):
         (2, dt.datetime(2019, 1, 5, 10, 11, 12), 1, 12.5),
         (2, dt.datetime(2019, 2, 1, 8, 0), None, 7.25),
     ]
+
+
+def test_repeated_trips_are_grouped_in_even_tasks(spark, sf001):
+    groups = taxi.trip_groups(spark.read.parquet(f"{sf001}/trip_records.parquet"))
+    assert "Rebalance" in groups._jdf.queryExecution().optimizedPlan().toString()
