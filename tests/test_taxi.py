@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.sql_files import compose_sql, read_sql
+from sluice.functions import to_money
 from sluice.plans import taxi
 from sluice.sinks.warehouse import rebuild_table
 from sluice.sources.tables import read_input
@@ -317,3 +318,9 @@ def test_typed_read_of_csv_files(spark, scratch):
 def test_repeated_trips_are_grouped_in_even_tasks(spark, sf001):
     groups = taxi.trip_groups(spark.read.parquet(f"{sf001}/trip_records.parquet"))
     assert "Rebalance" in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_negative_money_is_zero_and_unreadable_money_null(spark):
+    texts = {"-3.5": 0, " -0.001 ": 0, "-0": 0, "- 1": None, "-": None, "-" + "9" * 40: None, "2.345": 2.35, "+7": 7, "1e3": None, "1234567.00": None}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", to_money("text").cast("double").alias("money"))
+    assert {row.text: row.money for row in rows.collect()} == texts
