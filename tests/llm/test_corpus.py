@@ -155,6 +155,15 @@ def test_cached_words_encode_as_the_whole_text_does():
         assert packing.encoded(text, definition) == b"".join(x.to_bytes(4, "little") for x in expected), text
 
 
+def test_new_words_of_several_texts_are_encoded_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    coder, _ = packing.tokenizer(definition)
+    texts = ["Straße, voilà! así", "", "être été, ÿ? x÷ y×, é\u0301. año's", "voilà (été) Été"]
+    expected = [b"".join(x.to_bytes(4, "little") for x in coder.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert packing.encoded_together(texts, definition) == expected
+
+
 def test_a_slice_of_texts_takes_little_memory():
     column = pa.array([LONG * (toxicity.SLICE_BYTES // len(LONG))])
     tracemalloc.start()
