@@ -54,6 +54,12 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return own, np.bincount(place, weights=counts, minlength=len(own)).astype(np.int64)
 
 
+def ordered(keys: np.ndarray) -> np.ndarray:
+    """The distinct ``keys`` in order: sorting numbers is several times faster than ``np.unique``, which hashes them."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each n-gram, from the last two bytes of its context."""
     mixed = ((keys >> np.uint64(8)) * np.uint64(40503)) & np.uint64(0xFFFF)
@@ -92,12 +98,27 @@ def model(training: DataFrame, shards: int) -> DataFrame:
 def chunk_grams(column: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's distinct n-grams in order, their places when sorted by shard, and the shard of each of these."""
     parts = slices(pa.RecordBatch.from_arrays([column], ["text"]))
-    distinct = np.unique(np.concatenate([np.unique(grams(part.column("text"))[0]) for part in parts]))
+    distinct = ordered(np.concatenate([ordered(grams(part.column("text"))[0]) for part in parts]))
     shard = shard_of(distinct, shards)
     order = np.argsort(shard, kind="stable")
     return distinct, order, shard[order]
 
 
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each n-gram of a text lies among the sorted ``known`` ones.
+
+    An n-gram leaves 16 bits for its place in a stretch of text, so both are sorted as one number.
+    """
+    found = np.empty(len(keys), dtype=np.int64)
+    for start in range(0, len(keys), 1 << 16):
+        part = keys[start : start + (1 << 16)]
+        part = np.sort((part << np.uint64(16)) | np.arange(len(part), dtype=np.uint64))
+        own = part >> np.uint64(16)
+        new = np.append(True, own[1:] != own[:-1])
+        found[start + (part & np.uint64(0xFFFF)).astype(np.int64)] = np.searchsorted(known, own[new])[np.cumsum(new) - 1]
+    return found
+
+
 def gram_chances(chunks: DataFrame, tries: DataFrame, shards: int, blocks: int) -> DataFrame:
     """For each chunk and shard log10 of the probabilities of the chunk's n-grams, in their order."""
 
@@ -193,8 +214,7 @@ def scores(docs: DataFrame, training: Column) -> DataFrame:
         chance[order] = np.frombuffer(chances, dtype=np.float32)
         for part in slices(pa.RecordBatch.from_arrays([column], ["text"])):
             keys, own = grams(part.column("text"))
-            keys, at = np.unique(keys, return_inverse=True)
-            total.append(np.bincount(own, weights=chance[np.searchsorted(known, keys)][at], minlength=part.num_rows))
+            total.append(np.bincount(own, weights=chance[places_in(known, keys)], minlength=part.num_rows))
         return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~np.asarray(table["training"])), "n_tokens": number, "n_known": np.bincount(text, weights=found > 0, minlength=len(table)).astype(np.int64), "train_tokens": np.full(len(table), tokens), "base_score": np.bincount(text, weights=np.log10(found + SMOOTHING), minlength=len(table)) - number * scale, "score": np.concatenate(total)})
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

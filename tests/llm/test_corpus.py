@@ -8,6 +8,7 @@ import re
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -186,3 +187,10 @@ def test_long_runs_of_digits_are_no_address(spark):
     texts = ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "1.2.3." + "0" * 6000]
     rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {row.doc_id: row.n_ip for row in rows} == {0: 1, 1: 0, 2: 1}
+
+
+def test_places_of_ngrams_in_a_long_text():
+    keys = np.random.default_rng(3).integers(0, 1 << 48, 5000, dtype=np.uint64)[np.arange(150_000) * 7919 % 5000]
+    known = language_model.ordered(keys)
+    assert np.array_equal(known, np.unique(keys)) and np.array_equal(known[language_model.places_in(known, keys)], keys)
+    assert len(language_model.ordered(keys[:0])) == len(language_model.places_in(known, keys[:0])) == 0
