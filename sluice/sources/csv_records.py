@@ -26,10 +26,10 @@ from sluice.sources.csv import CSV_OPTIONS
 OPEN_LINE = r'(?s)\A(?:(?:"(?:[^"\\]|\\.)*+"|(?!")[^,]*+),)*+"(?:[^"\\]|\\.)*+\\?\z'
 
 
-def relative_path(folder: str) -> Column:
-    """Path of the file being read below ``folder``."""
+def relative_path(path: str, folder: str) -> Column:
+    """The file name that column ``path`` holds as a URL, below ``folder``."""
     # url_decode takes a plus for a blank.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     inner = folder.split("://")[-1].removeprefix("file:").strip("/") + "/"
     return F.substr(path, F.instr(path, inner) + F.lit(len(inner)))
 
@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
     quoted = F.contains("value", F.lit('"'))
     return reader.text(folder).select(
-        relative_path(folder).alias("source_file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
@@ -96,15 +96,34 @@ def read_records(spark: SparkSession, folder: str, staging_path: str, glob: str
     The lines are staged first: their places hold for one reading only.  A
     quote that never closes takes in what follows up to the next quoted field.
     """
-    lines = stage(read_lines(spark, folder, glob), staging_path)
-    splits = lines.groupBy("source_file", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"), F.max("opens").alias("broken"))
-    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    lines = stage(read_lines(spark, folder, glob), f"{staging_path}/lines")
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"), F.max("opens").alias("broken"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "source_file", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("earlier"), F.max("broken").over(Window.partitionBy("source_file")).alias("broken")
+        "file",
+        "split",
+        relative_path("file", folder).alias("source_file"),
+        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"),
+        F.max("broken").over(Window.partitionBy("file")).alias("broken"),
     )
-    lines = lines.join(bounded_broadcast(splits), ["source_file", "split"])
-    whole = lines.where("broken = 0").select("source_file", (F.col("earlier") + F.col("place") - F.col("first") + 1).alias("line_no"), "text")
-    return whole.unionByName(joined_records(lines.where("broken = 1").drop("first", "earlier", "broken")))
+    # Every use of the lines needs this small table.
+    splits = stage(splits, f"{staging_path}/splits")
+    lines = lines.join(bounded_broadcast(splits), ["file", "split"]).drop("file")
+    whole = lines.where("broken = 0").select("source_file", (F.col("place") + F.col("shift")).alias("line_no"), "text")
+    if splits.where("broken = 1").isEmpty():
+        return whole
+    return whole.unionByName(joined_records(lines.where("broken = 1").drop("shift", "broken")))
+
+
+def fields_of(records: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``: the first ``width`` or more values of each record's ``text``, NULL for empty ones.
+
+    Only records with a quote need a CSV parser; the others are cut at their commas.
+    """
+    quoted = F.when(F.contains("text", F.lit('"')), F.col("text"))
+    records = records.withColumn("row", F.from_csv(quoted, ", ".join(f"c{k} string" for k in range(width)), CSV_OPTIONS | {"header": "false"}))
+    plain = F.transform(F.split("text", ","), lambda value: F.nullif(value, F.lit("")))
+    return records.withColumn("fields", F.when(F.col("row").isNull(), plain).otherwise(F.array(*[F.col(f"row.c{k}") for k in range(width)]))).drop("row")
 
 
 def read_csv_records(spark: SparkSession, folder: str, columns: list[str], staging_path: str, glob: str = "*.csv") -> DataFrame:
@@ -114,12 +133,11 @@ def read_csv_records(spark: SparkSession, folder: str, columns: list[str], stagi
     empty field and empty text are NULL; white space is kept.  Blank lines count
     but give no row.  Names that start with '_' or '.' are left out, as Spark does.
     """
-    records = read_records(spark, folder, staging_path, glob).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    headers = records.where("line_no = 1")
+    text = F.when(F.endswith("text", F.lit("\r")), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    records = read_records(spark, folder, staging_path, glob).withColumn("text", text)
+    headers = stage(records.where("line_no = 1"), f"{staging_path}/headers")
     width = headers.agg(F.max(F.size(F.split("text", ",")))).first()[0] or 1
-    row = F.from_csv("text", ", ".join(f"c{k} string" for k in range(width)), CSV_OPTIONS | {"header": "false"})
-    records = records.withColumn("row", row).select("source_file", "line_no", "text", F.array(*[F.col(f"row.c{k}") for k in range(width)]).alias("fields"))
     names = F.transform("fields", lambda name: F.trim(F.replace(name, F.lit("﻿"), F.lit(""))))
-    places = records.where("line_no = 1").select("source_file", *[(F.array_position(names, column) - 1).cast("int").alias(f"at_{k}") for k, column in enumerate(columns)])
-    rows = records.where("line_no > 1 AND text <> ''").join(bounded_broadcast(places), "source_file")
-    return rows.select("source_file", "line_no", *[F.nullif(F.get("fields", F.col(f"at_{k}")), F.lit("")).alias(column) for k, column in enumerate(columns)])
+    places = fields_of(headers, width).select("source_file", *[(F.array_position(names, column) - 1).cast("int").alias(f"at_{k}") for k, column in enumerate(columns)])
+    rows = fields_of(records.where("line_no > 1 AND text <> ''"), width).join(bounded_broadcast(places), "source_file")
+    return rows.select("source_file", "line_no", *[F.get("fields", F.col(f"at_{k}")).alias(column) for k, column in enumerate(columns)])

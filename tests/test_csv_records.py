@@ -47,3 +47,14 @@ def test_every_record_keeps_its_number_and_columns(spark, scratch, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_plain_files_are_read_once_after_staging(spark, scratch, capsys):
+    write(f"{scratch}/landing", "x.csv", COLUMNS, [])
+    with open(f"{scratch}/landing/x.csv", "a", encoding="utf-8") as file:
+        file.write('1,"",3\n,,\n4\n\n" a, b",5,6,7\n')
+    got = read_csv_records(spark, f"{scratch}/landing", COLUMNS, f"{scratch}/lines")
+    assert sorted(tuple(row)[1:] for row in got.collect()) == [(2, "1", None, "3"), (3, None, None, None), (4, "4", None, None), (6, " a, b", "5", "6")]
+    capsys.readouterr()
+    got.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("place:bigint") == 1
